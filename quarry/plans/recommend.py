@@ -56,13 +56,14 @@ def seeds_of(resolved: DataFrame, index: DataFrame, with_cluster: bool = True) -
 
 def recommend(
     resolved: DataFrame, index: DataFrame, k: int = RESULTS, within_cluster: bool = True,
-    approximate: bool = False,
+    approximate: bool = False, width: int = tracks.COMPONENTS,
 ) -> DataFrame:
-    """Top-``k`` per distinct seed, joined back to every request."""
+    """Top-``k`` per distinct seed, joined back to every request.  ``width``
+    is the length of the score vectors."""
     seeds = seeds_of(resolved, index, within_cluster)
     cands = index.select("id", "scores", *(["cluster"] if within_cluster else []))
     nn = nearest_neighbours(
-        seeds, cands, k, tracks.COMPONENTS,
+        seeds, cands, k, width,
         group="cluster" if within_cluster else None, approximate=approximate,
     )
     return resolved.where(F.col("seed_id").isNotNull()).select("request_id", "seed_id").join(
