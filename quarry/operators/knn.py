@@ -91,7 +91,7 @@ def nearest_neighbours(
     pending = seeds.select(
         F.col(seed_col), F.col(vector).alias("__sv"), *gcols
     )
-    pending = _attach_boxes(pending, boxes, gcols)
+    pending = _attach_boxes(pending, boxes, gcols).checkpoint()
 
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=m)]
     answers = []
@@ -119,7 +119,8 @@ def nearest_neighbours(
         order = Window.partitionBy(seed_col).orderBy(F.col("dist"), F.col(id_col))
         top = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
-        # Per seed: how many were found, the k-th distance and the margin.
+        # Per seed: how many were found, the k-th distance and the margin to
+        # the border of the block (the same window partitioning, no shuffle).
         margin = None
         covered = F.lit(True)
         for j in range(m):
@@ -129,27 +130,21 @@ def nearest_neighbours(
             side = F.least(x - lo, hi - x)
             margin = side if margin is None else F.least(margin, side)
             covered = covered & (lo <= F.col(f"__glo{j}")) & (hi > F.col(f"__ghi{j}"))
-        summary = top.groupBy(seed_col).agg(
-            F.count(F.lit(1)).alias("__found"),
-            F.max("dist").alias("__dk"),
-            F.first(margin).alias("__margin"),
-            F.first(covered).alias("__covered"),
-        )
-        if approximate:
-            done = (F.col("__found") >= k) | F.col("__covered")
-        else:
-            done = F.col("__covered") | (
-                (F.col("__found") >= k) & (F.col("__dk") < F.col("__margin") * (1 - _EPS) - _EPS)
-            )
+        per_seed = Window.partitionBy(seed_col)
+        found = F.count(F.lit(1)).over(per_seed)
+        kth = F.max("dist").over(per_seed)
         if last:
             done = F.lit(True)
-        status = summary.select(seed_col, done.alias("__done")).checkpoint()
-        finished = top.join(status.where("__done"), seed_col, "left_semi").select(*result_cols)
-        answers.append(finished.checkpoint())
-        pending = pending.join(status.where("__done"), seed_col, "left_anti")
-        # Seeds with no candidate at all in their block did not appear in the
-        # summary; they stay pending.
-        pending = pending.checkpoint()
+        elif approximate:
+            done = (found >= k) | covered
+        else:
+            done = covered | ((found >= k) & (kth < margin * (1 - _EPS) - _EPS))
+        # One materialisation per level: later steps read the checkpoint.
+        flagged = top.withColumn("__done", done).select(*result_cols, "__done").checkpoint()
+        answers.append(flagged.where("__done").select(*result_cols))
+        finished = flagged.where("__done").select(seed_col).distinct()
+        pending = pending.join(finished, seed_col, "left_anti")
+        # Seeds with no candidate at all in their block stay pending.
         if last or pending.isEmpty():
             break
     cands.unpersist()

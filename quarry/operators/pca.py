@@ -22,6 +22,7 @@ import json
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -192,17 +193,19 @@ def subspace_iteration(
     df: DataFrame,
     model: FeatureModel,
     k: int,
-    oversample: int = 4,
+    oversample: int = 10,
     tol: float = 1e-10,
     max_passes: int = 200,
     seed: int = 1224,
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """Leading ``k`` components by block power iteration with Rayleigh-Ritz.
 
-    Never forms the d x d covariance: each pass is one Spark aggregate of
-    C V = (1/(n-1)) sum_r (y_r - m)(y_r - m)^T V over the scaled rows y_r,
-    i.e. d x b sums for a block of b = k + oversample vectors.  Passes stop
-    when the oriented leading vectors move by less than ``tol``.
+    Never forms the d x d covariance: each pass computes
+    C V = (1/(n-1)) sum_r (y_r - m)(y_r - m)^T V over the scaled rows y_r for
+    a block of b = k + oversample vectors.  Every task multiplies its own
+    rows with numpy (one d x b partial product per task) and Spark sums the
+    partials by cell, so a pass costs one scan and d x b numbers per task.
+    Passes stop when the oriented leading vectors move by less than ``tol``.
     Returns (eigenvalues, vectors d x k, passes).
     """
     d = model.width
@@ -214,23 +217,32 @@ def subspace_iteration(
         (F.col(name).cast("double") - F.lit(float(model.means[i]))) * F.lit(float(f[i]))
         for i, name in enumerate(model.features)
     ]
-    rows = df.select(*[c.alias(f"__y{i}") for i, c in enumerate(centred)])
+    rows = df.select(*[c.alias(f"y{i}") for i, c in enumerate(centred)])
     n = model.n
     previous = None
     passes = 0
     values = np.zeros(b)
     for passes in range(1, max_passes + 1):
-        y = [F.col(f"__y{i}") for i in range(d)]
-        z = []
-        for j in range(b):
-            t = None
-            for i in range(d):
-                term = y[i] * F.lit(float(v[i, j]))
-                t = term if t is None else t + term
-            z.append(t)
-        aggs = [F.sum(y[i] * z[j]).alias(f"__cv_{i}_{j}") for i in range(d) for j in range(b)]
-        row = rows.agg(*aggs).first()
-        cv = np.array([[row[f"__cv_{i}_{j}"] or 0.0 for j in range(b)] for i in range(d)]) / (n - 1)
+        block = v.copy()
+
+        def partial(batches, block=block):
+            acc = np.zeros((d, b))
+            for pdf in batches:
+                y = pdf.to_numpy(dtype=float)
+                acc += y.T @ (y @ block)
+            yield pd.DataFrame({
+                "i": np.repeat(np.arange(d), b).astype("int32"),
+                "j": np.tile(np.arange(b), d).astype("int32"),
+                "v": acc.ravel(),
+            })
+
+        sums = rows.mapInPandas(partial, "i int, j int, v double").groupBy("i", "j").agg(
+            F.sum("v").alias("v")
+        ).collect()
+        cv = np.zeros((d, b))
+        for r in sums:
+            cv[r.i, r.j] = r.v
+        cv /= n - 1
         # Rayleigh-Ritz on the block, then re-orthonormalise.
         h = v.T @ cv
         h = (h + h.T) / 2

@@ -91,8 +91,9 @@ def duplicate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recommender job: build the index, answer every request, write."""
-    index = tracks.track_cluster_index(spark, data_dir)
+    """The recommender job: load the saved index of this catalogue (building
+    it when there is none), answer every request, write."""
+    index = tracks.learned_index(spark, data_dir)
     return write_recommendations(spark, recommendations_for(spark, data_dir, index))
 
 
@@ -144,8 +145,13 @@ def recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def saved_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid tracks with their six scores, from the saved index."""
+    return tracks.learned_index(spark, data_dir).select("id", "artists_song", "scores")
+
+
 def recommend_fixed_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores, _ = tracks.scored_tracks(spark, data_dir)
+    scores = saved_scores(spark, data_dir)
     centres = tracks.fixed_centres(scores)
     index = centres.assign(scores, "scores")
     resolved = resolve(requests(spark, data_dir), index)
@@ -153,7 +159,7 @@ def recommend_fixed_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_global_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores, _ = tracks.scored_tracks(spark, data_dir)
+    scores = saved_scores(spark, data_dir)
     resolved = resolve(requests(spark, data_dir), scores)
     return recommend(resolved, scores, within_cluster=False).select(
         "request_id", "rank", "seed_id", "id", "dist"
@@ -161,7 +167,7 @@ def recommend_global_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_nearest_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores, _ = tracks.scored_tracks(spark, data_dir)
+    scores = saved_scores(spark, data_dir)
     resolved = resolve(requests(spark, data_dir), scores)
     return recommend(resolved, scores, within_cluster=False, approximate=True).select(
         "request_id", "rank", "id", "dist"
@@ -190,7 +196,7 @@ def cluster_recall_vs_global(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_all_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten nearest same-cluster tracks for every valid track, written."""
-    index = tracks.learned_index(spark, data_dir).persist()
+    index = tracks.learned_index(spark, data_dir)
     seeds = index.select(F.col("id").alias("seed_id"), "scores", "cluster")
     nn = nearest_neighbours(seeds, index.select("id", "scores", "cluster"), RESULTS, tracks.COMPONENTS, group="cluster")
     out = nn.select("seed_id", "rank", "id", "cluster", "dist")

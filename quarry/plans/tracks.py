@@ -9,6 +9,8 @@ a pure projection of the valid tracks through the saved models.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from quarry.operators.pca import (
     FeatureModel, fit_feature_model, subspace_iteration, variance_table,
 )
 from quarry.session import workspace
-from quarry.sources.sinks import publish, publish_and_read, read_current
+from quarry.sources.sinks import current_version, publish, publish_and_read, read_current
 from quarry.sources.tables import read_table
 
 # The 15 audio features, in table order.
@@ -228,7 +230,7 @@ def fit_index(spark: SparkSession, data_dir: str, k: int = CLUSTERS, seed: int =
     """Scores of valid tracks, the feature model and the learned centres."""
     scores, model = scored_tracks(spark, data_dir)
     scores = scores.persist()
-    centres = fit_kmeans(scores, "scores", k=k, seed=seed)
+    centres = fit_kmeans(scores, "scores", k=k, seed=seed, rows=model.n)
     return scores, model, centres
 
 
@@ -262,21 +264,44 @@ def build_index(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return index
 
 
+def catalogue_signature(spark: SparkSession, data_dir: str) -> str:
+    """Identifies the catalogue's files (path, size and modification time),
+    so a saved index is reused only for the catalogue it was built from."""
+    from quarry.sources.sinks import _fs
+
+    fs, path = _fs(spark, f"{data_dir.rstrip('/')}/tracks.parquet")
+    parts = []
+    for status in fs.listStatus(path):
+        parts.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def index_root(spark: SparkSession, data_dir: str) -> str:
+    return workspace(spark, "tracks", f"index-{catalogue_signature(spark, data_dir)}")
+
+
 def track_cluster_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_index(spark, data_dir, workspace(spark, "tracks"))
+    """Fit and write a new version of the clustered index."""
+    return build_index(spark, data_dir, index_root(spark, data_dir))
 
 
 def learned_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clustered index, built in memory (no writes)."""
-    scores, _, centres = fit_index(spark, data_dir)
-    return index_rows(scores, centres)
+    """The saved clustered index of this catalogue, built when there is none."""
+    root = index_root(spark, data_dir)
+    if current_version(spark, f"{root}/index") is None or current_version(spark, f"{root}/centres") is None:
+        return build_index(spark, data_dir, root)
+    return read_current(spark, f"{root}/index")
+
+
+def learned_centres(spark: SparkSession, data_dir: str) -> Centres:
+    learned_index(spark, data_dir)
+    return load_centres(spark, f"{index_root(spark, data_dir)}/centres")
 
 
 def kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores, _, centres = fit_index(spark, data_dir)
-    members = centres.assign(scores, "scores").groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("members")
-    )
+    index = learned_index(spark, data_dir)
+    centres = learned_centres(spark, data_dir)
+    members = index.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"))
     table = spark.createDataFrame(
         [(i, c) for i, c in enumerate(centres.centres)], "cluster int, centre array<double>"
     )
@@ -318,9 +343,8 @@ def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = valid_tracks(spark, data_dir)
     model = fit_model(valid)
-    scores = project(valid, model)
-    centres = fit_kmeans(scores, "scores", k=CLUSTERS, seed=SEED)
-    clustered = centres.assign(valid.withColumn("scores", model.scores(COMPONENTS)), "scores")
+    clusters = learned_index(spark, data_dir).select("id", "cluster")
+    clustered = valid.join(clusters, "id")
     per = clustered.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("members"),
         *[F.avg(F.col(f).cast("double")).alias(f) for f in FEATURES],
@@ -356,11 +380,11 @@ def kmeans_k_sweep(
     spark: SparkSession, data_dir: str, ks=(10, 20, 30, 40, 50, 60, 80, 100)
 ) -> DataFrame:
     """Cost (within-cluster sum of squares) per cluster count."""
-    scores, _ = scored_tracks(spark, data_dir)
+    scores, model = scored_tracks(spark, data_dir)
     scores = scores.persist()
     rows = []
     for k in ks:
-        centres = fit_kmeans(scores, "scores", k=k, seed=SEED)
+        centres = fit_kmeans(scores, "scores", k=k, seed=SEED, rows=model.n)
         rows.append((int(k), centres.k, centres.cost))
     scores.unpersist()
     return spark.createDataFrame(rows, "k int, centres int, cost double")
@@ -372,7 +396,7 @@ def recommendation_index_refresh(spark: SparkSession, data_dir: str) -> DataFram
     from quarry.sources.sinks import new_version_name
 
     root = workspace(spark, "recommender", "builds", new_version_name())
-    index = build_index(spark, data_dir, root)
+    build_index(spark, data_dir, root)
     publish(
         spark.createDataFrame([(root,)], "root string"),
         workspace(spark, "recommender", "served"),

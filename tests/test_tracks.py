@@ -128,8 +128,7 @@ def _lloyd_cost(points, k, seed, restarts=4, iters=100):
 
 def test_cluster_index_laws(spark, sf_dir):
     index = tracks.track_cluster_index(spark, sf_dir).toPandas()
-    from quarry.session import workspace
-    centres = tracks.load_centres(spark, workspace(spark, "tracks", "centres"))
+    centres = tracks.learned_centres(spark, sf_dir)
     points = np.stack(index.scores.to_numpy())
     c = np.array(centres.centres)
     d2 = ((points[:, None, :] - c[None]) ** 2).sum(2)
