@@ -43,53 +43,77 @@ def _object(text: Column, fields: list[str]) -> Column:
     return F.from_json(text, schema)
 
 
-def decode_quote_columns(body: Column, error: Column) -> dict[str, Column]:
-    """Status and the five measures of one response, as column expressions."""
-    top = F.from_json(body, f"quote string, {CORRUPT} string", _PARSE)
+def parse_levels(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add one parsed column per JSON level (``__top``, ``__q``, ``__di``,
+    ``__dps``, ``__mc``, ``__vol``).
+
+    Each level is its own projection over the previous one, so every body is
+    parsed once per level; the status and the five measures then only read
+    these columns.
+    """
+    top = F.from_json(F.col(body), f"quote string, {CORRUPT} string", _PARSE)
+    df = df.withColumn("__top", top)
+    df = df.withColumn("__q", _object(F.col("__top.quote"), [
+        "regularMarketPrice", "regularMarketChangePercent",
+        "dividendsInfo", "marketCap", "regularMarketVolume",
+    ]))
+    df = df.withColumns({
+        "__di": _object(F.col("__q.dividendsInfo"), ["dividendsPerShare"]),
+        "__mc": _object(F.col("__q.marketCap"), ["raw"]),
+        "__vol": _object(F.col("__q.regularMarketVolume"), ["raw"]),
+    })
+    return df.withColumn("__dps", _object(F.col("__di.dividendsPerShare"), ["raw"]))
+
+
+PARSED_COLUMNS = ("__top", "__q", "__di", "__dps", "__mc", "__vol")
+
+
+def status_and_measures(body: Column, error: Column) -> dict[str, Column]:
+    """Status and the five measures, over the columns of :func:`parse_levels`."""
     is_object = (
         body.isNotNull()
-        & top[CORRUPT].isNull()
+        & F.col(f"__top.{CORRUPT}").isNull()
         & F.ltrim(body).startswith("{")
     )
-    quote_text = top["quote"]
-    quote = _object(quote_text, ["regularMarketPrice", "regularMarketChangePercent",
-                                 "dividendsInfo", "marketCap", "regularMarketVolume"])
-    dividends_info = _object(quote["dividendsInfo"], ["dividendsPerShare"])
-    per_share = _object(dividends_info["dividendsPerShare"], ["raw"])
-    nodes = {
-        ("dividendsInfo",): quote["dividendsInfo"],
-        ("dividendsInfo", "dividendsPerShare"): dividends_info["dividendsPerShare"],
-        ("marketCap",): quote["marketCap"],
-        ("regularMarketVolume",): quote["regularMarketVolume"],
-    }
     leaves = {
-        "price": quote["regularMarketPrice"],
-        "daily_variation": quote["regularMarketChangePercent"],
-        "dividends": per_share["raw"],
-        "market_cap": _object(quote["marketCap"], ["raw"])["raw"],
-        "trading_volume": _object(quote["regularMarketVolume"], ["raw"])["raw"],
+        "price": F.col("__q.regularMarketPrice"),
+        "daily_variation": F.col("__q.regularMarketChangePercent"),
+        "dividends": F.col("__dps.raw"),
+        "market_cap": F.col("__mc.raw"),
+        "trading_volume": F.col("__vol.raw"),
     }
+    wrappers = [
+        F.col("__q.dividendsInfo"), F.col("__di.dividendsPerShare"),
+        F.col("__q.marketCap"), F.col("__q.regularMarketVolume"),
+    ]
     bad_number = F.lit(False)
     for leaf in leaves.values():
         bad_number = bad_number | (leaf.isNotNull() & ~leaf.rlike(DECIMAL_TEXT))
     missing_wrapper = F.lit(False)
-    for node in nodes.values():
+    for node in wrappers:
         missing_wrapper = missing_wrapper | node.isNull()
     status = (
         F.when(error.isNotNull(), "fetch_error")
         .when(body.isNull(), "not_found")
         .when(~is_object | bad_number, "malformed")
-        .when(quote_text.isNull(), "not_found")
+        .when(F.col("__top.quote").isNull(), "not_found")
         .when(missing_wrapper, "incomplete")
         .otherwise("ok")
     )
     out = {"status": status}
     for name, leaf in leaves.items():
         value = F.coalesce(leaf.cast("double"), F.lit(0.0))
-        out[name] = F.when(status == "ok", value).cast("double")
+        out[name] = F.when(F.col("status") == "ok", value).cast("double")
     return out
 
 
+def with_status(df: DataFrame, body: str = "body", error: str = "error") -> DataFrame:
+    """Add ``status`` and the five measures to rows holding a response."""
+    cols = status_and_measures(F.col(body), F.col(error))
+    parsed = parse_levels(df, body).withColumn("status", cols["status"])
+    return parsed.withColumns({m: cols[m] for m in MEASURES}).drop(*PARSED_COLUMNS)
+
+
 def normalise_symbol(c: Column) -> Column:
     """Symbols compare trimmed and upper-cased."""
     return F.upper(F.trim(c))
@@ -101,11 +125,10 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     Adds ``status`` and the five measures; keeps ``fetch_id``, the normalised
     ``symbol``, ``fetched_at`` and the raw ``body``.
     """
-    cols = decode_quote_columns(F.col("body"), F.col("error"))
-    return responses.select(
-        "fetch_id",
-        normalise_symbol(F.col("symbol")).alias("symbol"),
-        "fetched_at",
-        "body",
-        *[cols[k].alias(k) for k in ("status", *MEASURES)],
+    rows = responses.select(
+        "fetch_id", normalise_symbol(F.col("symbol")).alias("symbol"),
+        "fetched_at", "body", "error",
+    )
+    return with_status(rows).select(
+        "fetch_id", "symbol", "fetched_at", "body", "status", *MEASURES
     )

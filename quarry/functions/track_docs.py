@@ -8,26 +8,35 @@ missing instead of failing the whole document.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
 DOC_STATUSES = ("missing", "malformed", "ok")
 
 
-def decode_doc_columns(body: Column) -> dict[str, Column]:
-    top = F.from_json(
-        body, f"name string, album string, {CORRUPT} string",
+def with_doc_fields(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``status``, ``name``, ``image_count`` and ``cover_url``.
+
+    Each JSON level is parsed once, in its own projection, before the
+    fields read it.
+    """
+    b = F.col(body)
+    df = df.withColumn("__top", F.from_json(
+        b, f"name string, album string, {CORRUPT} string",
         {"columnNameOfCorruptRecord": CORRUPT},
+    ))
+    df = df.withColumn("__album", F.from_json(F.col("__top.album"), "images string"))
+    df = df.withColumn(
+        "__images", F.from_json(F.col("__album.images"), "array<struct<url:string>>")
+    )
+    is_object = b.isNotNull() & F.col(f"__top.{CORRUPT}").isNull() & F.ltrim(b).startswith("{")
+    df = df.withColumn(
+        "status", F.when(b.isNull(), "missing").when(~is_object, "malformed").otherwise("ok")
     )
-    is_object = body.isNotNull() & top[CORRUPT].isNull() & F.ltrim(body).startswith("{")
-    album = F.from_json(top["album"], "images string")
-    images = F.from_json(album["images"], "array<struct<url:string>>")
-    status = F.when(body.isNull(), "missing").when(~is_object, "malformed").otherwise("ok")
-    ok = status == "ok"
-    return {
-        "status": status,
-        "name": F.when(ok, top["name"]),
-        "image_count": F.when(ok, F.coalesce(F.size(images), F.lit(0))).otherwise(0).cast("int"),
-        "cover_url": F.when(ok, F.get(images, 1)["url"]),
-    }
+    ok = F.col("status") == "ok"
+    return df.withColumns({
+        "name": F.when(ok, F.col("__top.name")),
+        "image_count": F.when(ok, F.coalesce(F.size("__images"), F.lit(0))).otherwise(0).cast("int"),
+        "cover_url": F.when(ok, F.get(F.col("__images"), 1)["url"]),
+    }).drop("__top", "__album", "__images")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.track_docs import decode_doc_columns
+from quarry.functions.track_docs import with_doc_fields
 from quarry.operators.firsts import latest_by
 from quarry.operators.knn import nearest_neighbours
 from quarry.plans import tracks
@@ -114,8 +114,7 @@ def track_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest document of each id, decoded."""
     docs = read_table(spark, data_dir, "track_docs")
     latest = latest_by(docs, ["id"], ["fetched_at", "body"])
-    cols = decode_doc_columns(F.col("body"))
-    return latest.select("id", *[cols[c].alias(c) for c in ("status", "name", "image_count", "cover_url")])
+    return with_doc_fields(latest).select("id", "status", "name", "image_count", "cover_url")
 
 
 def track_metadata_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.quotes import decode_quote_columns, decode_responses
-from quarry.functions.track_docs import decode_doc_columns
+from quarry.functions.quotes import decode_responses, with_status
+from quarry.functions.track_docs import with_doc_fields
 from quarry.operators.firsts import latest_by
 from quarry.operators.periods import between_dates
 from quarry.plans import recommend, tax
@@ -158,10 +158,10 @@ def count_quote_statuses(
     """
     counts_log = BatchLog(spark, f"{root}/counts")
     stream = table_stream(spark, source_dir, "quote_responses", max_files_per_trigger)
-    status = decode_quote_columns(F.col("body"), F.col("error"))["status"]
+    fetches = stream.dropDuplicates(["fetch_id"]).select("fetch_id", "fetched_at", "body", "error")
     counts = (
-        stream.dropDuplicates(["fetch_id"])
-        .select(F.date_trunc("hour", "fetched_at").alias("hour"), status.alias("status"))
+        with_status(fetches)
+        .select(F.date_trunc("hour", "fetched_at").alias("hour"), "status")
         .groupBy("hour", "status")
         .agg(F.count(F.lit(1)).alias("fetches"))
     )
@@ -205,8 +205,7 @@ def upsert_track_metadata(
     stream = table_stream(spark, source_dir, "track_docs", max_files_per_trigger)
     run_available(stream, handle, f"{root}/checkpoint")
     latest = state.read_latest(stream.select("id", "body", "fetched_at").schema)
-    cols = decode_doc_columns(F.col("body"))
-    return latest.select("id", *[cols[c].alias(c) for c in ("status", "name", "image_count", "cover_url")])
+    return with_doc_fields(latest).select("id", "status", "name", "image_count", "cover_url")
 
 
 def track_metadata_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
