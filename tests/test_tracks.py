@@ -167,3 +167,23 @@ def test_nearest_centre_ties_to_lower_index(spark):
     df = spark.createDataFrame([([0.0, 0.0],)], "v array<double>")
     centres = Centres([[1.0, 0.0], [-1.0, 0.0], [0.0, 1.0]])
     assert centres.assign(df, "v").first().cluster == 0
+
+
+def test_mllib_stages_agree(spark, sf_dir):
+    from quarry.operators.features import (
+        assemble_features, feature_pipeline, pca_explained_variance, scale_features,
+        vector_components,
+    )
+
+    valid = tracks.valid_tracks(spark, sf_dir)
+    model = tracks.fit_model(valid)
+    scaled, _ = scale_features(assemble_features(valid, list(tracks.FEATURES)))
+    row = scaled.select("id", "features_scaled").orderBy("id").first()
+    mine = valid.where(F.col("id") == row.id).select(model.scaled_array()).first()[0]
+    assert np.allclose(row.features_scaled.toArray(), mine, atol=1e-9)
+    fitted = feature_pipeline(list(tracks.FEATURES), k=6).fit(valid)
+    assert np.allclose(pca_explained_variance(fitted), model.ratios()[:6], atol=1e-9)
+    projected = vector_components(fitted.transform(valid), "pca_features", ["x", "y"])
+    ours = {r.id: r.s for r in valid.select("id", model.scores(2).alias("s")).collect()}
+    for r in projected.select("id", "x", "y").limit(20).collect():
+        assert abs(abs(r.x) - abs(ours[r.id][0])) < 1e-7 and abs(abs(r.y) - abs(ours[r.id][1])) < 1e-7
