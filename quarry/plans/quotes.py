@@ -196,3 +196,25 @@ def quote_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("status"), F.lit("never_fetched")).alias("reason"),
         "requests",
     )
+
+
+def quote_daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and day of fetch: the first, highest, lowest and last ok
+    price, in fetch order (fetched_at, then fetch_id), and the ok fetches.
+
+    First and last are ``min``/``max`` of (time, id, price) structs, so the
+    whole rollup is one map-side-combinable aggregate.
+    """
+    ok = ok_history(spark, data_dir)
+    order = F.struct("fetched_at", "fetch_id", "price")
+    daily = ok.groupBy("symbol", F.to_date("fetched_at").alias("day")).agg(
+        F.min(order).alias("__first"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max(order).alias("__last"),
+        F.count(F.lit(1)).alias("fetches"),
+    )
+    return daily.select(
+        "symbol", "day", F.col("__first.price").alias("open"), "high", "low",
+        F.col("__last.price").alias("close"), "fetches",
+    )

@@ -19,7 +19,7 @@ from .compare import assert_same_rows
 SQL_CHECKED = [
     "quote_history_flatten", "quote_snapshot", "quote_lookup_by_request",
     "distinct_quote_records", "quote_status_summary", "quote_record_changes",
-    "quote_refetch_list",
+    "quote_refetch_list", "quote_daily_ohlc",
 ]
 
 
