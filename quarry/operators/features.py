@@ -1,7 +1,7 @@
 """MLlib feature stages for callers that work with ``Vector`` columns.
 
-The jobs in :mod:`quarry.plans.tracks` fit scaling and components with one
-aggregate pass and project with native arithmetic; these functions give the
+The jobs in :mod:`quarry.plans.tracks` fit scaling and components with two
+aggregate passes and project with native arithmetic; these functions give the
 same model as MLlib stages (assembler, scaler without centring, PCA) for
 pipelines that expect them.
 """

@@ -1,10 +1,11 @@
 """Scaling and principal components, fitted with Spark aggregates.
 
-One pass over the rows computes, per feature, the count, mean and sample
-standard deviation, and for every pair of features the sample covariance
-(``covar_samp``, a mergeable and numerically stable aggregate).  The
-covariance of the scaled features follows exactly, since scaling multiplies
-feature i by a constant f_i:  cov(f_i x_i, f_j x_j) = f_i f_j cov(x_i, x_j).
+Two aggregate passes over the rows give the count and means, then the sums
+of centred cross-products for every pair of features (the numerically
+stable two-pass method); the sample covariance and standard deviations
+follow.  The covariance of the scaled features follows exactly, since
+scaling multiplies feature i by a constant f_i:
+cov(f_i x_i, f_j x_j) = f_i f_j cov(x_i, x_j).
 The d x d eigendecomposition then runs on the driver; d is the number of
 features, so the model stays small however many rows there are.
 
@@ -132,36 +133,58 @@ class FeatureModel:
         )
 
 
-def moment_aggregates(features: list[str]) -> list[Column]:
-    """Count, means, standard deviations and pairwise covariances."""
+def _means(df: DataFrame, features: list[str]) -> tuple[int, list[float | None]]:
     x = [F.col(f).cast("double") for f in features]
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    aggs += [F.avg(c).alias(f"__mean_{i}") for i, c in enumerate(x)]
-    aggs += [F.stddev_samp(c).alias(f"__sd_{i}") for i, c in enumerate(x)]
-    for i in range(len(x)):
-        for j in range(i, len(x)):
-            aggs.append(F.covar_samp(x[i], x[j]).alias(_pair(i, j)))
-    return aggs
+    row = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(x)]).first()
+    return int(row["n"]), [row[f"m{i}"] for i in range(len(features))]
 
 
-def fit_feature_model(df: DataFrame, features: list[str]) -> FeatureModel:
-    """Fit the scaler and the full-rank components in one pass over ``df``."""
-    row = df.agg(*moment_aggregates(features)).first()
+def centred_products(df: DataFrame, features: list[str], means: list[float]) -> np.ndarray:
+    """sum_r (x_r - m)(x_r - m)^T as a d x d matrix, in one aggregate pass.
+
+    With the exact means subtracted first (the two-pass method), the sums
+    are plain ``sum`` aggregates: numerically stable, mergeable across tasks
+    and cheap to generate code for.
+    """
     d = len(features)
-    n = int(row["__n"])
-    means = [row[f"__mean_{i}"] for i in range(d)]
-    sds = [row[f"__sd_{i}"] for i in range(d)]
-    factors = [None if s is None else (0.0 if s == 0 else 1.0 / s) for s in sds]
-    model = FeatureModel(list(features), n, means, sds, factors)
-    if n < 2:
-        return model
-    f = np.array([0.0 if s is None else s for s in factors])
-    cov = np.zeros((d, d))
+    centred = df.select(*[
+        (F.col(f).cast("double") - F.lit(float(means[i]))).alias(f"c{i}")
+        for i, f in enumerate(features)
+    ])
+    aggs = [
+        F.sum(F.col(f"c{i}") * F.col(f"c{j}")).alias(_pair(i, j))
+        for i in range(d) for j in range(i, d)
+    ]
+    row = centred.agg(*aggs).first()
+    out = np.zeros((d, d))
     for i in range(d):
         for j in range(i, d):
-            v = row[_pair(i, j)] or 0.0
-            cov[i, j] = cov[j, i] = v * f[i] * f[j]
-    values, vectors = np.linalg.eigh(cov)
+            out[i, j] = out[j, i] = row[_pair(i, j)] or 0.0
+    return out
+
+
+def fit_feature_model(df: DataFrame, features: list[str]) -> FeatureModel:
+    """Fit the scaler and the full-rank components in two passes over ``df``:
+    the means, then the centred cross-products (sample covariance)."""
+    d = len(features)
+    rows = df.select(*features)
+    own_cache = not rows.storageLevel.useMemory and not rows.storageLevel.useDisk
+    if own_cache:
+        rows = rows.persist()
+    n, means = _means(rows, features)
+    if n < 2:
+        if own_cache:
+            rows.unpersist()
+        return FeatureModel(list(features), n, means, [None] * d, [None] * d)
+    cov = centred_products(rows, features, means) / (n - 1)
+    if own_cache:
+        rows.unpersist()
+    sds = [float(np.sqrt(max(cov[i, i], 0.0))) for i in range(d)]
+    factors = [0.0 if s == 0 else 1.0 / s for s in sds]
+    model = FeatureModel(list(features), n, means, sds, factors)
+    f = np.array(factors)
+    scaled = cov * np.outer(f, f)
+    values, vectors = np.linalg.eigh(scaled)
     order = np.argsort(values)[::-1]
     values, vectors = values[order], orient(vectors[:, order])
     model.eigenvalues = [float(v) for v in values]

@@ -2,7 +2,7 @@
 
 Tracks are validated once (exact repeats collapse, rows with null or NaN
 features and ids carrying two different rows are quarantined).  The scaler
-and principal components are fitted in one aggregate pass, the 50 k-means
+and principal components are fitted in two aggregate passes, the 50 k-means
 centres with MLlib, and both models are saved; the clustered index is then
 a pure projection of the valid tracks through the saved models.
 """
@@ -204,7 +204,7 @@ def leading_components_iterative(
     spark: SparkSession, data_dir: str, k: int = COMPONENTS
 ) -> DataFrame:
     """Leading components by block power iteration, one aggregate per pass;
-    only the per-feature moments are taken from the one-pass fit."""
+    only the per-feature moments are taken from the aggregate fit."""
     valid = valid_tracks(spark, data_dir).persist()
     model = fit_feature_model(valid, list(FEATURES))
     trace = float(sum(
@@ -377,14 +377,15 @@ def fixed_centres(scores: DataFrame, k: int = CLUSTERS) -> Centres:
 
 
 def kmeans_k_sweep(
-    spark: SparkSession, data_dir: str, ks=(10, 20, 30, 40, 50, 60, 80, 100)
+    spark: SparkSession, data_dir: str, ks=(10, 25, 50, 75, 100), max_iter: int = 30
 ) -> DataFrame:
-    """Cost (within-cluster sum of squares) per cluster count."""
+    """Cost (within-cluster sum of squares) per cluster count, from fits
+    capped at ``max_iter`` Lloyd iterations: enough to compare counts."""
     scores, model = scored_tracks(spark, data_dir)
     scores = scores.persist()
     rows = []
     for k in ks:
-        centres = fit_kmeans(scores, "scores", k=k, seed=SEED, rows=model.n)
+        centres = fit_kmeans(scores, "scores", k=k, seed=SEED, max_iter=max_iter, rows=model.n)
         rows.append((int(k), centres.k, centres.cost))
     scores.unpersist()
     return spark.createDataFrame(rows, "k int, centres int, cost double")
