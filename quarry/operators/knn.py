@@ -154,13 +154,17 @@ def nearest_neighbours(
     return out
 
 
+MAX_BROADCAST_GROUPS = 1_000_000
+
+
 def _attach_boxes(pending: DataFrame, boxes: DataFrame, gcols: list[str]) -> DataFrame:
     """Join each seed with its group's bounding box.  There is one box per
-    group, and the number of groups is the caller's cluster count, so the
-    boxes are broadcast; without groups there is a single box, attached as
-    literals."""
+    group (a few numbers each); up to ``MAX_BROADCAST_GROUPS`` groups, counted
+    first, the boxes are broadcast, beyond that they are joined by a shuffle.
+    Without groups there is a single box, attached as literals."""
     if gcols:
-        return pending.join(F.broadcast(boxes), gcols)
+        small = boxes.count() <= MAX_BROADCAST_GROUPS
+        return pending.join(F.broadcast(boxes) if small else boxes, gcols)
     row = boxes.first()
     return pending.select("*", *[F.lit(row[c]).alias(c) for c in boxes.columns])
 
