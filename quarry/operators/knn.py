@@ -2,9 +2,9 @@
 
 Comparing every seed with every candidate of its group costs the square of
 the group size and puts a whole group in one task.  Instead, points are
-placed in the cells of a grid over their first few coordinates, and a seed
-is compared only with the candidates of the 3 x 3 x 3 block of cells around
-it (a join on (group, cell)).  A seed's answer is final when
+placed in the cells of a grid over their first four coordinates, and a seed
+is compared only with the candidates of the block of 3^4 cells around it
+(a join on (group, cell)).  A seed's answer is final when
 
 * its k-th distance is strictly below the distance from the seed to the
   border of its block (every point outside the block is at least that far
@@ -13,9 +13,11 @@ it (a join on (group, cell)).  A seed's answer is final when
 
 Seeds that are not final move to the next level, whose cells are twice as
 wide, and only they are joined again.  The finest cell width is set from
-the number of points and their spread, so a block holds a few dozen points
-on average; dense regions finish early with small cells and sparse ones
-escalate.  Each level's answers are checkpointed, which keeps the lineage
+the number of points and their spread, so a cell holds about
+``points_per_cell`` points on average (a block about 81 times that); dense
+regions finish early with small cells and sparse ones escalate.  Denser
+cells mean fewer levels but more pairs per seed; 16 points per cell over
+four coordinates finished most seeds at the first level in our tests.  Each level's answers are checkpointed, which keeps the lineage
 short and lets a lost executor be replaced without recomputing earlier
 levels.
 
@@ -50,8 +52,8 @@ def nearest_neighbours(
     vector: str = "scores",
     seed_col: str = "seed_id",
     id_col: str = "id",
-    grid_dims: int = 3,
-    points_per_cell: float = 2.0,
+    grid_dims: int = 4,
+    points_per_cell: float = 16.0,
     approximate: bool = False,
 ) -> DataFrame:
     """Top ``k`` candidates per seed by (Euclidean distance, id).

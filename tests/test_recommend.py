@@ -56,6 +56,7 @@ def test_grid_search_is_exact(spark, approximate):
 
 
 def test_fixture_index(spark):
+    # A clustered index made up for the test.
     rows = [
         ("t1", "A - Seed", 0, [0.0, 0.0]), ("t2", "B - Tie", 0, [3.0, 4.0]),
         ("t3", "C - Tie", 0, [4.0, 3.0]), ("t4", "D - Near", 0, [1.0, 0.0]),

@@ -17,6 +17,7 @@ from quarry.sources.sinks import current_version, publish, read_current
 
 from .compare import assert_same_rows
 
+# Subscription rows made up for the test.
 SCHEMA = "subscription_id bigint, plan string, monthly_fee decimal(10,2), started_on date, active boolean"
 ROWS = [
     (1, "basic", Decimal("9.99"), dt.date(2023, 1, 1), True),

@@ -30,6 +30,7 @@ def test_matches_sql(spark, duck, sf_dir, name):
 
 
 def small_payments(spark):
+    # Payment rows made up for the test.
     rows = [
         (1, "VAT", "F", dt.date(2022, 12, 31), 1, 900),
         (1, "VAT", "F", dt.date(2023, 1, 1), 2, 100),
