@@ -111,11 +111,12 @@ class FeatureModel:
             rows.append((
                 f, i, self.n, self.means[i], self.stddevs[i], self.scale_factors[i],
                 [float(c[i]) for c in self.components],
+                float(self.eigenvalues[i]) if i < len(self.eigenvalues) else None,
             ))
         return spark.createDataFrame(
             rows,
             "feature string, position int, n bigint, mean double, stddev double, "
-            "scale_factor double, loadings array<double>",
+            "scale_factor double, loadings array<double>, eigenvalue double",
         )
 
     @classmethod
@@ -128,7 +129,7 @@ class FeatureModel:
             means=[r.mean for r in rows],
             stddevs=[r.stddev for r in rows],
             scale_factors=[r.scale_factor for r in rows],
-            eigenvalues=[],
+            eigenvalues=[r.eigenvalue for r in rows if r.eigenvalue is not None],
             components=[[r.loadings[j] for r in rows] for j in range(d)],
         )
 

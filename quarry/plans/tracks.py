@@ -112,14 +112,26 @@ def track_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scaler_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_model(spark: SparkSession, data_dir: str) -> FeatureModel:
+    """The saved feature model of this catalogue, fitted and saved when
+    there is none (the catalogue's files identify it)."""
+    dest = f"{index_root(spark, data_dir)}/feature_model"
+    path = current_version(spark, dest)
+    if path is not None:
+        return FeatureModel.from_table(spark.read.parquet(path))
     model = fit_model(valid_tracks(spark, data_dir))
-    return model.table(spark).drop("loadings")
+    save_model(spark, model, dest)
+    return model
+
+
+def scaler_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = feature_model(spark, data_dir)
+    return model.table(spark).drop("loadings", "eigenvalue")
 
 
 def scaled_track_features(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = valid_tracks(spark, data_dir)
-    model = fit_model(valid)
+    model = feature_model(spark, data_dir)
     return valid.select(
         "id", "artists_song", model.raw_array().alias("features"),
         model.scaled_array().alias("scaled"),
@@ -129,7 +141,7 @@ def scaled_track_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` valid tracks by id, raw and scaled: a top-n, not a sort."""
     valid = valid_tracks(spark, data_dir)
-    model = fit_model(valid)
+    model = feature_model(spark, data_dir)
     first = valid.orderBy("id").limit(n)
     return first.select(
         "id", "artists_song", model.raw_array().alias("features"),
@@ -141,7 +153,7 @@ def track_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def explained_variance_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return variance_table(spark, fit_model(valid_tracks(spark, data_dir)))
+    return variance_table(spark, feature_model(spark, data_dir))
 
 
 def choose_pca_components(
@@ -163,7 +175,7 @@ def choose_pca_components(
 
 
 def pca_loadings(spark: SparkSession, data_dir: str, k: int = COMPONENTS) -> DataFrame:
-    model = fit_model(valid_tracks(spark, data_dir))
+    model = feature_model(spark, data_dir)
     rows = [
         (j + 1, f, float(model.components[j][i]))
         for j in range(min(k, len(model.components)))
@@ -182,7 +194,7 @@ def track_pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     publish(checked.where(F.col("reason").isNotNull()), workspace(spark, "tracks", "quarantine"))
     valid = checked.where(F.col("reason").isNull()).select("id", "artists_song", *FEATURES)
     model = fit_model(valid)
-    save_model(spark, model, workspace(spark, "tracks", "feature_model"))
+    save_model(spark, model, f"{index_root(spark, data_dir)}/feature_model")
     scores = project(valid, model)
     stored = publish_and_read(scores, workspace(spark, "tracks", "scores"))
     return stored.select(
@@ -195,7 +207,7 @@ def pca_projection_chosen_k(
     spark: SparkSession, data_dir: str, threshold: float = VARIANCE_THRESHOLD
 ) -> DataFrame:
     valid = valid_tracks(spark, data_dir)
-    model = fit_model(valid)
+    model = feature_model(spark, data_dir)
     k = max(model.chosen_components(threshold), 1)
     return valid.select("id", model.scores(k).alias("scores"))
 
@@ -342,7 +354,7 @@ def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = valid_tracks(spark, data_dir)
-    model = fit_model(valid)
+    model = feature_model(spark, data_dir)
     clusters = learned_index(spark, data_dir).select("id", "cluster")
     clustered = valid.join(clusters, "id")
     per = clustered.groupBy("cluster").agg(
@@ -360,9 +372,15 @@ def cluster_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.select("cluster", "p.feature", "members", "p.mean", "p.overall_mean")
 
 
+def saved_model_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureModel]:
+    """Valid tracks projected through the saved feature model."""
+    model = feature_model(spark, data_dir)
+    return project(valid_tracks(spark, data_dir), model), model
+
+
 def assign_to_fixed_centres(spark: SparkSession, data_dir: str, k: int = CLUSTERS) -> DataFrame:
     """Nearest of the scores of the ``k`` smallest-id valid tracks."""
-    scores, _ = scored_tracks(spark, data_dir)
+    scores, _ = saved_model_scores(spark, data_dir)
     centres = fixed_centres(scores, k)
     near = centres.nearest(F.col("scores"))
     return scores.select(
@@ -381,7 +399,7 @@ def kmeans_k_sweep(
 ) -> DataFrame:
     """Cost (within-cluster sum of squares) per cluster count, from fits
     capped at ``max_iter`` Lloyd iterations: enough to compare counts."""
-    scores, model = scored_tracks(spark, data_dir)
+    scores, model = saved_model_scores(spark, data_dir)
     scores = scores.persist()
     rows = []
     for k in ks:
