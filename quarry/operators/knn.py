@@ -17,7 +17,11 @@ the number of points and their spread, so a cell holds about
 ``points_per_cell`` points on average (a block about 81 times that); dense
 regions finish early with small cells and sparse ones escalate.  Denser
 cells mean fewer levels but more pairs per seed; 16 points per cell over
-four coordinates finished most seeds at the first level in our tests.  Each level's answers are checkpointed, which keeps the lineage
+four coordinates finished most seeds at the first level in our tests.  The pairs of a level are never shuffled whole: the rank filter sits on the
+per-seed window, so Spark keeps at most k rows per seed in each task before
+the exchange on the seed (a partial group limit).
+
+Each level's answers are checkpointed, which keeps the lineage
 short and lets a lost executor be replaced without recomputing earlier
 levels.
 
@@ -74,6 +78,8 @@ def nearest_neighbours(
         F.count(F.lit(1)).alias("n"),
         *[F.min(F.get(F.col(vector), j)).alias(f"lo{j}") for j in range(m)],
         *[F.max(F.get(F.col(vector), j)).alias(f"hi{j}") for j in range(m)],
+        *[F.percentile_approx(F.get(F.col(vector), j), [0.05, 0.95], 1000).alias(f"q{j}")
+          for j in range(m)],
     ).first()
     n = int(stats["n"])
     result_cols = [seed_col, *gcols, "rank", id_col, "dist"]
@@ -81,8 +87,14 @@ def nearest_neighbours(
         cands.unpersist()
         return spark.createDataFrame([], _empty_schema(seeds, candidates, result_cols, id_col, seed_col))
     extent = max([stats[f"hi{j}"] - stats[f"lo{j}"] for j in range(m)] + [1e-12])
-    per_axis = max(1.0, (n / points_per_cell) ** (1.0 / m))
-    base = extent / per_axis
+    # Cells are sized from the central 90% of the points, so a few outliers
+    # do not make the cells of the dense core too large; outlying seeds
+    # simply finish at a coarser level.
+    spread = max([stats[f"q{j}"][1] - stats[f"q{j}"][0] for j in range(m)] + [0.0])
+    if spread <= 0:
+        spread = extent
+    per_axis = max(1.0, (0.9 * n / points_per_cell) ** (1.0 / m))
+    base = spread / per_axis
     levels = max(1, int(math.ceil(math.log2(max(extent / base, 1.0)))) + 2)
 
     # Bounding box of each group, to notice when a block covers it all.
