@@ -301,3 +301,22 @@ def tax_query_scan(
     does the same against a database.
     """
     return payments_in_period(spark, data_dir, start, end)
+
+
+def tax_client_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client and calendar year: kept cents by status and in total, and
+    the kept payments, for client statements.
+
+    Each year is deduplicated on its own, exactly as the report for that
+    year (first payment per client and lower-cased tax type), so a client's
+    totals summed over tax types equal their share of that year's report.
+    Null client ids form one group.
+    """
+    dated = payments(spark, data_dir).where(F.col("payment_date").isNotNull())
+    dated = dated.withColumn("year", F.year("payment_date"))
+    kept = keep_first_payments(dated, extra_keys=[F.col("year")])
+    return kept.groupBy("client_id", "year").agg(
+        F.count(F.lit(1)).alias("payments"),
+        *pivot_cells("status", STATUSES, "amount_cents", "sum", STATUS_CENTS),
+        F.sum("amount_cents").alias("total_cents"),
+    )
