@@ -105,3 +105,66 @@ def run_available(stream: DataFrame, handle, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+class BucketedState:
+    """A keyed state table split into hash buckets, versioned by batch.
+
+    Each batch rewrites only the buckets its rows fall in: it reads their
+    newest versions, merges its rows with ``reduce`` and writes the result
+    partitioned by bucket into ``b=<batch>/a=<attempt>/__bucket=<n>``.  The
+    current state of a bucket is the newest committed batch folder holding
+    it, so a batch costs the size of the buckets it touches, not the whole
+    table, and a replayed batch writes nothing.
+    """
+
+    BUCKET = "__bucket"
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 64):
+        self.log = BatchLog(spark, root)
+        self.spark = spark
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    def _bucket(self):
+        from pyspark.sql import functions as F
+
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def bucket_paths(self, before: int | None = None) -> dict[int, str]:
+        """Bucket -> folder of its newest version (older than ``before``)."""
+        fs, _ = _fs(self.spark, self.log.root)
+        out: dict[int, str] = {}
+        for batch, path in sorted(self.log.committed().items()):
+            if before is not None and batch >= before:
+                continue
+            _, jpath = _fs(self.spark, path)
+            for status in fs.listStatus(jpath):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith(f"{self.BUCKET}="):
+                    out[int(name.split("=", 1)[1])] = status.getPath().toString()
+        return out
+
+    def merge(self, rows: DataFrame, batch_id: int, reduce) -> None:
+        """Merge ``rows`` into the state as batch ``batch_id``."""
+        if batch_id in self.log.committed():
+            return
+        tagged = rows.withColumn(self.BUCKET, self._bucket()).persist()
+        touched = [r[0] for r in tagged.select(self.BUCKET).distinct().collect()]
+        if touched:
+            previous = self.bucket_paths(before=batch_id)
+            paths = [previous[b] for b in touched if b in previous]
+            fresh = tagged.drop(self.BUCKET)
+            if paths:
+                old = self.spark.read.schema(fresh.schema).parquet(*paths)
+                fresh = old.unionByName(fresh)
+            merged = reduce(fresh).withColumn(self.BUCKET, self._bucket())
+            path = f"{self.log.root}/b={batch_id:012d}/a={uuid.uuid4().hex}"
+            merged.write.partitionBy(self.BUCKET).mode("errorifexists").parquet(path)
+        tagged.unpersist()
+
+    def read(self, schema: StructType) -> DataFrame:
+        paths = list(self.bucket_paths().values())
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)

@@ -1,8 +1,8 @@
 """Streaming jobs: file streams processed with ``foreachBatch``.
 
-Every job keeps its results in :class:`BatchLog` folders under one root:
-state tables are versioned by batch (each batch merges into the previous
-version), logs append one folder per batch.  Merges are order-independent
+Every job keeps its results under one root: keyed state tables are
+:class:`BucketedState` (each batch rewrites only the hash buckets its rows
+touch), logs are :class:`BatchLog` folders, one per batch.  Merges are order-independent
 ("first row per key", "latest row per key"), so the final tables equal the
 batch jobs over all landed rows whatever the batch split, the arrival order
 or the number of restarts.  No watermark is used, so no row is ever dropped
@@ -25,15 +25,7 @@ from quarry.sources.exports import (
     TYPED_COLUMNS, classify_lines, parsed_payments, rejected_lines,
 )
 from quarry.sources.sinks import new_version_name
-from quarry.streaming.batches import BatchLog, run_available, table_stream
-
-
-def _previous(log: BatchLog, batch_id: int, like: DataFrame) -> DataFrame:
-    path = log.before(batch_id)
-    spark = like.sparkSession
-    if path is None:
-        return spark.createDataFrame([], like.schema)
-    return spark.read.schema(like.schema).parquet(path)
+from quarry.streaming.batches import BatchLog, BucketedState, run_available, table_stream
 
 
 # --- tax ----------------------------------------------------------------------------------
@@ -49,15 +41,15 @@ def refresh_tax_report(
     smallest row_seq seen so far, one version per batch.  After each batch
     the report is rewritten from the state.  Returns the latest report.
     """
-    state = BatchLog(spark, f"{root}/state")
+    state = BucketedState(spark, f"{root}/state", ["client_id", "__type_key"])
     reports = BatchLog(spark, f"{root}/report")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = between_dates(batch, "payment_date", start, end).select(*tax.PAYMENT_COLUMNS)
-        if batch_id not in state.committed():
-            merged = tax.keep_first_payments(_previous(state, batch_id, rows).unionByName(rows))
-            state.write(merged, batch_id)
-        current = batch.sparkSession.read.parquet(state.committed()[batch_id])
+        rows = between_dates(batch, "payment_date", start, end).select(
+            *tax.PAYMENT_COLUMNS, F.lower("tax_type").alias("__type_key")
+        )
+        state.merge(rows, batch_id, lambda df: tax.keep_first_payments(df))
+        current = state.read(rows.schema)
         report = tax.report_from_kept(current).select(
             "tax_type", "payments", *tax.STATUS_CENTS, "total_cents", "share"
         )
@@ -125,19 +117,16 @@ def upsert_latest_quotes(
 ) -> DataFrame:
     """Latest decoded quote per symbol, merged batch by batch; an older fetch
     landing later never replaces a newer one."""
-    state = BatchLog(spark, f"{root}/latest")
+    state = BucketedState(spark, f"{root}/latest", ["symbol"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in state.committed():
-            return
         decoded = decode_responses(batch.distinct()).select(*HISTORY_COLUMNS)
-        merged = latest_per_symbol(_previous(state, batch_id, decoded).unionByName(decoded))
-        state.write(merged, batch_id)
+        state.merge(decoded, batch_id, latest_per_symbol)
 
     stream = table_stream(spark, source_dir, "quote_responses", max_files_per_trigger)
     run_available(stream, handle, f"{root}/checkpoint")
     schema = decode_responses(spark.createDataFrame([], stream.schema)).select(*HISTORY_COLUMNS).schema
-    return state.read_latest(schema)
+    return state.read(schema)
 
 
 def quote_latest_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,18 +182,15 @@ def upsert_track_metadata(
     spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Latest document per track id, merged batch by batch, then decoded."""
-    state = BatchLog(spark, f"{root}/latest")
+    state = BucketedState(spark, f"{root}/latest", ["id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in state.committed():
-            return
         rows = batch.select("id", "body", "fetched_at")
-        merged = latest_by(_previous(state, batch_id, rows).unionByName(rows), ["id"], ["fetched_at", "body"])
-        state.write(merged, batch_id)
+        state.merge(rows, batch_id, lambda df: latest_by(df, ["id"], ["fetched_at", "body"]))
 
     stream = table_stream(spark, source_dir, "track_docs", max_files_per_trigger)
     run_available(stream, handle, f"{root}/checkpoint")
-    latest = state.read_latest(stream.select("id", "body", "fetched_at").schema)
+    latest = state.read(stream.select("id", "body", "fetched_at").schema)
     return with_doc_fields(latest).select("id", "status", "name", "image_count", "cover_url")
 
 

@@ -7,6 +7,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import quotes, recommend, tax, tax_exports, tracks
 from quarry.streaming import jobs
@@ -66,7 +67,6 @@ def test_quote_streams(spark, sf_dir, dirs):
     want = quotes.latest_per_symbol(quotes.history(spark, sf_dir))
     assert_same_rows(latest.select(*want.columns), want.toPandas())
     counts = jobs.count_quote_statuses(spark, landing, root + "/counts")
-    from pyspark.sql import functions as F
     want_counts = quotes.history(spark, sf_dir).groupBy(
         F.date_trunc("hour", "fetched_at").alias("hour"), "status").agg(F.count(F.lit(1)).alias("fetches"))
     assert_same_rows(counts, want_counts.toPandas())
@@ -96,3 +96,23 @@ def test_replayed_batch_changes_nothing(spark):
     first = log.write(spark.range(3), 7)
     again = log.write(spark.range(5), 7)
     assert first == again and spark.read.parquet(first).count() == 3
+
+
+def test_bucketed_state_rewrites_only_touched_buckets(spark):
+
+    from quarry.operators.firsts import latest_by
+    from quarry.streaming.batches import BucketedState
+
+    root = tempfile.mkdtemp(prefix="state-")
+    state = BucketedState(spark, root, ["k"], buckets=8)
+    def reduce(df):
+        return latest_by(df, ["k"], ["v"])
+    first = spark.createDataFrame([(f"k{i}", i) for i in range(40)], "k string, v int")
+    state.merge(first, 0, reduce)
+    state.merge(spark.createDataFrame([("k1", 100)], "k string, v int"), 1, reduce)
+    # The second batch wrote one bucket only; a replay of it writes nothing.
+    assert len(state.bucket_paths()) == 8
+    assert sum(1 for p in state.bucket_paths().values() if "b=000000000001" in p) == 1
+    state.merge(spark.createDataFrame([("k1", 5)], "k string, v int"), 1, reduce)
+    got = {r.k: r.v for r in state.read(first.schema).collect()}
+    assert got["k1"] == 100 and got["k2"] == 2 and len(got) == 40
