@@ -44,13 +44,16 @@ class BatchLog:
                     break
         return out
 
-    def write(self, df: DataFrame, batch_id: int) -> str:
+    def write(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as batch ``batch_id`` unless that batch is done."""
         done = self.committed()
         if batch_id in done:
             return done[batch_id]
         path = f"{self.root}/b={batch_id:012d}/a={uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return self.committed()[batch_id]
 
     def latest(self) -> tuple[int, str] | None:
@@ -65,8 +68,31 @@ class BatchLog:
         done = {b: p for b, p in self.committed().items() if b < batch_id}
         return done[max(done)] if done else None
 
-    def read_all(self, schema: StructType) -> DataFrame:
-        paths = [p for _, p in sorted(self.committed().items())]
+    def leaves(self, partition: str | None = None, values=None, before: int | None = None) -> list[str]:
+        """Folders holding the rows of committed batches (older than
+        ``before``).  For batches written with ``partition_by=[partition]``
+        these are the partition folders, only those of ``values`` if given."""
+        out = []
+        fs, _ = _fs(self.spark, self.root)
+        wanted = None if values is None else {str(v) for v in values}
+        for batch, path in sorted(self.committed().items()):
+            if before is not None and batch >= before:
+                continue
+            if partition is None:
+                out.append(path)
+                continue
+            _, jpath = _fs(self.spark, path)
+            for status in fs.listStatus(jpath):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith(f"{partition}="):
+                    if wanted is None or name.split("=", 1)[1] in wanted:
+                        out.append(status.getPath().toString())
+        return out
+
+    def read_all(self, schema: StructType, partition: str | None = None) -> DataFrame:
+        """Every committed batch; ``partition`` names the column the batches
+        were partitioned by (it is not part of the result)."""
+        paths = self.leaves(partition)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

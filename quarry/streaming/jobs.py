@@ -69,6 +69,12 @@ def tax_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_tax_report(spark, data_dir, root)
 
 
+# Export logs are partitioned by a hash bucket of the file id, so checking a
+# batch against earlier loads reads only the buckets of its own files.
+EXPORT_BUCKETS = 64
+FILE_BUCKET = "__file_bucket"
+
+
 def ingest_export_stream(
     spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -83,24 +89,31 @@ def ingest_export_stream(
     t_schema = spark.createDataFrame([], typed_schema).schema
     r_schema = spark.createDataFrame([], reject_schema).schema
 
+    bucket = F.pmod(F.xxhash64("file_id"), F.lit(EXPORT_BUCKETS)).cast("int").alias(FILE_BUCKET)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        lines = batch.dropDuplicates(["file_id", "line_no"])
-        earlier = [p for b, p in typed.committed().items() if b < batch_id]
-        earlier += [p for b, p in rejects.committed().items() if b < batch_id]
+        lines = batch.dropDuplicates(["file_id", "line_no"]).withColumn(FILE_BUCKET, bucket).persist()
+        # Only the buckets of this batch's files are read from earlier loads.
+        touched = [r[0] for r in lines.select(FILE_BUCKET).distinct().collect()]
+        earlier = typed.leaves(FILE_BUCKET, touched, before=batch_id)
+        earlier += rejects.leaves(FILE_BUCKET, touched, before=batch_id)
         if earlier:
-            seen = s.read.parquet(*earlier).select("file_id", "line_no")
+            seen = s.read.schema("file_id bigint, line_no int").parquet(*earlier)
             files = lines.select("file_id").distinct()
             seen = seen.join(files, "file_id", "left_semi")
-            lines = lines.join(seen, ["file_id", "line_no"], "left_anti")
-        classified = classify_lines(lines).persist()
-        typed.write(parsed_payments(classified), batch_id)
-        rejects.write(rejected_lines(classified), batch_id)
+            fresh = lines.join(seen, ["file_id", "line_no"], "left_anti")
+        else:
+            fresh = lines
+        classified = classify_lines(fresh).persist()
+        typed.write(parsed_payments(classified).withColumn(FILE_BUCKET, bucket), batch_id, [FILE_BUCKET])
+        rejects.write(rejected_lines(classified).withColumn(FILE_BUCKET, bucket), batch_id, [FILE_BUCKET])
         classified.unpersist()
+        lines.unpersist()
 
     stream = table_stream(spark, source_dir, "tax_export_lines", max_files_per_trigger)
     run_available(stream, handle, f"{root}/checkpoint")
-    return typed.read_all(t_schema), rejects.read_all(r_schema)
+    return typed.read_all(t_schema, FILE_BUCKET), rejects.read_all(r_schema, FILE_BUCKET)
 
 
 def tax_extract_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
