@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-WORKSPACE_CONF = "quarry.workspace"
+WORKSPACE_CONF = "spark.quarry.workspace"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -40,7 +40,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, *parts: str) -> str:
     """Folder for the tables a job writes (quarantines, indexes, reports).
 
-    ``quarry.workspace`` names it; by default it lives beside the checkpoints.
+    ``spark.quarry.workspace`` names it; by default it lives beside the checkpoints.
     """
     root = spark.conf.get(WORKSPACE_CONF, None)
     if not root:
