@@ -101,3 +101,28 @@ def test_latest_by_matches_brute_force(spark, data):
     for k, m, v in data:
         want[k] = max(want.get(k, (m, v)), (m, v))
     assert got == want
+
+
+points = st.lists(
+    st.tuples(st.integers(-3, 3), st.integers(-3, 3), st.integers(-3, 3), st.integers(0, 1)),
+    min_size=1, max_size=40,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(points, st.integers(1, 6))
+def test_nearest_neighbours_with_ties(spark, data, k):
+    from quarry.operators.knn import nearest_neighbours
+
+    rows = [(f"p{i:03d}", [float(x), float(y), float(z)], g) for i, (x, y, z, g) in enumerate(data)]
+    df = spark.createDataFrame(rows, "id string, scores array<double>, g int")
+    seeds = df.select(F.col("id").alias("seed_id"), "scores", "g")
+    got = nearest_neighbours(seeds, df, k, 3, group="g").collect()
+    lists = {}
+    for r in sorted(got, key=lambda r: (r.seed_id, r["rank"])):
+        lists.setdefault(r.seed_id, []).append(r.id)
+    for sid, vec, g in rows:
+        cands = sorted(
+            (sum((a - b) ** 2 for a, b in zip(vec, v)) ** 0.5, i) for i, v, gg in rows if gg == g
+        )
+        assert lists[sid] == [i for _, i in cands[:k]]
