@@ -25,24 +25,28 @@ class BatchLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # A committed batch never changes (nothing is deleted), so batches
+        # already found committed are not inspected again.
+        self._known: dict[int, str] = {}
 
     def committed(self) -> dict[int, str]:
         """Batch id -> path of its committed attempt."""
         fs, root = _fs(self.spark, self.root)
-        out: dict[int, str] = {}
         if not fs.exists(root):
-            return out
+            return dict(self._known)
         jpath = self.spark._jvm.org.apache.hadoop.fs.Path
         for status in fs.listStatus(root):
             name = status.getPath().getName()
             if not (status.isDirectory() and name.startswith("b=")):
                 continue
             batch = int(name[2:])
+            if batch in self._known:
+                continue
             for attempt in sorted(fs.listStatus(status.getPath()), key=lambda s: s.getPath().getName()):
                 if attempt.isDirectory() and fs.exists(jpath(attempt.getPath(), MARKER)):
-                    out[batch] = attempt.getPath().toString()
+                    self._known[batch] = attempt.getPath().toString()
                     break
-        return out
+        return dict(self._known)
 
     def write(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as batch ``batch_id`` unless that batch is done."""
@@ -151,6 +155,7 @@ class BucketedState:
         self.spark = spark
         self.keys = list(keys)
         self.buckets = buckets
+        self._buckets_of: dict[int, dict[int, str]] = {}
 
     def _bucket(self):
         from pyspark.sql import functions as F
@@ -164,11 +169,15 @@ class BucketedState:
         for batch, path in sorted(self.log.committed().items()):
             if before is not None and batch >= before:
                 continue
-            _, jpath = _fs(self.spark, path)
-            for status in fs.listStatus(jpath):
-                name = status.getPath().getName()
-                if status.isDirectory() and name.startswith(f"{self.BUCKET}="):
-                    out[int(name.split("=", 1)[1])] = status.getPath().toString()
+            if batch not in self._buckets_of:
+                found = {}
+                _, jpath = _fs(self.spark, path)
+                for status in fs.listStatus(jpath):
+                    name = status.getPath().getName()
+                    if status.isDirectory() and name.startswith(f"{self.BUCKET}="):
+                        found[int(name.split("=", 1)[1])] = status.getPath().toString()
+                self._buckets_of[batch] = found
+            out.update(self._buckets_of[batch])
         return out
 
     def merge(self, rows: DataFrame, batch_id: int, reduce) -> None:
