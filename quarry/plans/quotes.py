@@ -44,10 +44,12 @@ def decoded_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded fetches without the raw body: one row per distinct fetch."""
     return decoded_history(spark, data_dir).select(*HISTORY_COLUMNS)
 
 
 def ok_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded fetches whose status is ok."""
     return history(spark, data_dir).where(F.col("status") == "ok")
 
 
@@ -135,6 +137,7 @@ def record_text(df: DataFrame) -> DataFrame:
 
 
 def quote_record_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ok record as one line of text with its six named fields."""
     return record_text(ok_history(spark, data_dir)).select("fetch_id", "text")
 
 
@@ -159,6 +162,7 @@ def quote_request_urls(
 
 
 def quote_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches and distinct symbols per status, with each status's share of fetches."""
     hist = history(spark, data_dir)
     counts = hist.groupBy("status").agg(
         F.count(F.lit(1)).alias("fetches"), F.countDistinct("symbol").alias("symbols")

@@ -26,6 +26,7 @@ GRID_COLUMNS = 5
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed recommendation requests."""
     return read_table(spark, data_dir, "seed_requests")
 
 
@@ -75,6 +76,7 @@ def recommend(
 
 
 def resolve_seed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's label resolved to the smallest matching valid track id."""
     valid = tracks.valid_tracks(spark, data_dir).select("id", "artists_song")
     return resolve(requests(spark, data_dir), valid)
 
@@ -98,6 +100,7 @@ def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendations_for(spark: SparkSession, data_dir: str, index: DataFrame) -> DataFrame:
+    """Top ten same-cluster tracks for every resolved request, with labels."""
     resolved = resolve(requests(spark, data_dir), index)
     recs = recommend(resolved, index)
     labels = index.select("id", "artists_song")
@@ -107,6 +110,7 @@ def recommendations_for(spark: SparkSession, data_dir: str, index: DataFrame) ->
 
 
 def write_recommendations(spark: SparkSession, recs: DataFrame) -> DataFrame:
+    """Publish the recommendations and return the written table."""
     return publish_and_read(recs, workspace(spark, "recommender", "recommendations"))
 
 
@@ -118,10 +122,12 @@ def track_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def track_metadata_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, image count and cover address from each track's latest document."""
     return track_metadata(spark, data_dir)
 
 
 def recommendation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request: recommended tracks and how many resolve to a document."""
     recs = recommendations_for(spark, data_dir, tracks.learned_index(spark, data_dir))
     ok = track_metadata(spark, data_dir).where(F.col("status") == "ok").select(
         "id", F.lit(1).alias("__ok")
@@ -134,6 +140,7 @@ def recommendation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recommendation with its track name, cover address and grid place."""
     recs = recommendations_for(spark, data_dir, tracks.learned_index(spark, data_dir))
     meta = track_metadata(spark, data_dir).select("id", "name", "cover_url")
     cards = recs.join(meta, "id", "left")
@@ -150,6 +157,7 @@ def saved_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_fixed_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations within clusters given by the 50 smallest-id tracks' scores."""
     scores = saved_scores(spark, data_dir)
     centres = tracks.fixed_centres(scores)
     index = centres.assign(scores, "scores")
@@ -158,6 +166,7 @@ def recommend_fixed_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_global_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact top ten over the whole catalogue, ignoring clusters."""
     scores = saved_scores(spark, data_dir)
     resolved = resolve(requests(spark, data_dir), scores)
     return recommend(resolved, scores, within_cluster=False).select(
@@ -166,6 +175,7 @@ def recommend_global_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_nearest_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate top ten over the whole catalogue (no border check)."""
     scores = saved_scores(spark, data_dir)
     resolved = resolve(requests(spark, data_dir), scores)
     return recommend(resolved, scores, within_cluster=False, approximate=True).select(

@@ -18,6 +18,7 @@ from quarry.sources.tables import read_table
 
 
 def source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source subscriptions table."""
     return read_table(spark, data_dir, "subscriptions")
 
 

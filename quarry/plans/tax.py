@@ -33,6 +33,7 @@ PAYMENT_COLUMNS = (
 
 
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed tax payment extract."""
     return read_table(spark, data_dir, "tax_payments")
 
 

@@ -23,6 +23,7 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every export line with its kind, reject reason and typed fields."""
     return classify_lines(export_lines(spark, data_dir))
 
 
@@ -35,6 +36,7 @@ def tax_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tax_extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines that fail parsing, with their first failing rule."""
     return rejected_lines(classified(spark, data_dir))
 
 

@@ -36,6 +36,7 @@ VARIANCE_THRESHOLD = 0.7
 
 
 def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed track catalogue."""
     return read_table(spark, data_dir, "tracks")
 
 
@@ -77,10 +78,12 @@ def valid_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_model(valid: DataFrame) -> FeatureModel:
+    """Fit scaling and full-rank components on valid tracks."""
     return fit_feature_model(valid, list(FEATURES))
 
 
 def project(valid: DataFrame, model: FeatureModel, k: int = COMPONENTS) -> DataFrame:
+    """Valid tracks with their first ``k`` component scores."""
     return valid.select("id", "artists_song", model.scores(k).alias("scores"))
 
 
@@ -125,11 +128,13 @@ def feature_model(spark: SparkSession, data_dir: str) -> FeatureModel:
 
 
 def scaler_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature: count, mean, sample standard deviation and scale factor."""
     model = feature_model(spark, data_dir)
     return model.table(spark).drop("loadings", "eigenvalue")
 
 
 def scaled_track_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and scaled feature vectors of every valid track."""
     valid = valid_tracks(spark, data_dir)
     model = feature_model(spark, data_dir)
     return valid.select(
@@ -153,12 +158,14 @@ def track_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def explained_variance_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variance ratio, running total and total percent per component."""
     return variance_table(spark, feature_model(spark, data_dir))
 
 
 def choose_pca_components(
     spark: SparkSession, data_dir: str, threshold: float = VARIANCE_THRESHOLD
 ) -> DataFrame:
+    """Components whose cumulative ratio stays at or under the threshold."""
     table = explained_variance_table(spark, data_dir)
     chosen = F.count_if(F.col("cumulative") <= F.lit(threshold + 1e-12)).cast("int")
     counted = table.agg(chosen.alias("chosen"), F.collect_list(
@@ -175,6 +182,7 @@ def choose_pca_components(
 
 
 def pca_loadings(spark: SparkSession, data_dir: str, k: int = COMPONENTS) -> DataFrame:
+    """Loadings of the first ``k`` signed components, one row per feature."""
     model = feature_model(spark, data_dir)
     rows = [
         (j + 1, f, float(model.components[j][i]))
@@ -185,6 +193,7 @@ def pca_loadings(spark: SparkSession, data_dir: str, k: int = COMPONENTS) -> Dat
 
 
 def save_model(spark: SparkSession, model: FeatureModel, dest: str) -> str:
+    """Publish the feature model as a one-row-per-feature table."""
     return publish(model.table(spark), dest)
 
 
@@ -206,6 +215,7 @@ def track_pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca_projection_chosen_k(
     spark: SparkSession, data_dir: str, threshold: float = VARIANCE_THRESHOLD
 ) -> DataFrame:
+    """Scores on as many components as the variance rule chooses (at least one)."""
     valid = valid_tracks(spark, data_dir)
     model = feature_model(spark, data_dir)
     k = max(model.chosen_components(threshold), 1)
@@ -247,10 +257,12 @@ def fit_index(spark: SparkSession, data_dir: str, k: int = CLUSTERS, seed: int =
 
 
 def index_rows(scores: DataFrame, centres: Centres) -> DataFrame:
+    """Scored tracks with the cluster of their nearest centre."""
     return centres.assign(scores, "scores").select("id", "artists_song", "cluster", "scores")
 
 
 def save_centres(spark: SparkSession, centres: Centres, dest: str) -> str:
+    """Publish the centres as a table of (cluster, centre)."""
     df = spark.createDataFrame(
         [(i, c) for i, c in enumerate(centres.centres)], "cluster int, centre array<double>"
     )
@@ -258,6 +270,7 @@ def save_centres(spark: SparkSession, centres: Centres, dest: str) -> str:
 
 
 def load_centres(spark: SparkSession, dest: str) -> Centres:
+    """The served centres, ordered by cluster id."""
     rows = sorted(read_current(spark, dest).collect(), key=lambda r: r.cluster)
     return Centres([list(r.centre) for r in rows])
 
@@ -289,6 +302,7 @@ def catalogue_signature(spark: SparkSession, data_dir: str) -> str:
 
 
 def index_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the index and models built from this catalogue."""
     return workspace(spark, "tracks", f"index-{catalogue_signature(spark, data_dir)}")
 
 
@@ -306,11 +320,13 @@ def learned_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_centres(spark: SparkSession, data_dir: str) -> Centres:
+    """The centres of the saved index of this catalogue."""
     learned_index(spark, data_dir)
     return load_centres(spark, f"{index_root(spark, data_dir)}/centres")
 
 
 def kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned centres in score space with their member counts."""
     index = learned_index(spark, data_dir)
     centres = learned_centres(spark, data_dir)
     members = index.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"))
@@ -321,6 +337,7 @@ def kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First two scores, cluster and label per track: the scatter plot's data."""
     index = learned_index(spark, data_dir)
     return index.select(
         "id", F.get("scores", 0).alias("x"), F.get("scores", 1).alias("y"),
@@ -353,6 +370,7 @@ def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average raw feature values per cluster beside the overall averages."""
     valid = valid_tracks(spark, data_dir)
     model = feature_model(spark, data_dir)
     clusters = learned_index(spark, data_dir).select("id", "cluster")
@@ -424,5 +442,6 @@ def recommendation_index_refresh(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def served_index(spark: SparkSession) -> DataFrame:
+    """The clustered index the latest successful refresh published."""
     root = read_current(spark, workspace(spark, "recommender", "served")).first().root
     return read_current(spark, f"{root}/index")

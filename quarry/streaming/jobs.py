@@ -65,6 +65,7 @@ def refresh_tax_report(
 
 
 def tax_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed payments into a fresh refresh root and return the report."""
     root = workspace(spark, "streams", "tax_report_refresh", new_version_name())
     return refresh_tax_report(spark, data_dir, root)
 
@@ -117,6 +118,7 @@ def ingest_export_stream(
 
 
 def tax_extract_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed export lines into typed rows and a quarantine."""
     root = workspace(spark, "streams", "tax_extract_stream_ingest", new_version_name())
     typed, _ = ingest_export_stream(spark, data_dir, root)
     return typed.select(*TYPED_COLUMNS)
@@ -143,6 +145,7 @@ def upsert_latest_quotes(
 
 
 def quote_latest_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed responses into the latest decoded quote per symbol."""
     root = workspace(spark, "streams", "quote_latest_upsert_stream", new_version_name())
     return upsert_latest_quotes(spark, data_dir, root).select(
         "symbol", "fetch_id", "fetched_at", "status",
@@ -184,6 +187,7 @@ def count_quote_statuses(
 
 
 def quote_status_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed responses into fetch counts per hour and status."""
     root = workspace(spark, "streams", "quote_status_counts_hourly", new_version_name())
     return count_quote_statuses(spark, data_dir, root)
 
@@ -208,6 +212,7 @@ def upsert_track_metadata(
 
 
 def track_metadata_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed documents into the latest decoded metadata per track."""
     root = workspace(spark, "streams", "track_metadata_stream_upsert", new_version_name())
     return upsert_track_metadata(spark, data_dir, root)
 
@@ -240,6 +245,7 @@ def recommend_request_stream(
 
 
 def seed_request_stream_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed requests against the saved index of this catalogue."""
     from quarry.plans import tracks
 
     root = workspace(spark, "streams", "seed_request_stream_recommend", new_version_name())
