@@ -198,6 +198,21 @@ class BucketedState:
             merged.write.partitionBy(self.BUCKET).mode("errorifexists").parquet(path)
         tagged.unpersist()
 
+    def written_by(self, batch_id: int) -> list[str]:
+        """Bucket folders that batch ``batch_id`` wrote (empty if none)."""
+        if batch_id not in self.log.committed():
+            return []
+        self.bucket_paths()
+        return list(self._buckets_of.get(batch_id, {}).values())
+
+    def replace(self, df: DataFrame, batch_id: int) -> None:
+        """Write ``df`` (holding the bucket column) as the new version of the
+        buckets it covers, replacing them instead of merging."""
+        if batch_id in self.log.committed():
+            return
+        path = f"{self.log.root}/b={batch_id:012d}/a={uuid.uuid4().hex}"
+        df.write.partitionBy(self.BUCKET).mode("errorifexists").parquet(path)
+
     def read(self, schema: StructType) -> DataFrame:
         paths = list(self.bucket_paths().values())
         if not paths:

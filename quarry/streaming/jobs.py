@@ -13,11 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quarry.functions.quotes import decode_responses, with_status
 from quarry.functions.track_docs import with_doc_fields
 from quarry.operators.firsts import latest_by
 from quarry.operators.periods import between_dates
+from quarry.operators.pivots import share_of_total
 from quarry.plans import recommend, tax
 from quarry.plans.quotes import HISTORY_COLUMNS, latest_per_symbol
 from quarry.session import workspace
@@ -38,21 +40,31 @@ def refresh_tax_report(
     """Keep the tax report current as payment files land under ``source_dir``.
 
     State: per (client, lower-cased tax type) the in-period row with the
-    smallest row_seq seen so far, one version per batch.  After each batch
-    the report is rewritten from the state.  Returns the latest report.
+    smallest row_seq seen so far, in hash buckets versioned by batch.  After
+    each batch the touched buckets' report partials are recomputed and the
+    report is rewritten from all partials.  Returns the latest report.
     """
-    state = BucketedState(spark, f"{root}/state", ["client_id", "__type_key"])
+    keys = ["client_id", "__type_key"]
+    state = BucketedState(spark, f"{root}/state", keys)
+    # Per bucket and tax type: the report's sums and non-null counts, so a
+    # batch recomputes only the buckets it touched and the report adds up
+    # at most one small partial per bucket.
+    partials = BucketedState(spark, f"{root}/partials", keys)
     reports = BatchLog(spark, f"{root}/report")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
         rows = between_dates(batch, "payment_date", start, end).select(
-            *tax.PAYMENT_COLUMNS, F.lower("tax_type").alias("__type_key")
+            *[F.col(c).cast("bigint").alias(c) if c == "amount_cents" else F.col(c)
+              for c in tax.PAYMENT_COLUMNS],
+            F.lower("tax_type").alias("__type_key"),
         )
         state.merge(rows, batch_id, lambda df: tax.keep_first_payments(df))
-        current = state.read(rows.schema)
-        report = tax.report_from_kept(current).select(
-            "tax_type", "payments", *tax.STATUS_CENTS, "total_cents", "share"
-        )
+        touched = state.written_by(batch_id)
+        if touched:
+            kept = s.read.schema(rows.schema).parquet(*touched)
+            partials.replace(report_partials(kept, state._bucket()), batch_id)
+        report = report_from_partials(partials.read(PARTIAL_SCHEMA))
         reports.write(report, batch_id)
 
     stream = table_stream(spark, source_dir, "tax_payments", max_files_per_trigger)
@@ -64,6 +76,43 @@ def refresh_tax_report(
     return spark.read.parquet(latest[1])
 
 
+PARTIAL_SCHEMA = StructType(
+    [StructField("tax_type", StringType()), StructField("payments", LongType())]
+    + [StructField(f"{c}_{part}", LongType()) for c in (*tax.STATUS_CENTS, "total_cents")
+       for part in ("sum", "n")]
+)
+
+
+def report_partials(kept: DataFrame, bucket) -> DataFrame:
+    """Per bucket and tax type: kept payments, and per status (and in total)
+    the sum of amounts and the number of non-null amounts."""
+    cells = []
+    for status, name in (*zip(tax.STATUSES, tax.STATUS_CENTS), (None, "total_cents")):
+        amount = F.col("amount_cents") if status is None else F.when(
+            F.col("status") == status, F.col("amount_cents"))
+        cells += [F.sum(amount).alias(f"{name}_sum"), F.count(amount).alias(f"{name}_n")]
+    return kept.groupBy(bucket.alias(BucketedState.BUCKET), "tax_type").agg(
+        F.count(F.lit(1)).alias("payments"), *cells
+    )
+
+
+def report_from_partials(parts: DataFrame) -> DataFrame:
+    """Add the partials up; a cell with no non-null amounts is null."""
+    sums = parts.groupBy("tax_type").agg(
+        F.sum("payments").alias("payments"),
+        *[F.sum(f"{c}_{p}").alias(f"{c}_{p}") for c in (*tax.STATUS_CENTS, "total_cents")
+          for p in ("sum", "n")],
+    )
+    report = sums.select(
+        "tax_type", "payments",
+        *[F.when(F.col(f"{c}_n") > 0, F.col(f"{c}_sum")).alias(c)
+          for c in (*tax.STATUS_CENTS, "total_cents")],
+    )
+    return share_of_total(report, "total_cents").select(
+        "tax_type", "payments", *tax.STATUS_CENTS, "total_cents", "share"
+    )
+
+
 def tax_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed payments into a fresh refresh root and return the report."""
     root = workspace(spark, "streams", "tax_report_refresh", new_version_name())

@@ -19,13 +19,13 @@ from .compare import assert_same_rows
 def land(table: str, src_dir: str, dest: str, parts: int, order_by: str, upto: int | None = None):
     """Split ``table`` into ``parts`` files in ``order_by`` order and land
     the first ``upto`` of them in ``dest``."""
-    data = pq.read_table(os.path.join(src_dir, f"{table}.parquet")).to_pandas()
-    data = data.sort_values(order_by, kind="stable").reset_index(drop=True)
-    chunk = -(-len(data) // parts)
+    data = pq.read_table(os.path.join(src_dir, f"{table}.parquet"))
+    data = data.sort_by([(order_by, "ascending")])
+    chunk = -(-data.num_rows // parts)
     for i in range(parts if upto is None else upto):
         path = os.path.join(dest, f"{table}-{i:05d}.parquet")
         if not os.path.exists(path):
-            data.iloc[i * chunk:(i + 1) * chunk].to_parquet(path, index=False)
+            pq.write_table(data.slice(i * chunk, chunk), path)
 
 
 @pytest.fixture
