@@ -126,3 +126,23 @@ def test_nearest_neighbours_with_ties(spark, data, k):
             (sum((a - b) ** 2 for a, b in zip(vec, v)) ** 0.5, i) for i, v, gg in rows if gg == g
         )
         assert lists[sid] == [i for _, i in cands[:k]]
+
+
+@SETTINGS
+@given(st.lists(st.integers(0, 60), min_size=50, max_size=400), st.integers(1, 6))
+def test_heavy_hitters_bound_with_small_summaries(spark, values, parts):
+    from quarry.operators.sketches import heavy_hitters
+
+    # Skewed labels: small numbers repeat often, so summaries must drop items.
+    labels = [f"s{v % 7}" if v < 30 else f"rare{v}" for v in values]
+    df = spark.createDataFrame([(x,) for x in labels], "label string").repartition(parts)
+    eps = 0.05
+    got = heavy_hitters(df, "label", 5, relative_error=eps).collect()
+    n = len(labels)
+    for r in got:
+        true = labels.count(r.item)
+        assert 0 <= true - r.est_count <= eps * n
+    exact = sorted({x: labels.count(x) for x in labels}.items(), key=lambda t: (-t[1], t[0]))
+    fifth = exact[min(4, len(exact) - 1)][1]
+    must = {x for x, c in exact if c > fifth + eps * n}
+    assert must <= {r.item for r in got}
