@@ -187,3 +187,12 @@ def test_mllib_stages_agree(spark, sf_dir):
     ours = {r.id: r.s for r in valid.select("id", model.scores(2).alias("s")).collect()}
     for r in projected.select("id", "x", "y").limit(20).collect():
         assert abs(abs(r.x) - abs(ours[r.id][0])) < 1e-7 and abs(abs(r.y) - abs(ours[r.id][1])) < 1e-7
+
+
+def test_failed_index_refresh_keeps_the_served_index(spark, sf_dir, tmp_path):
+    served = tracks.recommendation_index_refresh(spark, sf_dir)
+    n = served.count()
+    assert n == tracks.valid_tracks(spark, sf_dir).count()
+    with pytest.raises(Exception):
+        tracks.recommendation_index_refresh(spark, str(tmp_path / "no-catalogue"))
+    assert tracks.served_index(spark).count() == n
