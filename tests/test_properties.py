@@ -146,3 +146,19 @@ def test_heavy_hitters_bound_with_small_summaries(spark, values, parts):
     fifth = exact[min(4, len(exact) - 1)][1]
     must = {x for x, c in exact if c > fifth + eps * n}
     assert must <= {r.item for r in got}
+
+
+@SETTINGS
+@given(st.lists(st.integers(-3 * 24 * 60, 3 * 24 * 60), min_size=0, max_size=30))
+def test_period_filter_matches_brute_force(spark, minutes):
+    from quarry.operators.periods import between_dates
+
+    # Instants around a one-day period (2024-01-01), to the minute.
+    start = dt.datetime(2024, 1, 1)
+    stamps = [start + dt.timedelta(minutes=m) for m in minutes]
+    ts = spark.createDataFrame([(s,) for s in stamps], "t timestamp_ntz")
+    got = sorted(r.t for r in between_dates(ts, "t", "2024-01-01", "2024-01-01").collect())
+    assert got == sorted(s for s in stamps if s.date() == dt.date(2024, 1, 1))
+    days = spark.createDataFrame([(s.date(),) for s in stamps], "d date")
+    got_days = sorted(r.d for r in between_dates(days, "d", "2023-12-31", "2024-01-01").collect())
+    assert got_days == sorted(s.date() for s in stamps if dt.date(2023, 12, 31) <= s.date() <= dt.date(2024, 1, 1))
