@@ -162,3 +162,15 @@ def test_period_filter_matches_brute_force(spark, minutes):
     days = spark.createDataFrame([(s.date(),) for s in stamps], "d date")
     got_days = sorted(r.d for r in between_dates(days, "d", "2023-12-31", "2024-01-01").collect())
     assert got_days == sorted(s.date() for s in stamps if dt.date(2023, 12, 31) <= s.date() <= dt.date(2024, 1, 1))
+
+
+@SETTINGS
+@given(st.lists(st.text(max_size=12), min_size=1, max_size=20))
+def test_url_path_segment_matches_python(spark, texts):
+    import urllib.parse
+
+    from quarry.functions.text import url_path_segment
+
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(url_path_segment(F.col("s"))).collect()]
+    assert got == [urllib.parse.quote(t, safe="-._~") for t in texts]
