@@ -174,3 +174,18 @@ def test_url_path_segment_matches_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(url_path_segment(F.col("s"))).collect()]
     assert got == [urllib.parse.quote(t, safe="-._~") for t in texts]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.floats(allow_nan=False, allow_infinity=False))
+def test_shortest_double_text_round_trips(x):
+    from quarry.functions.text import shortest_double_text
+
+    text = shortest_double_text(x)
+    assert float(text) == x or (x == 0 and text == "0.0")
+    if x != 0:
+        assert _digits(text.split("E")[0]) == _digits(repr(abs(x)).split("e")[0])
+
+
+def _digits(mantissa: str) -> str:
+    return mantissa.replace("-", "").replace(".", "").strip("0")
