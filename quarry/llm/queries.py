@@ -57,7 +57,8 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, one row per document and item."""
     documents = read_table(spark, data_dir, "documents")
-    return decontamination.find_contaminated(documents, read_table(spark, data_dir, "benchmark"))
+    found = decontamination.find_contaminated(documents, read_table(spark, data_dir, "benchmark"))
+    return found.drop("text_mark")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,8 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score and verdict of every document, shrunk by source and language."""
-    return quality.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    scores = quality.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scores.drop("text_mark")
 
 
 def is_held_out(doc_id: Column) -> Column:
