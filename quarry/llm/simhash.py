@@ -85,13 +85,22 @@ class VantageTree:
             pending.append((int(self.outer[node]), rows[far > self.radii[node]]))
 
 
+def spread_patterns(prints: np.ndarray, count: int) -> np.ndarray:
+    """Reference patterns from whose distance varies most: the signs of the principal bit directions."""
+    bits = np.unpackbits(prints.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    _, directions = np.linalg.eigh(np.cov(bits.T.astype(float)))
+    signs = np.packbits(directions.T[::-1][:count] > 0, axis=1, bitorder="little")
+    return np.ascontiguousarray(signs).view("<u8").ravel().astype(np.uint64)
+
+
 def build_tree(
     sample: np.ndarray, total: int, reach: int, leaf_size: int, seed: int = 7
 ) -> VantageTree:
     """Grow a tree from sampled distinct fingerprints standing for ``total`` of them.
 
-    A node's reference and radius are those, out of a few sampled ones, that
-    leave the least comparing to do, counting the overlap.  A node that no
+    A node's reference and radius are those that leave the least comparing to
+    do, counting the overlap, out of some sampled fingerprints and the
+    patterns along which the node's fingerprints spread most.  A node that no
     border improves stays one leaf and is compared in segments.
     """
     rng = np.random.default_rng(seed)
@@ -107,7 +116,7 @@ def build_tree(
             return leaf(rows)
         best = None
         probe = rows if len(rows) <= 4096 else rng.choice(rows, 4096, replace=False)
-        for at in rng.choice(rows, min(16, len(rows)), replace=False):
+        for at in np.concatenate((rng.choice(rows, 8, replace=False), spread_patterns(probe, 16))):
             far = np.bitwise_count(probe ^ at)
             share = np.cumsum(np.bincount(far, minlength=65 + reach)) / len(probe)
             inside, outside = share[reach:], 1 - share[: len(share) - reach]
@@ -160,16 +169,19 @@ def leaf_links(prints: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def close_fingerprints(
-    prints: DataFrame, max_bits: int = 3, leaf_size: int = 2048, sample_size: int = 100_000
+    prints: DataFrame, max_bits: int = 3, leaf_size: int | None = None, sample_size: int = 100_000
 ) -> DataFrame:
     """Links ``(a, b)`` that join all fingerprints within ``max_bits`` of each other.
 
     ``prints`` has one column ``print`` of distinct longs.  The links span
     the groups of close fingerprints; they are not every pair.  The tree is
     grown from at most ``sample_size`` fingerprints; all of them are routed
-    and compared.
+    and compared.  Leaves hold ``leaf_size`` fingerprints, by default 32 times
+    the square root of their number: smaller leaves compare less but repeat
+    more fingerprints on both sides of a border.
     """
     total = prints.count()
+    leaf_size = leaf_size or max(2048, int(32 * total**0.5))
     share = min(1.0, 1.2 * sample_size / max(total, 1))
     drawn = prints if share == 1.0 else prints.sample(share, seed=11)
     sample = drawn.limit(sample_size).toPandas()["print"].to_numpy("int64").view(np.uint64)
