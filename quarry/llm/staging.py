@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from quarry.session import checkpoint_dir
 
 
+_BROADCAST_ROWS = 1_000_000  # two numbers a row: some tens of megabytes
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the checkpoint folder and read it back."""
     spark = df.sparkSession
@@ -30,6 +33,8 @@ def without_rows(docs: DataFrame, dropped: DataFrame, id_col: str, text_col: str
     drops only the rows with that text.  All columns stay as they are.
     """
     gone = stage(dropped.select("id", "mark").distinct(), "dropped")
+    if gone.count() <= _BROADCAST_ROWS:
+        gone = F.broadcast(gone)
     same = docs[id_col].eqNullSafe(gone["id"]) & (text_mark(docs[text_col]) == gone["mark"])
     return docs.join(gone, same, "left_anti")
 
