@@ -20,12 +20,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PIECE = re.compile(r"(?<=\S) (?=\S)")
-_MEMORY = 400_000  # pieces remembered per Python worker
+_MEMORY = 100_000  # pieces remembered per Python worker
 _BATCH_CHARS = 1 << 20
 
 
@@ -103,7 +104,7 @@ class TextEncoder:
             known[piece] = ids[first:last]
             first = last
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         text = text or ""
         head, *rest = text.split(" ")
         known = self.plain
@@ -127,7 +128,7 @@ class TextEncoder:
         # Only the first piece has no space in front.
         ids = self.tokenizer.encode(head, add_special_tokens=False).ids
         ids.extend(chain.from_iterable(map(known.__getitem__, rest)))
-        return ids
+        return np.array(ids, dtype=np.int32)
 
 
 def encode_texts(docs: DataFrame, text_col: str, ranks_path: str, ids_col: str = "token_ids") -> DataFrame:

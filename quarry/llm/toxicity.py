@@ -28,7 +28,7 @@ from quarry.llm.quality import fit_logistic
 
 _WORD = re.compile(r"[^\W\d_]+")
 _SIZES = [f"<{n}>" for n in range(16)]
-_MEMORY = 500_000  # word scores remembered per Python worker
+_MEMORY = 200_000  # word scores remembered per Python worker
 
 
 def word_features(word: str) -> tuple[str, ...]:
