@@ -205,9 +205,12 @@ def close_fingerprints(
         a, b = leaf_links(group["print"].to_numpy("int64").view(np.uint64), max_bits)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
+    # Comparing costs far more than its few bytes suggest, so leaves get tasks by number.
+    tasks = min(2000, len(tree.segments))
     return (
         prints.select("print")
         .mapInPandas(route, "leaf long, low int, high int, print long")
+        .repartition(tasks, "leaf", "low", "high")
         .groupBy("leaf", "low", "high")
         .applyInPandas(compare, "a long, b long")
     )
