@@ -185,7 +185,9 @@ def link_embeddings(
         return found[(found["links"] > 0) | (found["root"] != found["own"])]
 
     found = stage(
-        tiled.groupBy("pivot", "low", "high").applyInPandas(compare, "own long, links long, root long"),
+        # Lists cost far more to compare than their bytes suggest, so they get tasks by number.
+        tiled.repartition(min(2000, len(pivots)), "pivot", "low", "high")
+        .groupBy("pivot", "low", "high").applyInPandas(compare, "own long, links long, root long"),
         "vector-links",
     )
     groups = connected_components(found, "own", "root")
