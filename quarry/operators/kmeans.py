@@ -9,7 +9,6 @@ cluster id, so an index can be re-derived from the saved centres alone.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -45,20 +44,14 @@ def fit_kmeans(
     seed: int = 1224,
     max_iter: int = 100,
     tol: float = 1e-6,
-    rows: int | None = None,
-    rows_per_partition: int = 250_000,
 ) -> Centres:
     """Learn up to ``k`` centres of the ``array<double>`` column ``vector``.
 
     Every Lloyd iteration is a Spark job over the points, so the points are
-    cached in partitions of about ``rows_per_partition`` rows: enough tasks
-    for a large table, few enough that a small one is not dominated by task
-    overhead.  ``rows`` is the row count when the caller knows it.
+    cached, in the partitions Spark gives them.
     """
-    n = rows if rows is not None else df.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
     points = df.select(array_to_vector(F.col(vector)).alias("__v"))
-    points = points.repartition(parts).persist()
+    points = points.persist()
     model = KMeans(
         k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="__v", predictionCol="__c"
     ).fit(points)

@@ -43,8 +43,7 @@ from quarry.session import checkpoint_dir
 _EPS = 1e-9
 # Average points per finest cell.  Exact search: fewer levels against more
 # pairs per seed.  Approximate search stops once a block holds k candidates,
-# so smaller cells make it cheaper; at 4 per cell it returned 99.5% of the
-# exact top ten on 3,000 seeds over 15,000 tracks, at 40% of the time.
+# so smaller cells make it cheaper.
 EXACT_POINTS_PER_CELL = 16.0
 APPROXIMATE_POINTS_PER_CELL = 4.0
 
@@ -176,17 +175,11 @@ def nearest_neighbours(
     return out
 
 
-MAX_BROADCAST_GROUPS = 1_000_000
-
-
 def _attach_boxes(pending: DataFrame, boxes: DataFrame, gcols: list[str]) -> DataFrame:
-    """Join each seed with its group's bounding box.  There is one box per
-    group (a few numbers each); up to ``MAX_BROADCAST_GROUPS`` groups, counted
-    first, the boxes are broadcast, beyond that they are joined by a shuffle.
-    Without groups there is a single box, attached as literals."""
+    """Join each seed with its group's bounding box.  Without groups there is
+    a single box, attached as literals."""
     if gcols:
-        small = boxes.count() <= MAX_BROADCAST_GROUPS
-        return pending.join(F.broadcast(boxes) if small else boxes, gcols)
+        return pending.join(boxes, gcols)
     row = boxes.first()
     return pending.select("*", *[F.lit(row[c]).alias(c) for c in boxes.columns])
 

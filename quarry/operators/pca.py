@@ -193,6 +193,19 @@ def fit_feature_model(df: DataFrame, features: list[str]) -> FeatureModel:
     return model
 
 
+def fit_scaler(df: DataFrame, features: list[str]) -> FeatureModel:
+    """Count, means and sample standard deviations only, without a feature matrix."""
+    n, means = _means(df, features)
+    if n < 2:
+        return FeatureModel(list(features), n, means, [None] * len(features), [None] * len(features))
+    squares = df.agg(*[
+        F.sum((F.col(f).cast("double") - F.lit(float(means[i]))) ** 2).alias(f"s{i}")
+        for i, f in enumerate(features)
+    ]).first()
+    sds = [float(np.sqrt(squares[f"s{i}"] / (n - 1))) for i in range(len(features))]
+    return FeatureModel(list(features), n, means, sds, [0.0 if s == 0 else 1.0 / s for s in sds])
+
+
 def variance_table(spark: SparkSession, model: FeatureModel) -> DataFrame:
     """Each component's variance ratio, running total and total percent.
 
@@ -229,7 +242,8 @@ def subspace_iteration(
     a block of b = k + oversample vectors.  Every task multiplies its own
     rows with numpy (one d x b partial product per task) and Spark sums the
     partials by cell, so a pass costs one scan and d x b numbers per task.
-    Passes stop when the oriented leading vectors move by less than ``tol``.
+    Passes stop when the oriented leading vectors move by less than ``tol``;
+    vectors that still move after ``max_passes`` passes are an error.
     Returns (eigenvalues, vectors d x k, passes).
     """
     d = model.width
@@ -278,4 +292,6 @@ def subspace_iteration(
         if previous is not None and np.max(np.abs(current - previous)) < tol:
             break
         previous = current
+    else:
+        raise RuntimeError(f"the leading components had not settled after {max_passes} passes")
     return values[:k], orient(v[:, :k]), passes

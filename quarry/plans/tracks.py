@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions.vectors import distance
 from quarry.operators.kmeans import Centres, fit_kmeans
 from quarry.operators.pca import (
-    FeatureModel, fit_feature_model, subspace_iteration, variance_table,
+    FeatureModel, fit_feature_model, fit_scaler, subspace_iteration, variance_table,
 )
 from quarry.session import workspace
 from quarry.sources.sinks import current_version, publish, publish_and_read, read_current
@@ -226,9 +226,9 @@ def leading_components_iterative(
     spark: SparkSession, data_dir: str, k: int = COMPONENTS
 ) -> DataFrame:
     """Leading components by block power iteration, one aggregate per pass;
-    only the per-feature moments are taken from the aggregate fit."""
+    only each feature's mean and standard deviation are fitted first."""
     valid = valid_tracks(spark, data_dir).persist()
-    model = fit_feature_model(valid, list(FEATURES))
+    model = fit_scaler(valid, list(FEATURES))
     trace = float(sum(
         (s * f) ** 2 for s, f in zip(model.stddevs, model.scale_factors)
         if s is not None and f is not None
@@ -252,7 +252,7 @@ def fit_index(spark: SparkSession, data_dir: str, k: int = CLUSTERS, seed: int =
     """Scores of valid tracks, the feature model and the learned centres."""
     scores, model = scored_tracks(spark, data_dir)
     scores = scores.persist()
-    centres = fit_kmeans(scores, "scores", k=k, seed=seed, rows=model.n)
+    centres = fit_kmeans(scores, "scores", k=k, seed=seed)
     return scores, model, centres
 
 
@@ -413,15 +413,14 @@ def fixed_centres(scores: DataFrame, k: int = CLUSTERS) -> Centres:
 
 
 def kmeans_k_sweep(
-    spark: SparkSession, data_dir: str, ks=(10, 25, 50, 75, 100), max_iter: int = 30
+    spark: SparkSession, data_dir: str, ks=(10, 20, 30, 40, 50, 60, 80, 100)
 ) -> DataFrame:
-    """Cost (within-cluster sum of squares) per cluster count, from fits
-    capped at ``max_iter`` Lloyd iterations: enough to compare counts."""
-    scores, model = saved_model_scores(spark, data_dir)
+    """Cost (within-cluster sum of squares) per cluster count."""
+    scores, _ = saved_model_scores(spark, data_dir)
     scores = scores.persist()
     rows = []
     for k in ks:
-        centres = fit_kmeans(scores, "scores", k=k, seed=SEED, max_iter=max_iter, rows=model.n)
+        centres = fit_kmeans(scores, "scores", k=k, seed=SEED)
         rows.append((int(k), centres.k, centres.cost))
     scores.unpersist()
     return spark.createDataFrame(rows, "k int, centres int, cost double")
