@@ -34,8 +34,6 @@ REQUIRED_WRAPPERS = (
 )
 STATUSES = ("fetch_error", "not_found", "malformed", "incomplete", "ok")
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-CORRUPT = "_corrupt_record"
-_PARSE = {"columnNameOfCorruptRecord": CORRUPT}
 
 
 def _object(text: Column, fields: list[str]) -> Column:
@@ -43,6 +41,18 @@ def _object(text: Column, fields: list[str]) -> Column:
     return F.from_json(text, schema)
 
 
+def single_object(text: Column, fields: str) -> Column:
+    """The one JSON object ``text`` consists of, or null when it is anything else.
+
+    Read as a list of one entry, so text after the object, a second object or
+    single quotes do not pass for an object.
+    """
+    entries = F.from_json(
+        F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>", {"allowSingleQuotes": "false"}
+    )
+    return F.when(F.size(entries) == 1, F.get(entries, 0))
+
+
 def parse_levels(df: DataFrame, body: str = "body") -> DataFrame:
     """Add one parsed column per JSON level (``__top``, ``__q``, ``__di``,
     ``__dps``, ``__mc``, ``__vol``).
@@ -51,8 +61,7 @@ def parse_levels(df: DataFrame, body: str = "body") -> DataFrame:
     parsed once per level; the status and the five measures then only read
     these columns.
     """
-    top = F.from_json(F.col(body), f"quote string, {CORRUPT} string", _PARSE)
-    df = df.withColumn("__top", top)
+    df = df.withColumn("__top", single_object(F.col(body), "quote: string"))
     df = df.withColumn("__q", _object(F.col("__top.quote"), [
         "regularMarketPrice", "regularMarketChangePercent",
         "dividendsInfo", "marketCap", "regularMarketVolume",
@@ -70,11 +79,7 @@ PARSED_COLUMNS = ("__top", "__q", "__di", "__dps", "__mc", "__vol")
 
 def status_and_measures(body: Column, error: Column) -> dict[str, Column]:
     """Status and the five measures, over the columns of :func:`parse_levels`."""
-    is_object = (
-        body.isNotNull()
-        & F.col(f"__top.{CORRUPT}").isNull()
-        & F.ltrim(body).startswith("{")
-    )
+    is_object = F.col("__top").isNotNull()
     leaves = {
         "price": F.col("__q.regularMarketPrice"),
         "daily_variation": F.col("__q.regularMarketChangePercent"),

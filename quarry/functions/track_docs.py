@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
+from quarry.functions.quotes import single_object
+
 DOC_STATUSES = ("missing", "malformed", "ok")
 
 
@@ -22,15 +23,12 @@ def with_doc_fields(df: DataFrame, body: str = "body") -> DataFrame:
     fields read it.
     """
     b = F.col(body)
-    df = df.withColumn("__top", F.from_json(
-        b, f"name string, album string, {CORRUPT} string",
-        {"columnNameOfCorruptRecord": CORRUPT},
-    ))
+    df = df.withColumn("__top", single_object(b, "name: string, album: string"))
     df = df.withColumn("__album", F.from_json(F.col("__top.album"), "images string"))
     df = df.withColumn(
-        "__images", F.from_json(F.col("__album.images"), "array<struct<url:string>>")
+        "__images", F.from_json(F.col("__album.images"), "array<string>")
     )
-    is_object = b.isNotNull() & F.col(f"__top.{CORRUPT}").isNull() & F.ltrim(b).startswith("{")
+    is_object = F.col("__top").isNotNull()
     df = df.withColumn(
         "status", F.when(b.isNull(), "missing").when(~is_object, "malformed").otherwise("ok")
     )
@@ -38,5 +36,5 @@ def with_doc_fields(df: DataFrame, body: str = "body") -> DataFrame:
     return df.withColumns({
         "name": F.when(ok, F.col("__top.name")),
         "image_count": F.when(ok, F.coalesce(F.size("__images"), F.lit(0))).otherwise(0).cast("int"),
-        "cover_url": F.when(ok, F.get(F.col("__images"), 1)["url"]),
+        "cover_url": F.when(ok, F.from_json(F.get(F.col("__images"), 1), "url string")["url"]),
     }).drop("__top", "__album", "__images")

@@ -32,20 +32,15 @@ RECORD_TEXT_FIELDS = (
 )
 
 
-def landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed responses with fetches that landed twice counted once (their
-    rows are identical copies)."""
-    return read_table(spark, data_dir, "quote_responses").distinct()
-
-
-def decoded_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One decoded row per fetch, raw body kept for the quarantine."""
-    return decode_responses(landed_responses(spark, data_dir))
+def decoded_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed response decoded, with its raw body."""
+    return decode_responses(read_table(spark, data_dir, "quote_responses"))
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded fetches without the raw body: one row per distinct fetch."""
-    return decoded_history(spark, data_dir).select(*HISTORY_COLUMNS)
+    """One decoded row per fetch.  Fetches that landed twice are identical
+    copies; they are merged after decoding, so no raw body is shuffled."""
+    return decoded_responses(spark, data_dir).select(*HISTORY_COLUMNS).dropDuplicates(["fetch_id"])
 
 
 def ok_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,16 +70,12 @@ def requested_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_history_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every landed response; write the typed history and put the
     undecodable bodies in a quarantine.  Returns the typed history."""
-    decoded = decoded_history(spark, data_dir)
-    stored = publish_and_read(decoded, workspace(spark, "quotes", "decoded"))
+    malformed = decoded_responses(spark, data_dir).where(F.col("status") == "malformed")
     publish(
-        stored.where(F.col("status") == "malformed").select(
-            "fetch_id", "symbol", "fetched_at", "body"
-        ),
+        malformed.select("fetch_id", "symbol", "fetched_at", "body").dropDuplicates(["fetch_id"]),
         workspace(spark, "quotes", "malformed_bodies"),
     )
-    out = stored.select(*HISTORY_COLUMNS)
-    return publish_and_read(out, workspace(spark, "quotes", "history"))
+    return publish_and_read(history(spark, data_dir), workspace(spark, "quotes", "history"))
 
 
 def quote_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,3 +108,18 @@ def test_request_urls(spark, sf_dir):
     odd = spark.createDataFrame([("a b*~é+",)], "s string")
     from quarry.functions.text import url_path_segment
     assert odd.select(url_path_segment(F.col("s"))).first()[0] == "a%20b%2A~%C3%A9%2B"
+
+
+@pytest.mark.parametrize("body, status", [
+    ('{"quote": null} trailing', "malformed"),  # bodies made up for the test
+    ("{'quote': null}", "malformed"),
+    ('{"quote": null} {"quote": null}', "malformed"),
+    ('{"quote": null}, {"quote": null}', "malformed"),
+    ('\n\t{"quote": null}', "not_found"),
+    ("[]", "malformed"),
+    ("", "malformed"),
+])
+def test_only_one_json_object_is_a_response(spark, body, status):
+    rows = [(1, "A", dt.datetime(2024, 1, 1), body, None)]
+    df = spark.createDataFrame(rows, "fetch_id long, symbol string, fetched_at timestamp, body string, error string")
+    assert decode_responses(df).first().status == status
