@@ -1,7 +1,7 @@
 """Tax exports pasted as tab-separated text: load, quarantine and report.
 
-The lines are classified once; the typed rows and the quarantine are both
-projections of that one pass.
+The typed rows and the quarantine are projections of the same rules, each
+written straight from the landed lines.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from quarry.sources.tables import read_table
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed lines; copies of one (file_id, line_no) count once."""
-    return read_table(spark, data_dir, "tax_export_lines").dropDuplicates(["file_id", "line_no"])
+    """The landed lines, one row per file and line number."""
+    return read_table(spark, data_dir, "tax_export_lines")
 
 
 def classified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +30,8 @@ def classified(spark: SparkSession, data_dir: str) -> DataFrame:
 def tax_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed payments and the quarantine; return the typed rows."""
     lines = classified(spark, data_dir)
-    staged = publish_and_read(lines, workspace(spark, "tax_exports", "classified"))
-    publish(rejected_lines(staged), workspace(spark, "tax_exports", "rejects"))
-    return publish_and_read(parsed_payments(staged), workspace(spark, "tax_exports", "payments"))
+    publish(rejected_lines(lines), workspace(spark, "tax_exports", "rejects"))
+    return publish_and_read(parsed_payments(lines), workspace(spark, "tax_exports", "payments"))
 
 
 def tax_extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 EXPORT_HEADER = ("CLIENT_ID", "TAX_TYPE", "STATUS", "PAYMENT_DATE", "ROW_SEQ", "AMOUNT")
 HEADER_LINE = "\t".join(EXPORT_HEADER)
 REJECT_REASONS = ("field_count", "bad_client_id", "bad_date", "bad_row_seq", "bad_amount")
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 TYPED_COLUMNS = (
     "file_id", "line_no", "client_id", "tax_type", "status", "payment_date", "row_seq", "amount_cents",
 )
@@ -33,7 +33,7 @@ def _integer(text: Column) -> Column:
 
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``kind``, ``reason`` and the typed fields to raw export lines."""
-    text = F.regexp_replace(F.col(line_col), "\r$", "")
+    text = F.regexp_replace(F.col(line_col), r"\r\z", "")
     fields = F.split(text, "\t", -1)
     client_t, type_t, status_t, date_t, seq_t, amount_t = (_field(fields, i) for i in range(6))
     client = _integer(client_t)
@@ -41,7 +41,7 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     payment_date = F.when(date_t.rlike(DATE_TEXT), date_t.try_cast("date"))
     cents = F.when(
         amount_t.rlike(AMOUNT_TEXT),
-        (amount_t.try_cast("decimal(38,2)") * F.lit(100)).try_cast("bigint"),
+        F.try_multiply(amount_t.try_cast("decimal(38,2)"), F.lit(100)).try_cast("bigint"),
     )
     skipped = (text == "") | (text == HEADER_LINE)
     reason = (

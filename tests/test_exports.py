@@ -54,3 +54,10 @@ def test_lines_add_up(spark, sf_dir):
     total = tax_exports.export_lines(spark, sf_dir).count()
     counts = {r.kind: r["count"] for r in classified.groupBy("kind").count().collect()}
     assert sum(counts.values()) == total
+
+
+def test_long_amounts_and_double_carriage_returns_are_rejected(spark):
+    lines = ["7\tVAT\tF\t2023-01-02\t10\t" + "9" * 35, "7\tVAT\tF\t2023-01-02\t10\t1.00\r\r"]  # made up for the test
+    rows = [(1, dt.datetime(2024, 1, 1), i, line) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_id bigint, landed_at timestamp, line_no int, line string")
+    assert [r.reason for r in classify_lines(df).orderBy("line_no").collect()] == ["bad_amount", "bad_amount"]
