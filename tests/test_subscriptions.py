@@ -92,3 +92,8 @@ def test_versions_are_never_deleted(spark):
     publish(spark.range(5), dest)
     assert len([p for p in os.listdir(dest) if p.startswith("v=")]) == 2
     assert read_current(spark, dest).count() == 5
+
+
+def test_export_starts_with_its_header(spark, sf_dir):
+    first = subs.subscriptions_csv_export(spark, sf_dir).first()
+    assert first.line == "subscription_id,plan,monthly_fee,started_on,active"
