@@ -113,15 +113,16 @@ def table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of ``table`` landing in ``source_dir``.
 
-    Files named ``<table>.parquet`` or ``<table>-*.parquet`` are picked up,
-    in arrival order; the schema is taken from the files already there.
+    Files named ``<table>.parquet`` or ``<table>-*.parquet``, and the part
+    files of folders with such names, are picked up in arrival order; the
+    schema is taken from the files already there.
     """
-    pattern = f"{table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    pattern = f"{source_dir.rstrip('/')}/{table}*.parquet"
+    schema = spark.read.parquet(pattern).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(pattern)
 
 
 def run_available(stream: DataFrame, handle, checkpoint: str) -> None:

@@ -11,6 +11,8 @@ for arriving late.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -26,13 +28,18 @@ from quarry.session import workspace
 from quarry.sources.exports import (
     TYPED_COLUMNS, classify_lines, parsed_payments, rejected_lines,
 )
-from quarry.sources.sinks import new_version_name
 from quarry.streaming.batches import BatchLog, BucketedState, run_available, table_stream
 
 
 # --- tax ----------------------------------------------------------------------------------
 
 
+def source_name(data_dir: str) -> str:
+    """Folder name for the state of the streams over ``data_dir``: a second
+    call finds what the first one left and handles only new files."""
+    return "source-" + hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
 def refresh_tax_report(
     spark: SparkSession, source_dir: str, root: str,
     start=tax.PERIOD_START, end=tax.PERIOD_END, max_files_per_trigger: int | None = None,
@@ -115,7 +122,7 @@ def report_from_partials(parts: DataFrame) -> DataFrame:
 
 def tax_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed payments into a fresh refresh root and return the report."""
-    root = workspace(spark, "streams", "tax_report_refresh", new_version_name())
+    root = workspace(spark, "streams", "tax_report_refresh", source_name(data_dir))
     return refresh_tax_report(spark, data_dir, root)
 
 
@@ -168,7 +175,7 @@ def ingest_export_stream(
 
 def tax_extract_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed export lines into typed rows and a quarantine."""
-    root = workspace(spark, "streams", "tax_extract_stream_ingest", new_version_name())
+    root = workspace(spark, "streams", "tax_extract_stream_ingest", source_name(data_dir))
     typed, _ = ingest_export_stream(spark, data_dir, root)
     return typed.select(*TYPED_COLUMNS)
 
@@ -184,7 +191,7 @@ def upsert_latest_quotes(
     state = BucketedState(spark, f"{root}/latest", ["symbol"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_responses(batch.distinct()).select(*HISTORY_COLUMNS)
+        decoded = decode_responses(batch).select(*HISTORY_COLUMNS).distinct()
         state.merge(decoded, batch_id, latest_per_symbol)
 
     stream = table_stream(spark, source_dir, "quote_responses", max_files_per_trigger)
@@ -195,7 +202,7 @@ def upsert_latest_quotes(
 
 def quote_latest_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed responses into the latest decoded quote per symbol."""
-    root = workspace(spark, "streams", "quote_latest_upsert_stream", new_version_name())
+    root = workspace(spark, "streams", "quote_latest_upsert_stream", source_name(data_dir))
     return upsert_latest_quotes(spark, data_dir, root).select(
         "symbol", "fetch_id", "fetched_at", "status",
         "price", "daily_variation", "dividends", "market_cap", "trading_volume",
@@ -237,7 +244,7 @@ def count_quote_statuses(
 
 def quote_status_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed responses into fetch counts per hour and status."""
-    root = workspace(spark, "streams", "quote_status_counts_hourly", new_version_name())
+    root = workspace(spark, "streams", "quote_status_counts_hourly", source_name(data_dir))
     return count_quote_statuses(spark, data_dir, root)
 
 
@@ -262,7 +269,7 @@ def upsert_track_metadata(
 
 def track_metadata_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed documents into the latest decoded metadata per track."""
-    root = workspace(spark, "streams", "track_metadata_stream_upsert", new_version_name())
+    root = workspace(spark, "streams", "track_metadata_stream_upsert", source_name(data_dir))
     return upsert_track_metadata(spark, data_dir, root)
 
 
@@ -297,6 +304,6 @@ def seed_request_stream_recommend(spark: SparkSession, data_dir: str) -> DataFra
     """Stream the landed requests against the saved index of this catalogue."""
     from quarry.plans import tracks
 
-    root = workspace(spark, "streams", "seed_request_stream_recommend", new_version_name())
+    root = workspace(spark, "streams", "seed_request_stream_recommend", source_name(data_dir))
     index = tracks.learned_index(spark, data_dir)
     return recommend_request_stream(spark, data_dir, index, root)

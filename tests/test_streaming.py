@@ -116,3 +116,17 @@ def test_bucketed_state_rewrites_only_touched_buckets(spark):
     state.merge(spark.createDataFrame([("k1", 5)], "k string, v int"), 1, reduce)
     got = {r.k: r.v for r in state.read(first.schema).collect()}
     assert got["k1"] == 100 and got["k2"] == 2 and len(got) == 40
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    from quarry.streaming.batches import table_stream
+
+    spark.range(10).repartition(3).write.parquet(str(tmp_path / "numbers.parquet"))
+    seen = []
+    query = (
+        table_stream(spark, str(tmp_path), "numbers").writeStream
+        .foreachBatch(lambda batch, number: seen.append(batch.count()))
+        .option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    assert sum(seen) == 10
