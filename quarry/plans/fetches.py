@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.quotes import normalise_symbol
+from quarry.functions.quotes import MEASURES, decode_responses, normalise_symbol
 from quarry.plans import tracks
 from quarry.plans.quotes import QUOTE_BASE_URL
 from quarry.session import workspace
@@ -27,10 +27,22 @@ def fetch_quotes(
     symbols = req.select(normalise_symbol(F.col("symbol")).alias("symbol"))
     fetched = fetch_documents(symbols, "symbol", base_url, timeout, concurrency=concurrency,
                               transport=transport)
-    landed = fetched.withColumnRenamed("key", "symbol")
+    landed = fetched.withColumnRenamed("key", "symbol").withColumn(
+        "fetch_id", F.xxhash64("symbol", "fetched_at")
+    )
     return publish_and_read(landed, workspace(spark, "quotes", "fetched"))
 
 
+def collect_quotes(spark: SparkSession, data_dir: str, **service) -> DataFrame:
+    """One whole collector run: fetch every requested symbol, land each answer
+    as a new version beside those of earlier runs, and decode what landed.
+
+    ``service`` holds the settings of :func:`fetch_quotes`.
+    """
+    landed = fetch_quotes(spark, data_dir, **service)
+    return decode_responses(landed).select("symbol", "status", *MEASURES)
+
+
 def fetch_track_metadata(
     spark: SparkSession, data_dir: str, base_url: str = TRACK_BASE_URL,
     headers: dict | None = None, timeout: float = TIMEOUT_SECONDS,

@@ -11,7 +11,6 @@ landed copy, never the live response.
 from __future__ import annotations
 
 import datetime as dt
-import urllib.error
 import urllib.request
 
 import pandas as pd
@@ -44,7 +43,7 @@ def fetch_documents(
     """Fetch ``base_url/<key>`` once per distinct non-null key.
 
     Returns ``key, url, body, error, fetched_at``.  ``concurrency`` sets the
-    number of fetching tasks; ``transport(url, timeout, headers)`` does one
+    number of fetching tasks (default: the cluster's parallelism); ``transport(url, timeout, headers)`` does one
     request (the default is plain HTTP(S) with the given timeout).
     """
     distinct = keys.select(F.col(key_col).cast("string").alias("key")).where(
@@ -53,8 +52,8 @@ def fetch_documents(
     urls = distinct.withColumn(
         "url", F.concat(F.lit(base_url.rstrip("/") + "/"), url_path_segment(F.col("key")))
     )
-    if concurrency:
-        urls = urls.repartition(concurrency, "key")
+    # By number, so that adaptive execution does not merge the keys into a few slow tasks.
+    urls = urls.repartition(concurrency or keys.sparkSession.sparkContext.defaultParallelism, "key")
     hdrs = dict(headers or {})
 
     def fetch(batches):
@@ -64,13 +63,13 @@ def fetch_documents(
                 try:
                     bodies.append(transport(url, timeout, hdrs))
                     errors.append(None)
-                except (urllib.error.URLError, OSError, ValueError) as exc:
+                except Exception as exc:  # any failure becomes this key's error row
                     bodies.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}")
-                times.append(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+                times.append(dt.datetime.now(dt.timezone.utc))
             yield pd.DataFrame({
                 "key": batch["key"], "url": batch["url"], "body": bodies,
-                "error": errors, "fetched_at": pd.to_datetime(times),
+                "error": errors, "fetched_at": pd.to_datetime(times, utc=True),
             })
 
     return urls.mapInPandas(fetch, FETCH_SCHEMA)
