@@ -39,10 +39,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each text, and whether they decode to the same bytes."""
     encoded = byte_bpe.encode_texts(docs.select("doc_id", "text"), "text", ranks_path())
-    decoded = byte_bpe.decode_ids(F.col("token_ids"), ranks_path())
-    return encoded.select(
+    return byte_bpe.decode_ids(encoded, "token_ids", ranks_path()).select(
         "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
-        (decoded == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("round_trip"),
+        (F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("round_trip"),
     )
 
 

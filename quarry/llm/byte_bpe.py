@@ -16,18 +16,19 @@ from __future__ import annotations
 import base64
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
 
 _PIECE = re.compile(r"(?<=\S) (?=\S)")
-_MEMORY = 100_000  # pieces remembered per Python worker
-_BATCH_CHARS = 1 << 20
+_MEMORY = 300_000  # pieces remembered per Python worker
+_BATCH_CHARS = 1 << 16
+_ROWS = 64  # rows worked on and handed back at a time
 
 
 def byte_alphabet() -> list[str]:
@@ -80,28 +81,33 @@ def _is_plain(piece: str) -> bool:
     return bool(piece) and not piece[0].isspace() and not piece[-1].isspace()
 
 
+def _pack(ids: list[int]) -> bytes:
+    return np.array(ids, dtype=np.int32).tobytes()
+
+
 class TextEncoder:
     """Encodes texts, remembering the token ids of the pieces it met.
 
     Pieces are kept without the space in front of them.  Splitting at every
     space is right when all pieces are plain; other texts are cut by pattern
-    and remembered apart, since their pieces may end in white space.
+    and remembered apart, since their pieces may end in white space.  Token
+    ids are kept as packed 32-bit integers.
     """
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
-        self.plain: dict[str, list[int]] = {}
-        self.loose: dict[str, list[int]] = {}
+        self.plain: dict[str, bytes] = {}
+        self.loose: dict[str, bytes] = {}
 
-    def _learn(self, pieces: list[str], known: dict[str, list[int]]) -> None:
+    def _learn(self, pieces: list[str], known: dict[str, bytes]) -> None:
         """Encode new pieces as one text and part the tokens by their offsets."""
         encoded = self.tokenizer.encode(" " + " ".join(pieces), add_special_tokens=False)
-        ids, starts = encoded.ids, [start for start, _ in encoded.offsets]
+        packed, starts = _pack(encoded.ids), [start for start, _ in encoded.offsets]
         first, end = 0, 0
         for piece in pieces:
             end += len(piece) + 1
             last = bisect_left(starts, end, first)
-            known[piece] = ids[first:last]
+            known[piece] = packed[4 * first : 4 * last]
             first = last
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -126,9 +132,31 @@ class TextEncoder:
         if batch:
             self._learn(batch, known)
         # Only the first piece has no space in front.
-        ids = self.tokenizer.encode(head, add_special_tokens=False).ids
-        ids.extend(chain.from_iterable(map(known.__getitem__, rest)))
-        return np.array(ids, dtype=np.int32)
+        start = _pack(self.tokenizer.encode(head, add_special_tokens=False).ids)
+        return np.frombuffer(start + b"".join(map(known.__getitem__, rest)), dtype=np.int32)
+
+
+def _with_column(
+    rows: DataFrame, source: str, target: str, kind: DataType, start: Callable[[], Callable[[pa.Array], pa.Array]]
+) -> DataFrame:
+    """Add ``target``, made from ``source`` a few rows at a time; other columns stay.
+
+    ``start`` runs once per task and returns the conversion.
+    """
+    kept = [c for c in rows.columns if c != target or c == source]
+    place = kept.index(source)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make = start()
+        for batch in batches:
+            for at in range(0, batch.num_rows, _ROWS):
+                part = batch.slice(at, _ROWS)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, make(part.column(place))], names=[*part.schema.names, target]
+                )
+
+    schema = StructType([*[rows.schema[c] for c in kept], StructField(target, kind)])
+    return rows.select(*[F.col(f"`{c}`") for c in kept]).mapInArrow(convert, schema)
 
 
 def encode_texts(docs: DataFrame, text_col: str, ranks_path: str, ids_col: str = "token_ids") -> DataFrame:
@@ -138,39 +166,39 @@ def encode_texts(docs: DataFrame, text_col: str, ranks_path: str, ids_col: str =
     a column already called ``ids_col`` is replaced.
     """
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def start():
         encoder = TextEncoder(ranks_path)
-        for texts in batches:
-            yield pd.Series([encoder.encode(text) for text in texts], dtype=object)
 
-    return docs.withColumn(ids_col, encode(F.col(text_col)))
+        def encode(texts: pa.Array) -> pa.Array:
+            lists = [encoder.encode(text.as_py()) for text in texts]
+            ends = np.cumsum([0, *map(len, lists)])
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(lists)))
+
+        return encode
 
+    return _with_column(docs, text_col, ids_col, ArrayType(IntegerType()), start)
 
-def decode_ids(ids: Column, ranks_path: str) -> Column:
-    """Bytes of a column of token id lists (null: null).
+
+def decode_ids(rows: DataFrame, ids_col: str, ranks_path: str, bytes_col: str = "decoded") -> DataFrame:
+    """Add the bytes that each list of token ids stands for (null: null).
 
     Tokens may end inside a character; their bytes are joined before anything
     reads them as text, so such characters come back whole.
     """
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        by_rank = {rank: token for token, rank in read_ranks(ranks_path).items()}
-        for lists in batches:
-            yield pd.Series(
-                [None if row is None else b"".join(map(by_rank.__getitem__, row.tolist())) for row in lists],
-                dtype=object,
-            )
+    def start():
+        token_of = {rank: token for token, rank in read_ranks(ranks_path).items()}.__getitem__
 
-    return decode(ids)
+        def decode(lists: pa.Array) -> pa.Array:
+            return pa.array(
+                [b"".join(map(token_of, ids.as_py())) if ids.is_valid else None for ids in lists], pa.binary()
+            )
 
+        return decode
 
-def decoded_text(ids: Column, ranks_path: str) -> Column:
-    """Text of a column of token id lists; bytes cut off inside a character become U+FFFD."""
+    return _with_column(rows, ids_col, bytes_col, BinaryType(), start)
 
-    @F.pandas_udf("string")
-    def as_text(values: pd.Series) -> pd.Series:
-        return values.map(lambda b: None if b is None else b.decode("utf-8", "replace"))
 
-    return as_text(decode_ids(ids, ranks_path))
+def as_text(decoded: Column) -> Column:
+    """Text of decoded bytes; bytes cut off inside a character become U+FFFD."""
+    return F.make_valid_utf8(decoded.cast("string"))

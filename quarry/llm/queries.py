@@ -115,11 +115,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of their decoded bytes."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = byte_bpe.encode_texts(documents, "text", ranks_path())
-    return encoded.select(
+    encoded = byte_bpe.encode_texts(documents, "text", ranks_path()).select("doc_id", "token_ids")
+    return byte_bpe.decode_ids(encoded, "token_ids", ranks_path()).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_ids(F.col("token_ids"), ranks_path()), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
