@@ -190,9 +190,12 @@ def decode_ids(rows: DataFrame, ids_col: str, ranks_path: str, bytes_col: str =
         token_of = {rank: token for token, rank in read_ranks(ranks_path).items()}.__getitem__
 
         def decode(lists: pa.Array) -> pa.Array:
-            return pa.array(
-                [b"".join(map(token_of, ids.as_py())) if ids.is_valid else None for ids in lists], pa.binary()
-            )
+            ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+            known = lists.is_valid().to_pylist()
+            return pa.array([
+                b"".join(map(token_of, ids[first:end].tolist())) if given else None
+                for first, end, given in zip(ends, ends[1:], known)
+            ], pa.binary())
 
         return decode
 

@@ -7,9 +7,8 @@ words of clean documents are clean.  Counting contexts instead of documents
 keeps copied passages from posing as evidence.
 
 Forward-backward gives every token's marginal probability over the whole
-text.  The expected number of toxic tokens, their density and the highest
-marginal make up the document's score, so that one chance hit in a long text
-does not condemn it.  Neighbouring tokens above one half form the offending
+text.  The expected number of offending tokens and their density make up the
+document's score, so that one chance hit in a long text does not condemn it.  Neighbouring tokens above one half form the offending
 spans.
 """
 
@@ -86,16 +85,16 @@ def chain_marginals(scores: np.ndarray, lengths: np.ndarray, steps: np.ndarray)
 
 
 def summarize(odds: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Per document: expected toxic tokens, their density and the highest marginal, as logs."""
+    """Per document: the expected number of offending tokens and their density, as logs."""
     chance = 1 / (1 + np.exp(-np.clip(odds, -40, 40)))
-    out = np.zeros((len(lengths), 3))
-    out[:] = np.log([1e-3, 1e-6, 1e-3])
+    out = np.zeros((len(lengths), 2))
+    out[:] = np.log([1e-3, 1e-6])
     some = np.flatnonzero(lengths > 0)
     if len(some):
         starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))[some]
-        total = np.add.reduceat(chance, starts)
-        highest = np.maximum.reduceat(chance, starts)
-        out[some] = np.log(np.stack([total + 1e-3, total / lengths[some] + 1e-6, highest + 1e-3], axis=1))
+        # Tokens more likely clean than toxic do not count, or long clean texts would add them up.
+        total = np.add.reduceat(np.where(odds >= 0, chance, 0.0), starts)
+        out[some] = np.log(np.stack([total + 1e-3, total / lengths[some] + 1e-6], axis=1))
     return out
 
 
@@ -138,7 +137,7 @@ def train_chain(texts: list[str | None], toxic: np.ndarray, rounds: int = 25, ra
         sizes.append(len(ids) - before)
     start = np.zeros((2, 2))
     if not lines or not any(line_toxic):
-        return TokenChain({}, -5.0, start, np.array([0.0, 0.0, 0.0, -5.0]))
+        return TokenChain({}, -5.0, start, np.array([0.0, 0.0, -5.0]))
     ids, lengths = np.array(ids), np.array(lines)
     tags = label_tokens(ids, lengths, np.array(line_toxic), len(known))
     names: dict[str, int] = {}
