@@ -141,8 +141,8 @@ def train_chain(texts: list[str | None], toxic: np.ndarray, rounds: int = 25, ra
     ids, lengths = np.array(ids), np.array(lines)
     tags = label_tokens(ids, lengths, np.array(line_toxic), len(known))
     names: dict[str, int] = {}
-    pairs = [(w, names.setdefault(f, len(names))) for word, w in known.items() for f in word_features(word)]
-    of_word, of_feature = np.array(pairs).T
+    of_feature = np.fromiter((names.setdefault(f, len(names)) for word in known for f in word_features(word)), np.int32)
+    of_word = np.repeat(np.arange(len(known), dtype=np.int32), 4)
     # Features of single words teach nothing about others, so rare ones are left out.
     often = np.bincount(of_feature, np.bincount(ids, minlength=len(known))[of_word], len(names)) >= 5
     of_word, of_feature = of_word[often[of_feature]], of_feature[often[of_feature]]
