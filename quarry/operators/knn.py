@@ -2,9 +2,11 @@
 
 Comparing every seed with every candidate of its group costs the square of
 the group size and puts a whole group in one task.  Instead, points are
-placed in the cells of a grid over their first four coordinates, and a seed
-is compared only with the candidates of the block of 3^4 cells around it
-(a join on (group, cell)).  A seed's answer is final when
+placed in the cells of a grid over their first four coordinates.  A seed
+stays in its own cell, and candidates are copied into the cells around
+theirs that hold seeds, so a seed meets the candidates of its block of 3^4
+cells in one task and only its k nearest leave that task.  A cell with many
+seeds is split into pieces by seed.  A seed's answer is final when
 
 * its k-th distance is strictly below the distance from the seed to the
   border of its block (every point outside the block is at least that far
@@ -13,13 +15,13 @@ is compared only with the candidates of the block of 3^4 cells around it
 
 Seeds that are not final move to the next level, whose cells are twice as
 wide, and only they are joined again.  The finest cell width is set from
-the number of points and their spread, so a cell holds about
+the number of points and their spread along each axis, so a cell holds about
 ``points_per_cell`` points on average (a block about 81 times that); dense
-regions finish early with small cells and sparse ones escalate.  Denser
-cells mean fewer levels but more pairs per seed; 16 points per cell over
-four coordinates finished most seeds at the first level in our tests.  The pairs of a level are never shuffled whole: the rank filter sits on the
-per-seed window, so Spark keeps at most k rows per seed in each task before
-the exchange on the seed (a partial group limit).
+regions finish early with small cells and sparse ones escalate.
+
+Of candidates with equal vectors only the k smallest ids can be in an answer,
+so the others are left out before the search: a vector repeated very often
+costs no more than k of them.
 
 Each level's answers are checkpointed, which keeps the lineage
 short and lets a lost executor be replaced without recomputing earlier
@@ -46,6 +48,21 @@ _EPS = 1e-9
 # so smaller cells make it cheaper.
 EXACT_POINTS_PER_CELL = 16.0
 APPROXIMATE_POINTS_PER_CELL = 4.0
+# Seeds of one cell that are compared in one piece.
+SEEDS_PER_PIECE = 1024
+
+
+def cell_width(spreads: list[float], cells: float) -> float:
+    """Side of the equal-sided cells of which about ``cells`` fill a box.
+
+    Axes shorter than one cell do not divide the box and are left out.
+    """
+    sides = sorted((s for s in spreads if s > 0), reverse=True)
+    for used in range(len(sides), 0, -1):
+        width = (math.prod(sides[:used]) / max(cells, 1.0)) ** (1.0 / used)
+        if width <= sides[used - 1]:
+            return width
+    return max(sides, default=0.0)
 
 
 def _cells(vector: str, dims: int, width: float) -> list:
@@ -79,7 +96,14 @@ def nearest_neighbours(
     m = max(1, min(grid_dims, width))
     gcols = [group] if group else []
 
-    cands = candidates.select(id_col, vector, *gcols).persist()
+    alike = Window.partitionBy(*gcols, vector).orderBy(id_col)
+    cands = (
+        candidates.select(id_col, vector, *gcols)
+        .withColumn("__nth", F.row_number().over(alike))
+        .where(F.col("__nth") <= k)
+        .drop("__nth")
+        .persist()
+    )
     # Grid parameters from one small aggregate: count and bounding box.
     stats = cands.agg(
         F.count(F.lit(1)).alias("n"),
@@ -97,11 +121,8 @@ def nearest_neighbours(
     # Cells are sized from the central 90% of the points, so a few outliers
     # do not make the cells of the dense core too large; outlying seeds
     # simply finish at a coarser level.
-    spread = max([stats[f"q{j}"][1] - stats[f"q{j}"][0] for j in range(m)] + [0.0])
-    if spread <= 0:
-        spread = extent
-    per_axis = max(1.0, (0.9 * n / points_per_cell) ** (1.0 / m))
-    base = spread / per_axis
+    spreads = [stats[f"q{j}"][1] - stats[f"q{j}"][0] for j in range(m)]
+    base = cell_width(spreads, 0.9 * n / points_per_cell) or extent
     levels = max(1, int(math.ceil(math.log2(max(extent / base, 1.0)))) + 2)
 
     # Bounding box of each group, to notice when a block covers it all.
@@ -114,30 +135,40 @@ def nearest_neighbours(
     )
     pending = _attach_boxes(pending, boxes, gcols).checkpoint()
 
-    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=m)]
+    cells = [f"__c{j}" for j in range(m)]
+    place = [*gcols, *cells]
+    offsets = F.array(*[
+        F.array(*[F.lit(step) for step in steps]) for steps in itertools.product((-1, 0, 1), repeat=m)
+    ])
     answers = []
     for level in range(levels):
         w = base * (2 ** level)
         last = level == levels - 1
-        seed_cells = _cells("__sv", m, w)
-        block = pending.select(
-            "*",
-            *[c.alias(f"__c{j}") for j, c in enumerate(seed_cells)],
-        ).select(
-            "*",
-            F.explode(F.array(*[F.array(*[F.lit(d) for d in o]) for o in offsets])).alias("__off"),
-        ).select(
-            *[F.col(c) for c in pending.columns],
-            *[F.col(f"__c{j}") for j in range(m)],
-            *[(F.col(f"__c{j}") + F.get("__off", j)).alias(f"__k{j}") for j in range(m)],
+        waiting = pending.select(
+            "*", *[c.alias(name) for c, name in zip(_cells("__sv", m, w), cells)]
         )
-        cand_cells = cands.select(
+        crowds = waiting.groupBy(*place).agg(
+            F.ceil(F.count(F.lit(1)) / SEEDS_PER_PIECE).cast("int").alias("__pieces")
+        )
+        placed = waiting.join(crowds, place).withColumn(
+            "__piece", F.pmod(F.xxhash64(seed_col), F.col("__pieces")).cast("int")
+        ).drop("__pieces")
+        copies = cands.select(
             F.col(id_col), F.col(vector).alias("__cv"), *gcols,
-            *[c.alias(f"__k{j}") for j, c in enumerate(_cells(vector, m, w))],
+            *[c.alias(f"__own{j}") for j, c in enumerate(_cells(vector, m, w))],
+            F.explode(offsets).alias("__off"),
+        ).select(
+            id_col, "__cv", *gcols,
+            *[(F.col(f"__own{j}") + F.get("__off", j)).alias(name) for j, name in enumerate(cells)],
+        ).join(crowds, place).select(
+            id_col, "__cv", *place,
+            F.explode(F.sequence(F.lit(0), F.col("__pieces") - 1)).alias("__piece"),
         )
-        pairs = block.join(cand_cells, [*gcols, *[f"__k{j}" for j in range(m)]])
+        # Both sides are dealt by cell and piece, which also serves the windows below.
+        pairs = placed.join(copies.hint("merge"), [*place, "__piece"])
         pairs = pairs.withColumn("dist", F.sqrt(squared_distance(F.col("__sv"), F.col("__cv"), width)))
-        order = Window.partitionBy(seed_col).orderBy(F.col("dist"), F.col(id_col))
+        per_seed = Window.partitionBy(*place, "__piece", seed_col)
+        order = per_seed.orderBy(F.col("dist"), F.col(id_col))
         top = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
         # Per seed: how many were found, the k-th distance and the margin to
@@ -151,7 +182,6 @@ def nearest_neighbours(
             side = F.least(x - lo, hi - x)
             margin = side if margin is None else F.least(margin, side)
             covered = covered & (lo <= F.col(f"__glo{j}")) & (hi > F.col(f"__ghi{j}"))
-        per_seed = Window.partitionBy(seed_col)
         found = F.count(F.lit(1)).over(per_seed)
         kth = F.max("dist").over(per_seed)
         if last:

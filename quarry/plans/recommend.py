@@ -18,7 +18,7 @@ from quarry.operators.firsts import latest_by
 from quarry.operators.knn import nearest_neighbours
 from quarry.plans import tracks
 from quarry.session import workspace
-from quarry.sources.sinks import publish_and_read
+from quarry.sources.sinks import current_version, publish_and_read, read_current
 from quarry.sources.tables import read_table
 
 RESULTS = 10
@@ -38,11 +38,25 @@ def label_index(index: DataFrame) -> DataFrame:
     )
 
 
-def resolve(reqs: DataFrame, index: DataFrame) -> DataFrame:
-    """Every request with its seed id (null when unknown) and match count."""
-    labels = label_index(index)
-    joined = reqs.select("request_id", "artists_song").join(labels, "artists_song", "left")
-    return joined.select(
+def saved_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label index of this catalogue's valid tracks, written when there is none."""
+    dest = f"{tracks.index_root(spark, data_dir)}/labels"
+    if current_version(spark, dest) is None:
+        return publish_and_read(label_index(tracks.valid_tracks(spark, data_dir)), dest)
+    return read_current(spark, dest)
+
+
+def resolve(reqs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every request with its seed id (null when unknown) and match count.
+
+    ``labels`` is a stored label index: with no aggregate between its exchange
+    and the join, Spark can split the requests of one very popular song.
+    Requests without a label skip the join.
+    """
+    wanted = reqs.select("request_id", "artists_song")
+    named = wanted.where(F.col("artists_song").isNotNull()).join(labels, "artists_song", "left")
+    unnamed = wanted.where(F.col("artists_song").isNull())
+    return named.unionByName(unnamed, allowMissingColumns=True).select(
         "request_id", "artists_song", "seed_id",
         F.coalesce(F.col("matches"), F.lit(0)).alias("matches"),
     )
@@ -77,8 +91,7 @@ def recommend(
 
 def resolve_seed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's label resolved to the smallest matching valid track id."""
-    valid = tracks.valid_tracks(spark, data_dir).select("id", "artists_song")
-    return resolve(requests(spark, data_dir), valid)
+    return resolve(requests(spark, data_dir), saved_labels(spark, data_dir))
 
 
 def duplicate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +114,7 @@ def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendations_for(spark: SparkSession, data_dir: str, index: DataFrame) -> DataFrame:
     """Top ten same-cluster tracks for every resolved request, with labels."""
-    resolved = resolve(requests(spark, data_dir), index)
+    resolved = resolve(requests(spark, data_dir), saved_labels(spark, data_dir))
     recs = recommend(resolved, index)
     labels = index.select("id", "artists_song")
     return recs.join(labels, "id").select(
@@ -152,8 +165,11 @@ def recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid tracks with their six scores, from the saved index."""
-    return tracks.learned_index(spark, data_dir).select("id", "artists_song", "scores")
+    """Valid tracks with their six scores, written when there are none; needs no clusters."""
+    dest = f"{tracks.index_root(spark, data_dir)}/scores"
+    if current_version(spark, dest) is None:
+        return publish_and_read(tracks.saved_model_scores(spark, data_dir)[0], dest)
+    return read_current(spark, dest)
 
 
 def recommend_fixed_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,14 +177,14 @@ def recommend_fixed_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = saved_scores(spark, data_dir)
     centres = tracks.fixed_centres(scores)
     index = centres.assign(scores, "scores")
-    resolved = resolve(requests(spark, data_dir), index)
+    resolved = resolve(requests(spark, data_dir), saved_labels(spark, data_dir))
     return recommend(resolved, index).select("request_id", "rank", "seed_id", "id", "dist")
 
 
 def recommend_global_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact top ten over the whole catalogue, ignoring clusters."""
     scores = saved_scores(spark, data_dir)
-    resolved = resolve(requests(spark, data_dir), scores)
+    resolved = resolve(requests(spark, data_dir), saved_labels(spark, data_dir))
     return recommend(resolved, scores, within_cluster=False).select(
         "request_id", "rank", "seed_id", "id", "dist"
     )
@@ -177,7 +193,7 @@ def recommend_global_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_nearest_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate top ten over the whole catalogue (no border check)."""
     scores = saved_scores(spark, data_dir)
-    resolved = resolve(requests(spark, data_dir), scores)
+    resolved = resolve(requests(spark, data_dir), saved_labels(spark, data_dir))
     return recommend(resolved, scores, within_cluster=False, approximate=True).select(
         "request_id", "rank", "id", "dist"
     )
@@ -186,7 +202,7 @@ def approx_nearest_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_recall_vs_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each seed's global top ten share its learned cluster."""
     index = tracks.learned_index(spark, data_dir)
-    resolved = resolve(requests(spark, data_dir), index)
+    resolved = resolve(requests(spark, data_dir), saved_labels(spark, data_dir))
     seeds = seeds_of(resolved, index, with_cluster=False)
     nn = nearest_neighbours(seeds, index.select("id", "scores"), RESULTS, tracks.COMPONENTS)
     clusters = index.select("id", "cluster")

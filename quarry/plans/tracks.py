@@ -20,7 +20,9 @@ from quarry.operators.pca import (
     FeatureModel, fit_feature_model, fit_scaler, subspace_iteration, variance_table,
 )
 from quarry.session import workspace
-from quarry.sources.sinks import current_version, publish, publish_and_read, read_current
+from quarry.sources.sinks import (
+    current_version, file_system, new_version_name, publish, publish_and_read, read_current,
+)
 from quarry.sources.tables import read_table
 
 # The 15 audio features, in table order.
@@ -97,6 +99,14 @@ def scored_tracks(spark: SparkSession, data_dir: str, k: int = COMPONENTS):
 # --- validation and scaling ------------------------------------------------------------
 
 
+def validated(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Validate the catalogue once: write every row's verdict and the
+    quarantine under ``root``, and return the valid tracks as written."""
+    checked = publish_and_read(with_reason(catalogue(spark, data_dir)), f"{root}/checked")
+    publish(checked.where(F.col("reason").isNotNull()), f"{root}/quarantine")
+    return checked.where(F.col("reason").isNull()).select("id", "artists_song", *FEATURES)
+
+
 def track_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the valid tracks and the quarantine; return every distinct row
     with its verdict."""
@@ -116,9 +126,10 @@ def track_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_model(spark: SparkSession, data_dir: str) -> FeatureModel:
-    """The saved feature model of this catalogue, fitted and saved when
-    there is none (the catalogue's files identify it)."""
-    dest = f"{index_root(spark, data_dir)}/feature_model"
+    """The feature model of the served index; before there is one, a model
+    fitted and saved on its own (the catalogue's files identify it)."""
+    root = index_root(spark, data_dir)
+    dest = f"{served_build(spark, root) or root}/feature_model"
     path = current_version(spark, dest)
     if path is not None:
         return FeatureModel.from_table(spark.read.parquet(path))
@@ -199,9 +210,7 @@ def save_model(spark: SparkSession, model: FeatureModel, dest: str) -> str:
 
 def track_pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature model end to end: quarantine, fit, save, project, store."""
-    checked = with_reason(catalogue(spark, data_dir))
-    publish(checked.where(F.col("reason").isNotNull()), workspace(spark, "tracks", "quarantine"))
-    valid = checked.where(F.col("reason").isNull()).select("id", "artists_song", *FEATURES)
+    valid = validated(spark, data_dir, workspace(spark, "tracks"))
     model = fit_model(valid)
     save_model(spark, model, f"{index_root(spark, data_dir)}/feature_model")
     scores = project(valid, model)
@@ -248,14 +257,6 @@ def leading_components_iterative(
 # --- clustering -------------------------------------------------------------------------
 
 
-def fit_index(spark: SparkSession, data_dir: str, k: int = CLUSTERS, seed: int = SEED):
-    """Scores of valid tracks, the feature model and the learned centres."""
-    scores, model = scored_tracks(spark, data_dir)
-    scores = scores.persist()
-    centres = fit_kmeans(scores, "scores", k=k, seed=seed)
-    return scores, model, centres
-
-
 def index_rows(scores: DataFrame, centres: Centres) -> DataFrame:
     """Scored tracks with the cluster of their nearest centre."""
     return centres.assign(scores, "scores").select("id", "artists_song", "cluster", "scores")
@@ -276,12 +277,13 @@ def load_centres(spark: SparkSession, dest: str) -> Centres:
 
 
 def build_index(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Fit and write a complete index under ``root``: quarantine, feature
-    model, centres and the clustered index table.  Returns the index as
-    written."""
-    checked = with_reason(catalogue(spark, data_dir))
-    publish(checked.where(F.col("reason").isNotNull()), f"{root}/quarantine")
-    scores, model, centres = fit_index(spark, data_dir)
+    """Fit and write a complete index under ``root``: verdicts, quarantine,
+    feature model, centres and the clustered index table.  Returns the index
+    as written."""
+    valid = validated(spark, data_dir, root)
+    model = fit_model(valid)
+    scores = project(valid, model).persist()
+    centres = fit_kmeans(scores, "scores", k=CLUSTERS, seed=SEED)
     save_model(spark, model, f"{root}/feature_model")
     save_centres(spark, centres, f"{root}/centres")
     index = publish_and_read(index_rows(scores, centres), f"{root}/index")
@@ -290,15 +292,17 @@ def build_index(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
 
 
 def catalogue_signature(spark: SparkSession, data_dir: str) -> str:
-    """Identifies the catalogue's files (path, size and modification time),
-    so a saved index is reused only for the catalogue it was built from."""
-    from quarry.sources.sinks import _fs
-
-    fs, path = _fs(spark, f"{data_dir.rstrip('/')}/tracks.parquet")
+    """Identifies the catalogue's files at any depth (path, size and
+    modification time) and the model's settings, so saved models are reused
+    only for what they were built from."""
+    fs, path = file_system(spark, f"{data_dir.rstrip('/')}/tracks.parquet")
     parts = []
-    for status in fs.listStatus(path):
+    files = fs.listFiles(path, True)
+    while files.hasNext():
+        status = files.next()
         parts.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
-    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
+    settings = [*FEATURES, str(COMPONENTS), str(CLUSTERS), str(SEED)]
+    return hashlib.sha1("|".join(sorted(parts) + settings).encode()).hexdigest()[:16]
 
 
 def index_root(spark: SparkSession, data_dir: str) -> str:
@@ -306,23 +310,41 @@ def index_root(spark: SparkSession, data_dir: str) -> str:
     return workspace(spark, "tracks", f"index-{catalogue_signature(spark, data_dir)}")
 
 
+def served_build(spark: SparkSession, root: str) -> str | None:
+    """Folder of the build that the pointer under ``root`` names, if any."""
+    if current_version(spark, f"{root}/served") is None:
+        return None
+    return read_current(spark, f"{root}/served").first().build
+
+
+def refresh_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a new index in a folder of its own and serve it.
+
+    Index, centres and feature model change together: a pointer to the new
+    folder is written last, so a build that fails changes nothing.
+    """
+    root = index_root(spark, data_dir)
+    build = f"{root}/builds/{new_version_name()}"
+    index = build_index(spark, data_dir, build)
+    publish(spark.createDataFrame([(build,)], "build string"), f"{root}/served")
+    return index
+
+
 def track_cluster_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and write a new version of the clustered index."""
-    return build_index(spark, data_dir, index_root(spark, data_dir))
+    """Fit, write and serve the clustered index."""
+    return refresh_index(spark, data_dir)
 
 
 def learned_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved clustered index of this catalogue, built when there is none."""
-    root = index_root(spark, data_dir)
-    if current_version(spark, f"{root}/index") is None or current_version(spark, f"{root}/centres") is None:
-        return build_index(spark, data_dir, root)
-    return read_current(spark, f"{root}/index")
+    """The served clustered index of this catalogue, built when there is none."""
+    build = served_build(spark, index_root(spark, data_dir))
+    return read_current(spark, f"{build}/index") if build else refresh_index(spark, data_dir)
 
 
 def learned_centres(spark: SparkSession, data_dir: str) -> Centres:
-    """The centres of the saved index of this catalogue."""
+    """The centres of the served index of this catalogue."""
     learned_index(spark, data_dir)
-    return load_centres(spark, f"{index_root(spark, data_dir)}/centres")
+    return load_centres(spark, f"{served_build(spark, index_root(spark, data_dir))}/centres")
 
 
 def kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,20 +449,7 @@ def kmeans_k_sweep(
 
 
 def recommendation_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit everything into a new version folder; serve it only when the
-    whole fit and write completed, by publishing a pointer row last."""
-    from quarry.sources.sinks import new_version_name
-
-    root = workspace(spark, "recommender", "builds", new_version_name())
-    build_index(spark, data_dir, root)
-    publish(
-        spark.createDataFrame([(root,)], "root string"),
-        workspace(spark, "recommender", "served"),
-    )
-    return served_index(spark)
-
-
-def served_index(spark: SparkSession) -> DataFrame:
-    """The clustered index the latest successful refresh published."""
-    root = read_current(spark, workspace(spark, "recommender", "served")).first().root
-    return read_current(spark, f"{root}/index")
+    """Refit everything and replace the index that all recommenders read,
+    once the whole fit and write are complete."""
+    refresh_index(spark, data_dir)
+    return learned_index(spark, data_dir)

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 MARKER = "_SUCCESS"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
     jvm = spark._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
@@ -32,7 +33,7 @@ def new_version_name() -> str:
 
 def committed_versions(spark: SparkSession, dest: str) -> list[str]:
     """Paths of the committed versions under ``dest``, oldest first."""
-    fs, root = _fs(spark, dest)
+    fs, root = file_system(spark, dest)
     if not fs.exists(root):
         return []
     out = []

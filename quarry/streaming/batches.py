@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quarry.sources.sinks import MARKER, _fs
+from quarry.sources.sinks import MARKER, file_system
 
 
 class BatchLog:
@@ -31,7 +31,7 @@ class BatchLog:
 
     def committed(self) -> dict[int, str]:
         """Batch id -> path of its committed attempt."""
-        fs, root = _fs(self.spark, self.root)
+        fs, root = file_system(self.spark, self.root)
         if not fs.exists(root):
             return dict(self._known)
         jpath = self.spark._jvm.org.apache.hadoop.fs.Path
@@ -77,7 +77,7 @@ class BatchLog:
         ``before``).  For batches written with ``partition_by=[partition]``
         these are the partition folders, only those of ``values`` if given."""
         out = []
-        fs, _ = _fs(self.spark, self.root)
+        fs, _ = file_system(self.spark, self.root)
         wanted = None if values is None else {str(v) for v in values}
         for batch, path in sorted(self.committed().items()):
             if before is not None and batch >= before:
@@ -85,7 +85,7 @@ class BatchLog:
             if partition is None:
                 out.append(path)
                 continue
-            _, jpath = _fs(self.spark, path)
+            _, jpath = file_system(self.spark, path)
             for status in fs.listStatus(jpath):
                 name = status.getPath().getName()
                 if status.isDirectory() and name.startswith(f"{partition}="):
@@ -165,14 +165,14 @@ class BucketedState:
 
     def bucket_paths(self, before: int | None = None) -> dict[int, str]:
         """Bucket -> folder of its newest version (older than ``before``)."""
-        fs, _ = _fs(self.spark, self.log.root)
+        fs, _ = file_system(self.spark, self.log.root)
         out: dict[int, str] = {}
         for batch, path in sorted(self.log.committed().items()):
             if before is not None and batch >= before:
                 continue
             if batch not in self._buckets_of:
                 found = {}
-                _, jpath = _fs(self.spark, path)
+                _, jpath = file_system(self.spark, path)
                 for status in fs.listStatus(jpath):
                     name = status.getPath().getName()
                     if status.isDirectory() and name.startswith(f"{self.BUCKET}="):

@@ -28,6 +28,7 @@ from quarry.session import workspace
 from quarry.sources.exports import (
     TYPED_COLUMNS, classify_lines, parsed_payments, rejected_lines,
 )
+from quarry.sources.sinks import publish_and_read
 from quarry.streaming.batches import BatchLog, BucketedState, run_available, table_stream
 
 
@@ -284,11 +285,12 @@ def recommend_request_stream(
     """
     answers = BatchLog(spark, f"{root}/answers")
     fixed = index.select("id", "artists_song", "cluster", "scores")
+    labels = publish_and_read(recommend.label_index(fixed), f"{root}/labels")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id in answers.committed():
             return
-        resolved = recommend.resolve(batch.select("request_id", "artists_song"), fixed)
+        resolved = recommend.resolve(batch, labels)
         recs = recommend.recommend(resolved, fixed)
         answers.write(recs.select("request_id", "rank", "seed_id", "id", "dist"), batch_id)
 

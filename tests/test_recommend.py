@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import knn
 from quarry.operators.knn import nearest_neighbours
 from quarry.operators.sketches import heavy_hitters
 from quarry.plans import recommend, tracks
@@ -55,6 +57,36 @@ def test_grid_search_is_exact(spark, approximate):
         assert lists == want
 
 
+def test_repeated_vectors_and_crowded_cells(spark, monkeypatch):
+    monkeypatch.setattr(knn, "SEEDS_PER_PIECE", 16)  # several pieces per cell
+    rng = np.random.default_rng(9)
+    pts = np.concatenate([np.tile([0.5, 0.5], (200, 1)), rng.normal(0.5, 0.01, (150, 2)), rng.uniform(0, 9, (50, 2))])
+    ids = np.array([f"t{i:04d}" for i in rng.permutation(len(pts))])
+    df = spark.createDataFrame(
+        [(str(i), [float(x) for x in p]) for i, p in zip(ids, pts)], "id string, scores array<double>")
+    got = nearest_neighbours(df.withColumnRenamed("id", "seed_id"), df, 5, 2).toPandas()
+    lists = {s: grp.sort_values("rank").id.tolist() for s, grp in got.groupby("seed_id")}
+    assert lists == brute_force(ids, pts, np.zeros(len(pts)), 5)
+
+
+def test_cell_width_fills_the_box():
+    assert knn.cell_width([8.0, 2.0], 16) == pytest.approx(1.0)
+    assert knn.cell_width([8.0, 0.01], 16) == pytest.approx(0.5)  # the short axis is not divided
+    assert knn.cell_width([0.0, 0.0], 16) == 0.0
+
+
+def test_popular_label_join_has_plain_exchanges(spark, sf_dir):
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        resolved = recommend.resolve_seed_labels(spark, sf_dir)
+        plan = resolved._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert "SortMergeJoin" in plan and "Aggregate" not in plan
+    assert "isnotnull(artists_song" in plan
+
+
 def test_fixture_index(spark):
     # A clustered index made up for the test.
     rows = [
@@ -67,7 +99,7 @@ def test_fixture_index(spark):
     reqs = spark.createDataFrame(
         [(1, "A - Seed"), (2, "F - Alone"), (3, "Nobody - Nothing"), (4, None)],
         "request_id bigint, artists_song string")
-    resolved = recommend.resolve(reqs, index)
+    resolved = recommend.resolve(reqs, recommend.label_index(index))
     recs = recommend.recommend(resolved, index, k=10, width=2)
     seed = [(r.id, r.dist) for r in recs.where("request_id = 1").orderBy("rank").collect()]
     assert seed == [("t1", 0.0), ("t4", 1.0), ("t2", 5.0), ("t3", 5.0)]
@@ -92,6 +124,16 @@ def test_cards_and_counts(spark, sf_dir):
     counts = recommend.recommendation_counts(spark, sf_dir).toPandas()
     assert (counts.n_resolved <= counts.n_recommended).all()
     assert (counts.n_recommended <= 10).all()
+    docs = recommend.track_metadata_extract(spark, sf_dir).toPandas().set_index("id")
+    ok = set(docs.index[docs.status == "ok"])
+    resolved = cards.assign(ok=cards.id.isin(ok)).groupby("request_id").ok.sum()
+    assert (counts.set_index("request_id").n_resolved == resolved.loc[counts.request_id].to_numpy()).all()
+    assert resolved.sum() > 0
+    known = cards[cards.id.isin(docs.index)]
+    for column in ("name", "cover_url"):
+        want = docs.loc[known.id, column].to_numpy()
+        assert (known[column].fillna("").to_numpy() == pd.Series(want).fillna("").to_numpy()).all()
+        assert cards[~cards.id.isin(docs.index)][column].isna().all()
 
 
 def test_global_exact_against_brute_force(spark, sf_dir):
@@ -107,6 +149,34 @@ def test_global_exact_against_brute_force(spark, sf_dir):
         assert grp.sort_values("rank").id.tolist() == want
 
 
+def test_fixed_centres_approximation_and_recall(spark, sf_dir):
+    scores = recommend.saved_scores(spark, sf_dir).toPandas()
+    ids, pts = scores.id.to_numpy(), np.stack(scores.scores.to_numpy())
+    fixed = tracks.assign_to_fixed_centres(spark, sf_dir).toPandas().set_index("id").loc[ids].cluster.to_numpy()
+    learned = tracks.learned_index(spark, sf_dir).toPandas().set_index("id").loc[ids].cluster.to_numpy()
+    pos = {s: i for i, s in enumerate(ids)}
+
+    def nearest(seed, among):
+        d = np.sqrt(((pts[among] - pts[pos[seed]]) ** 2).sum(1))
+        return [x for _, x in sorted(zip(d, ids[among]))[:10]]
+
+    got = recommend.recommend_fixed_centres(spark, sf_dir).toPandas()
+    for seed, grp in list(got.drop_duplicates(["seed_id", "rank"]).groupby("seed_id"))[:60]:
+        assert grp.sort_values("rank").id.tolist() == nearest(seed, fixed == fixed[pos[seed]])
+
+    everywhere = np.full(len(ids), True)
+    recall = recommend.cluster_recall_vs_global(spark, sf_dir).toPandas().drop_duplicates("seed_id").head(60)
+    exact = {s: nearest(s, everywhere) for s in recall.seed_id}
+    for row in recall.itertuples():
+        same = sum(learned[pos[x]] == learned[pos[row.seed_id]] for x in exact[row.seed_id])
+        assert (row.global_top, row.in_cluster) == (10, same)
+
+    approx = recommend.approx_nearest_tracks(spark, sf_dir).toPandas()
+    lists = {r: set(grp.id) for r, grp in approx.groupby("request_id")}
+    found = [len(lists[r.request_id] & set(exact[r.seed_id])) / 10 for r in recall.itertuples()]
+    assert np.mean(found) >= 0.9
+
+
 def test_all_tracks_laws(spark, sf_dir):
     out = recommend.recommend_all_tracks(spark, sf_dir).toPandas()
     sizes = out.groupby("cluster").seed_id.nunique()

@@ -86,7 +86,7 @@ def test_request_stream_matches_batch(spark, sf_dir, dirs):
     jobs.recommend_request_stream(spark, landing, index, root, max_files_per_trigger=1)
     land("seed_requests", sf_dir, landing, 3, "requested_at")
     got = jobs.recommend_request_stream(spark, landing, index, root)
-    resolved = recommend.resolve(recommend.requests(spark, sf_dir), index)
+    resolved = recommend.resolve(recommend.requests(spark, sf_dir), recommend.label_index(index))
     want = recommend.recommend(resolved, index).select(*got.columns)
     assert_same_rows(got, want.toPandas())
 

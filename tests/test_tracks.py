@@ -189,10 +189,39 @@ def test_mllib_stages_agree(spark, sf_dir):
         assert abs(abs(r.x) - abs(ours[r.id][0])) < 1e-7 and abs(abs(r.y) - abs(ours[r.id][1])) < 1e-7
 
 
-def test_failed_index_refresh_keeps_the_served_index(spark, sf_dir, tmp_path):
-    served = tracks.recommendation_index_refresh(spark, sf_dir)
-    n = served.count()
-    assert n == tracks.valid_tracks(spark, sf_dir).count()
-    with pytest.raises(Exception):
-        tracks.recommendation_index_refresh(spark, str(tmp_path / "no-catalogue"))
-    assert tracks.served_index(spark).count() == n
+def test_refresh_switches_the_served_index_only_when_complete(spark, sf_dir, monkeypatch):
+    root = tracks.index_root(spark, sf_dir)
+    tracks.recommendation_index_refresh(spark, sf_dir)
+    first = tracks.served_build(spark, root)
+    refreshed = tracks.recommendation_index_refresh(spark, sf_dir)
+    second = tracks.served_build(spark, root)
+    assert second != first
+    assert refreshed.count() == tracks.valid_tracks(spark, sf_dir).count()
+    assert all(second in f for f in tracks.learned_index(spark, sf_dir).inputFiles())
+
+    def fail(*_):
+        raise OSError("no space left")  # made up for the test
+
+    monkeypatch.setattr(tracks, "index_rows", fail)  # after the new centres are written
+    with pytest.raises(OSError):
+        tracks.recommendation_index_refresh(spark, sf_dir)
+    assert tracks.served_build(spark, root) == second
+
+
+def test_signature_sees_files_at_any_depth(spark, tmp_path):
+    deep = tmp_path / "tracks.parquet" / "year=2020" / "key=1"
+    deep.mkdir(parents=True)
+    (deep / "part-0.parquet").write_bytes(b"a")
+    before = tracks.catalogue_signature(spark, str(tmp_path))
+    (deep / "part-1.parquet").write_bytes(b"b")
+    assert tracks.catalogue_signature(spark, str(tmp_path)) != before
+
+
+def test_cost_sweep_and_scatter_points(spark, sf_dir):
+    sweep = tracks.kmeans_k_sweep(spark, sf_dir, ks=(2, 12)).toPandas()
+    assert list(sweep.k) == [2, 12] and (sweep.centres <= sweep.k).all()
+    assert sweep.cost[0] > sweep.cost[1] > 0
+    points = tracks.cluster_scatter_points(spark, sf_dir).toPandas().set_index("id")
+    index = tracks.learned_index(spark, sf_dir).toPandas().set_index("id").loc[points.index]
+    assert np.array_equal(points[["x", "y"]].to_numpy(), np.stack(index.scores)[:, :2])
+    assert (points.cluster == index.cluster).all() and len(points) == len(index)
