@@ -8,7 +8,7 @@ for ``ok`` fetches, the five measures.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.quotes import MEASURES, decode_responses, normalise_symbol
@@ -213,3 +213,46 @@ def quote_daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
         "symbol", "day", F.col("__first.price").alias("open"), "high", "low",
         F.col("__last.price").alias("close"), "fetches",
     )
+
+
+def market_index(ok: DataFrame) -> DataFrame:
+    """Total market value and a chained index level for every calendar day.
+
+    ``ok`` holds decoded quotes; those without a positive market value are
+    passed over.  A symbol keeps its last value on days without a fetch.  The
+    level starts at 100 and follows only symbols that had a value the day
+    before, so a symbol's first day doesn't move it.
+
+    Only changes of value are added up per day, so carried values never
+    become rows; the running sums see one row per calendar day.
+    """
+    latest = F.max(F.struct("fetched_at", "fetch_id", "market_cap"))["market_cap"]
+    values = ok.where(F.col("market_cap") > 0).groupBy(
+        "symbol", F.to_date("fetched_at").alias("day")
+    ).agg(latest.alias("value"))
+    before = F.lag("value").over(Window.partitionBy("symbol").orderBy("day"))
+    changes = values.withColumn("before", before).groupBy("day").agg(
+        F.count_if(F.col("before").isNull()).alias("new_symbols"),
+        F.sum(F.when(F.col("before").isNull(), F.col("value"))).alias("entered"),
+        F.sum(F.col("value") - F.col("before")).alias("moved"),
+    )
+    calendar = changes.agg(F.min("day").alias("first"), F.max("day").alias("last")).select(
+        F.explode(F.sequence("first", "last")).alias("day")
+    )
+    days = Window.orderBy("day")
+    running = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = calendar.join(changes, "day", "left").na.fill(0).select(
+        "day", "moved",
+        F.sum("new_symbols").over(running).alias("symbols"),
+        F.sum(F.col("entered") + F.col("moved")).over(running).alias("total_market_cap"),
+    )
+    growth = F.coalesce(F.log1p(F.col("moved") / F.lag("total_market_cap").over(days)), F.lit(0.0))
+    return totals.withColumn("growth", growth).select(
+        "day", "symbols", "total_market_cap",
+        (100 * F.exp(F.sum("growth").over(running))).alias("index_level"),
+    )
+
+
+def daily_market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily market index over all collected quotes."""
+    return market_index(ok_history(spark, data_dir))

@@ -12,6 +12,8 @@ task, so one client holding a large share of the rows costs nothing extra.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -321,3 +323,32 @@ def tax_client_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         *pivot_cells("status", STATUSES, "amount_cents", "sum", STATUS_CENTS),
         F.sum("amount_cents").alias("total_cents"),
     )
+
+
+def year_before(day) -> dt.date:
+    """The same date one year earlier; 29 February becomes 28 February."""
+    day = as_date(day)
+    if (day.month, day.day) == (2, 29):
+        return dt.date(day.year - 1, 2, 28)
+    return day.replace(year=day.year - 1)
+
+
+def lapsed_tax_clients(
+    spark: SparkSession, data_dir: str, start=PERIOD_START, end=PERIOD_END
+) -> DataFrame:
+    """Clients who paid a tax type in the year before the period, but not in it.
+
+    Tax types compare trimmed and upper-cased.  Any row counts as a payment;
+    a payment that landed again counts once in ``earlier_cents``.  Rows
+    without client, tax type or date are left out.
+    """
+    kind = F.upper(F.trim("tax_type")).alias("tax_type")
+    paid = payments(spark, data_dir).dropna(subset=["client_id", "tax_type", "payment_date"])
+    current = between_dates(paid, "payment_date", start, end).select("client_id", kind).distinct()
+    earlier = between_dates(paid, "payment_date", year_before(start), year_before(end))
+    once = earlier.select(*[c for c in PAYMENT_COLUMNS if c != "landed_at"]).distinct()
+    totals = once.groupBy("client_id", kind).agg(
+        F.max("payment_date").alias("last_payment_date"),
+        F.sum("amount_cents").alias("earlier_cents"),
+    )
+    return totals.join(current, ["client_id", "tax_type"], "left_anti")

@@ -123,3 +123,30 @@ def test_only_one_json_object_is_a_response(spark, body, status):
     rows = [(1, "A", dt.datetime(2024, 1, 1), body, None)]
     df = spark.createDataFrame(rows, "fetch_id long, symbol string, fetched_at timestamp, body string, error string")
     assert decode_responses(df).first().status == status
+
+
+def test_market_index_carries_values_and_ignores_new_symbols(spark, sf_dir):
+    # Quotes made up for the test: A is fetched twice on one day, B enters later.
+    rows = [
+        (1, "A", "2024-01-01 09:00:00", 90.0), (2, "A", "2024-01-01 10:00:00", 100.0),
+        (3, "C", "2024-01-01 10:00:00", 0.0), (4, "B", "2024-01-03 08:00:00", 300.0),
+        (5, "A", "2024-01-04 08:00:00", 200.0),
+    ]
+    ok = spark.createDataFrame(rows, "fetch_id long, symbol string, fetched_at string, market_cap double")
+    ok = ok.withColumn("fetched_at", F.to_timestamp("fetched_at"))
+    got = [(r.day.day, r.symbols, r.total_market_cap, round(r.index_level, 9))
+           for r in quotes.market_index(ok).orderBy("day").collect()]
+    assert got == [(1, 1, 100.0, 100.0), (2, 1, 100.0, 100.0), (3, 2, 400.0, 100.0), (4, 2, 500.0, 125.0)]
+    assert quotes.market_index(ok.limit(0)).count() == 0
+
+    # The landed quotes, value by value.
+    hist = quotes.ok_history(spark, sf_dir).toPandas().sort_values(["fetched_at", "fetch_id"])
+    hist = hist[hist.market_cap > 0].assign(day=lambda h: h.fetched_at.dt.floor("D"))
+    table = hist.groupby(["day", "symbol"]).market_cap.last().unstack().asfreq("D").ffill()
+    index = quotes.daily_market_index(spark, sf_dir).toPandas().sort_values("day")
+    known = table.shift().notna()
+    steps = table.where(known).sum(axis=1) / table.shift().sum(axis=1)
+    steps.iloc[0] = 1.0
+    assert list(index.symbols) == list(table.notna().sum(axis=1))
+    assert index.total_market_cap.to_numpy() == pytest.approx(table.sum(axis=1).to_numpy(), rel=1e-9)
+    assert index.index_level.to_numpy() == pytest.approx(100 * steps.cumprod().to_numpy(), rel=1e-9)

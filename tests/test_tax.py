@@ -19,6 +19,7 @@ SQL_CHECKED = [
     "tax_report", "tax_pivot_counts", "tax_type_shares", "monthly_tax_pivot",
     "tax_report_all_years", "dedup_audit", "top_clients_by_amount",
     "late_landing_report", "payments_validation", "tax_client_year_totals",
+    "lapsed_tax_clients",
 ]
 
 
