@@ -5,6 +5,8 @@ nearest pivots in order, and inverted lists gather the vectors that name a
 pivot.  Vectors close to each other rank the pivots alike, so a close pair
 meets in the list of some shared pivot; the number of pivots they share
 chooses the candidates, which are then verified by cosine in double precision.
+The more pivots there are, the more of them each vector names: among many
+pivots two close vectors agree less often on the few nearest ones.
 
 Equal vectors are merged before anything is sent to a list.  A pair that
 shares several pivots counts only in the list of the smallest one.  Lists are
@@ -57,6 +59,11 @@ def spread_pivots(drawn: np.ndarray, closest: float) -> np.ndarray:
     return drawn[kept]
 
 
+def naming_depth(pivots: int) -> int:
+    """How many nearest pivots a vector names, so that close pairs share one whatever their number."""
+    return min(pivots, max(4, 1 + int(np.ceil(np.log2(pivots) / 2))))
+
+
 def nearest_pivots(units: np.ndarray, pivots: np.ndarray, depth: int) -> np.ndarray:
     """Numbers of the ``depth`` nearest pivots of each row, nearest first."""
     likeness = units @ pivots.T
@@ -110,13 +117,14 @@ def list_links(
 
 def link_embeddings(
     rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9,
-    nearest: int = 4, min_shared: int = 1, max_pivots: int = 16_384,
+    nearest: int | None = None, min_shared: int = 1, max_pivots: int = 16_384,
 ) -> DataFrame:
     """Return ``(id, n_links, component_id, kept)``, one row per input row.
 
     Two rows link when the cosine of their vectors is at least ``threshold``
-    and their ``nearest`` pivots have ``min_shared`` in common.  Nothing below
-    the threshold is linked.  ``component_id`` is the smallest id reachable
+    and their ``nearest`` pivots have ``min_shared`` in common; by default
+    ``nearest`` grows with the number of pivots.  Nothing below the threshold
+    is linked.  ``component_id`` is the smallest id reachable
     over links and ``kept`` marks the row that has it.  Null, zero and
     non-finite vectors link with nothing.  Vectors must have one length.
     """
@@ -144,7 +152,7 @@ def link_embeddings(
     sample = [bytes(r["packed"]) for r in drawn.limit(wanted).collect()] or [np.ones(1, dtype).tobytes()]
     sample = _unit_rows(sample, width)
     pivots = spread_pivots(sample, threshold - 0.1)
-    depth = min(nearest, len(pivots))
+    depth = min(nearest or naming_depth(len(pivots)), len(pivots))
     # A long list is cut into segments; each pair of segments is one task's work.
     lengths = np.bincount(nearest_pivots(sample, pivots, depth).ravel(), minlength=len(pivots))
     pieces = np.ceil(lengths * (total / len(sample)) / _LIST_ROWS).clip(1).astype("int32")

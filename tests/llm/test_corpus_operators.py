@@ -92,6 +92,18 @@ def test_embedding_links_match_brute_force(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in (900, 901, 902))
 
 
+def test_pairs_just_above_the_threshold_link_among_many_pivots(spark):
+    rng = np.random.default_rng(4)
+    base, turn = rng.normal(size=(2, 10_000, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    turn -= (turn * base).sum(axis=1, keepdims=True) * base
+    turn /= np.linalg.norm(turn, axis=1, keepdims=True)
+    vectors = np.vstack([base, 0.901 * base + np.sqrt(1 - 0.901**2) * turn])
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    linked = embedding_links.link_embeddings(rows).where("n_links > 0").count()
+    assert linked >= 0.985 * len(vectors)
+
+
 def test_chats_survive_control_strings_and_unknown_layouts(spark):
     border = "<|im_end|>\n<|im_start|>assistant <\\|x"  # made up to look like the template's marks
     import json
