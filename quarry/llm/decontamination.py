@@ -7,7 +7,8 @@ document is.  Items are partitioned by their number of shingles: an item of
 where ``m`` is one more than the number of shingles a containing document may
 lack.  A containing document must hold at least one of them, so documents are
 searched only for sketch hashes, and none is missed.  Documents found that way
-are then checked shingle by shingle.
+are then checked shingle by shingle.  An item shorter than a shingle is searched
+among the documents' runs of as many words as it has.
 """
 
 from __future__ import annotations
@@ -56,8 +57,9 @@ def find_contaminated(
 ) -> DataFrame:
     """Return ``(id, text_mark, item, shared, shingles, containment)`` per contained item.
 
-    Only pairs whose containment reaches ``threshold`` appear.  Texts with
-    fewer than ``shingle_words`` words form a single shingle; texts without
+    Only pairs whose containment reaches ``threshold`` appear.  Items with
+    fewer than ``shingle_words`` words form a single shingle, so an item of
+    one word is contained in every document that has the word.  Texts without
     words contain and match nothing.  Repeated rows are reported once.
     """
     def text_of(run: list[Column]) -> Column:
@@ -68,12 +70,17 @@ def find_contaminated(
 
     pieces = stage(
         with_words(items, item_text_col, F.col(item_col).alias("item"))
-        .select("item", F.explode(F.arrays_zip(
+        .select("item", F.least(F.size("words"), F.lit(shingle_words)).alias("width"), F.explode(F.arrays_zip(
             shingles(shingle_words, text_of).alias("shingle"), shingles(shingle_words, hash_of).alias("hash")
         )).alias("s"))
-        .select("item", "s.shingle", "s.hash").distinct(),
+        .select("item", "width", "s.shingle", "s.hash").distinct(),
         "item-shingles",
     )
+    widths = sorted({shingle_words} | {row["width"] for row in pieces.select("width").distinct().collect()})
+
+    def document_runs(make) -> Column:
+        return F.concat(*[shingles(width, make) for width in widths])
+
     sizes = pieces.groupBy("item").agg(F.count("*").alias("shingles"))
     lacking = F.floor(F.lit(1 - threshold + 1e-9) * F.col("shingles"))
     ranked = pieces.join(sizes, "item").withColumn(
@@ -84,7 +91,7 @@ def find_contaminated(
     named = [F.col(id_col).alias("id"), text_mark(F.col(text_col)).alias("mark")]
     suspects = stage(
         with_words(docs, text_col, *named)
-        .select("id", "mark", F.explode(shingles(shingle_words, hash_of)).alias("hash"))
+        .select("id", "mark", F.explode(document_runs(hash_of)).alias("hash"))
         .where(F.col("hash") <= F.lit(highest).cast("long"))
         .join(_small(sketch), "hash", "left_semi")
         .select("id", "mark").distinct(),
@@ -97,7 +104,7 @@ def find_contaminated(
     )
     found = (
         with_words(checked, "text", F.col("id"), F.col("mark"))
-        .select("id", "mark", F.explode(shingles(shingle_words, text_of)).alias("shingle"))
+        .select("id", "mark", F.explode(document_runs(text_of)).alias("shingle"))
         .join(_small(pieces).select("item", "shingle"), "shingle")
         .distinct()
         .groupBy("id", "mark", "item").agg(F.count("*").alias("shared"))

@@ -79,6 +79,14 @@ def test_contained_items_are_found_in_long_texts(spark):
     assert decontamination.find_contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_texts(spark):
+    docs = documents(spark, ["bright owls", " ".join(WORDS), "owls bright " * 5, "owls", None])
+    items = spark.createDataFrame([(1, "Bright owls"), (2, "walks under seven bright"), (3, "hills")], "item_id long, text string")
+    found = decontamination.find_contaminated(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 1), (1, 2), (1, 3), (2, 1)]
+    assert {(r.shared, r.shingles) for r in found} == {(1, 1)}
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(60, 16))
