@@ -61,6 +61,10 @@ def find_contaminated(
     fewer than ``shingle_words`` words form a single shingle, so an item of
     one word is contained in every document that has the word.  Texts without
     words contain and match nothing.  Repeated rows are reported once.
+
+    Every different text is searched on its own: an item id with several
+    texts gets a row for each one contained, and texts without an item id are
+    reported with a null one.
     """
     def text_of(run: list[Column]) -> Column:
         return F.concat_ws(" ", *run)
@@ -68,12 +72,13 @@ def find_contaminated(
     def hash_of(run: list[Column]) -> Column:
         return F.xxhash64(*run)
 
+    worded = with_words(items, item_text_col, F.col(item_col).alias("item"))
+    worded = worded.withColumn("key", F.xxhash64("words"))
     pieces = stage(
-        with_words(items, item_text_col, F.col(item_col).alias("item"))
-        .select("item", F.least(F.size("words"), F.lit(shingle_words)).alias("width"), F.explode(F.arrays_zip(
+        worded.select("key", F.least(F.size("words"), F.lit(shingle_words)).alias("width"), F.explode(F.arrays_zip(
             shingles(shingle_words, text_of).alias("shingle"), shingles(shingle_words, hash_of).alias("hash")
         )).alias("s"))
-        .select("item", "width", "s.shingle", "s.hash").distinct(),
+        .select("key", "width", "s.shingle", "s.hash").distinct(),
         "item-shingles",
     )
     widths = sorted({shingle_words} | {row["width"] for row in pieces.select("width").distinct().collect()})
@@ -81,10 +86,10 @@ def find_contaminated(
     def document_runs(make) -> Column:
         return F.concat(*[shingles(width, make) for width in widths])
 
-    sizes = pieces.groupBy("item").agg(F.count("*").alias("shingles"))
+    sizes = pieces.groupBy("key").agg(F.count("*").alias("shingles"))
     lacking = F.floor(F.lit(1 - threshold + 1e-9) * F.col("shingles"))
-    ranked = pieces.join(sizes, "item").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("item").orderBy("hash"))
+    ranked = pieces.join(sizes, "key").withColumn(
+        "rank", F.row_number().over(Window.partitionBy("key").orderBy("hash"))
     )
     sketch = stage(ranked.where(F.col("rank") <= lacking + 1).select("hash").distinct(), "item-sketches")
     highest = sketch.select(F.max("hash")).first()[0]
@@ -105,12 +110,13 @@ def find_contaminated(
     found = (
         with_words(checked, "text", F.col("id"), F.col("mark"))
         .select("id", "mark", F.explode(document_runs(text_of)).alias("shingle"))
-        .join(_small(pieces).select("item", "shingle"), "shingle")
+        .join(_small(pieces).select("key", "shingle"), "shingle")
         .distinct()
-        .groupBy("id", "mark", "item").agg(F.count("*").alias("shared"))
+        .groupBy("id", "mark", "key").agg(F.count("*").alias("shared"))
     )
     containment = F.col("shared") / F.col("shingles")
-    return found.join(sizes, "item").where(containment >= threshold - 1e-9).select(
+    listed = sizes.join(worded.select("item", "key").distinct(), "key")
+    return found.join(listed, "key").where(containment >= threshold - 1e-9).select(
         F.col("id").alias(id_col), F.col("mark").alias("text_mark"), F.col("item").alias(item_col),
         "shared", "shingles", containment.alias("containment"),
     )

@@ -87,6 +87,15 @@ def test_items_shorter_than_a_shingle_are_found_inside_longer_texts(spark):
     assert {(r.shared, r.shingles) for r in found} == {(1, 1)}
 
 
+def test_items_without_an_id_or_with_a_shared_one_are_found(spark):
+    first, second, third = " ".join(WORDS[:8]), " ".join(WORDS[8:]), " ".join(reversed(WORDS))
+    docs = documents(spark, [first + " end", second, third, "lamp"])
+    items = spark.createDataFrame([(1, first), (1, second), (1, second.upper()), (None, third)], "item_id long, text string")
+    found = decontamination.find_contaminated(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id or 0) for r in found) == [(0, 1), (1, 1), (2, 0)]
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()] == [3]
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(60, 16))
