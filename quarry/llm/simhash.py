@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.staging import stage, text_mark, without_rows
+from quarry.llm.staging import stage, text_mark
 
 _HASH_SEED = 42
 _BLOCK = 1 << 16
+_BROADCAST_ROWS = 1_000_000  # one number a row: some tens of megabytes
 _BYTE_OFFSETS = 256 * np.arange(8)
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 
@@ -253,14 +254,36 @@ def near_duplicate_groups(
     )
 
 
-def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+def keep_one_per_group(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3
+) -> DataFrame:
+    """Keep one document of each near-duplicate group, the one with the smallest id.
 
-    Columns stay as they are.  A row with a null id goes when its group has a
-    named document; rows that repeat both id and text stay or go together.
+    Columns stay as they are.  Of rows that share the smallest id, and of a
+    group without any id, one row stays.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, **settings)
-    dropped = groups.where(
-        F.col("component_id").isNotNull() & ~F.col("component_id").eqNullSafe(F.col(id_col))
-    ).select(F.col(id_col).alias("id"), F.col("text_mark").alias("mark"))
-    return without_rows(docs, dropped, id_col, text_col)
+    # Rows can repeat in full, so each gets a number, written down to stay the same.
+    numbered = stage(
+        docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents"
+    )
+    marked = stage(
+        numbered.select(
+            "row", F.col("doc")[id_col].alias("id"), fingerprint(F.col("doc")[text_col], shingle_words).alias("print")
+        ),
+        "fingerprints",
+    )
+    firsts = stage(
+        marked.groupBy("print").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")),
+        "distinct-fingerprints",
+    )
+    linked = connected_components(close_fingerprints(firsts.select("print"), max_bits))
+    kept = (
+        firsts.join(linked, F.col("print") == F.col("node"), "left")
+        .groupBy(F.coalesce("component", "print").alias("root"))
+        .agg(F.min("first").alias("first"))
+        .select("first.row")
+    )
+    dropped = stage(marked.select("row").join(kept, "row", "left_anti"), "dropped")
+    if dropped.count() <= _BROADCAST_ROWS:
+        dropped = F.broadcast(dropped)
+    return numbered.join(dropped, "row", "left_anti").select("doc.*")

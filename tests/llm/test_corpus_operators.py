@@ -228,3 +228,10 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 4, 5, 8]
     assert simhash.keep_one_per_group(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_when_ids_repeat_or_are_missing(spark):
+    other = " ".join(WORDS)
+    rows = [(7, LONG), (7, LONG), (9, LONG), (None, LONG), (None, other), (None, other)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, other), (7, LONG)]
