@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
-    byte_bpe, decontamination, embedding_links, quality, secret_scan, sharding, simhash, toxicity, url_filter,
+    byte_bpe, decontamination, embedding_links, quality, secret_scan, sharding, simhash, token_alignment, toxicity,
+    url_filter,
 )
 from quarry.sources.tables import read_table
 
@@ -103,9 +104,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(condition) -> Column:
         return F.size(F.filter("findings", condition)).cast("long")
 
+    def of_kind(kind: int) -> Column:
+        return count(lambda f: f["kind"] == kind).alias(f"n_{secret_scan.KINDS[kind]}")
+
     found = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"))
     return found.select(
-        "doc_id", *[count(lambda f, k=k: f["kind"] == k).alias(f"n_{secret_scan.KINDS[k]}") for k in range(3)],
+        "doc_id", *[of_kind(kind) for kind in range(3)],
         F.sha2(listed(F.filter("findings", lambda f: f["kind"] < 3)), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
         count(lambda f: ~f["shared"]).alias("n_live"), count(lambda f: f["shared"]).alias("n_shared"),
@@ -126,3 +130,12 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document (three-word shingles, three bits)."""
     return simhash.near_duplicate_groups(read_table(spark, data_dir, "documents")).drop("text_mark")
+
+
+def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the piece tokens of every document line up, with a digest of their groups."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(
+        read_table(spark, data_dir, "documents"), os.path.join(tokenizers, "byte_bpe_50k.json"),
+        os.path.join(tokenizers, "piece_bpe_32k.model"), digest=True,
+    ).withColumnRenamed("groups", "groups_sha256")
