@@ -134,8 +134,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the byte-level and the piece tokens of every document line up, with a digest of their groups."""
-    tokenizers = os.environ["TOKENIZER_DIR"]
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return token_alignment.align_tokens(
-        read_table(spark, data_dir, "documents"), os.path.join(tokenizers, "byte_bpe_50k.json"),
-        os.path.join(tokenizers, "piece_bpe_32k.model"), digest=True,
+        read_table(spark, data_dir, "documents"), ranks_path(), pieces, digest=True
     ).withColumnRenamed("groups", "groups_sha256")

@@ -38,6 +38,8 @@ from pyspark.sql.types import (
 
 from quarry.llm.staging import stage
 
+# How the byte-level tokenizer parts a text before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _MEMORY = 300_000  # pieces remembered per Python worker
 _BATCH_CHARS = 1 << 16
@@ -83,25 +85,21 @@ class PieceAligner:
     a token pair (A id times 2^32 plus B id) and how often it is linked.
     """
 
-    def __init__(self, byte_level_path: str, piece_model_path: str):
+    def __init__(self, ranks_path: str, piece_model_path: str):
         import sentencepiece
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        from quarry.llm.byte_bpe import byte_alphabet
+        from quarry.llm.byte_bpe import read_ranks
 
-        self.a = Tokenizer.from_file(byte_level_path)
-        self.a.encode_special_tokens = True
+        ranks = read_ranks(ranks_path)
+        self.a = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_model_path)
-        spelled = {letter: byte for byte, letter in enumerate(byte_alphabet())}
-        # Added tokens are stored as plain text, not in the byte alphabet.
-        self.a_bytes = [
-            bytes(map(spelled.get, token)) if all(c in spelled for c in token) else token.encode()
-            for token in map(self.a.id_to_token, range(self.a.get_vocab_size()))
-        ]
+        self.a_bytes = {rank: token for token, rank in ranks.items()}
         self.b_bytes = []
         for piece in map(self.b.id_to_piece, range(self.b.get_piece_size())):
             byte = _BYTE_PIECE.fullmatch(piece)
             self.b_bytes.append(bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode())
+        self.digits = list(map(str, range(max(max(ranks.values()) + 1, len(self.b_bytes)))))
         self.forget()
 
     def forget(self) -> None:
@@ -111,74 +109,81 @@ class PieceAligner:
         self.sizes: list[tuple[int, int, int, int]] = []
         self.links: list[bytes] = []
 
-    def _add(self, piece: str, groups: list[str] | None, sizes=(0, 0, 0, 0), links: bytes = b"") -> None:
-        (self.numbers if _is_plain(piece) else self.loose)[piece] = len(self.groups)
-        self.groups.append(None if groups is None else ";".join(groups))
+    def _add(self, known: dict[str, int], piece: str, groups: str | None, sizes: tuple, links: bytes) -> None:
+        known[piece] = len(self.groups)
+        self.groups.append(groups)
         self.sizes.append(sizes)
         self.links.append(links)
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: list[str], known: dict[str, int]) -> None:
         """Encode and align new pieces as one text; all its inner piece ends are shared ends."""
         text = " ".join(pieces)
-        a_ids = self.a.encode(" " + text, add_special_tokens=False).ids
+        a_ids = self.a.encode_ordinary(" " + text)
         b_ids = self.b.encode(text)
         whole = b" " + text.encode()
         a_parts, b_parts = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
         if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
             if len(pieces) == 1:
-                self._add(pieces[0], None)
+                self._add(known, pieces[0], None, (0, 0, 0, 0), b"")
             else:  # find the pieces that do not come back
                 half = len(pieces) // 2
-                self._learn(pieces[:half])
-                self._learn(pieces[half:])
+                self._learn(pieces[:half], known)
+                self._learn(pieces[half:], known)
             return
         a_ends, b_ends = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
-        ranks = iter(aligned_ranks(a_ends, b_ends))
+        ranks, digits = iter(aligned_ranks(a_ends, b_ends)), self.digits
         a0 = b0 = end = 0
         for piece in pieces:
             end += 1 + len(piece.encode())
             first_a, first_b = a0, b0
-            groups, linked, n_links = [], array("q"), 0
+            groups, linked, n_links = [], [], 0
             for a1, b1 in ranks:
                 a1, b1 = a1 + 1, b1 + 1
-                if a1 - a0 == 1 == b1 - b0:
-                    groups.append(f"{a_ids[a0]}|{b_ids[b0]}")
-                    linked.extend((a_ids[a0] << 32 | b_ids[b0], 1))
-                    n_links += 1
+                links = (a1 - a0) * (b1 - b0)
+                if links == 1:
+                    a, b = a_ids[a0], b_ids[b0]
+                    groups.append(f"{digits[a]}|{digits[b]}")
+                    linked += (a << 32 | b, 1)
                 else:
                     left, right = a_ids[a0:a1], b_ids[b0:b1]
-                    groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-                    right_times = Counter(right).items()
-                    for a, n in Counter(left).items():
-                        for b, m in right_times:
-                            linked.extend((a << 32 | b, n * m))
-                    n_links += (a1 - a0) * (b1 - b0)
+                    groups.append(f"{','.join([digits[a] for a in left])}|{','.join([digits[b] for b in right])}")
+                    if links <= 16:
+                        for a in left:
+                            for b in right:
+                                linked += (a << 32 | b, 1)
+                    else:  # long groups repeat tokens
+                        right = Counter(right).items()
+                        for a, n in Counter(left).items():
+                            for b, m in right:
+                                linked += (a << 32 | b, n * m)
+                n_links += links
                 a0, b0 = a1, b1
                 if a_ends[a0 - 1] == end:
                     break
-            self._add(piece, groups, (a0 - first_a, b0 - first_b, len(groups), n_links), linked.tobytes())
+            sizes = (a0 - first_a, b0 - first_b, len(groups), n_links)
+            self._add(known, piece, ";".join(groups), sizes, array("q", linked).tobytes())
 
-    def pieces_of(self, text: str) -> np.ndarray:
+    def pieces_of(self, text: str) -> list[int]:
         """Numbers of the pieces that make up a text."""
-        pieces, loose = text.split(" "), self.loose
-        fresh = [p for p in dict.fromkeys(pieces) if p not in self.numbers]
+        pieces, known = text.split(" "), self.numbers
+        fresh = [p for p in dict.fromkeys(pieces) if p not in known]
         if not all(map(_is_plain, fresh)):
             pieces = _CUT.split(text)
-            fresh = [p for p in dict.fromkeys(pieces) if p not in self.numbers and p not in loose]
+            fresh = [p for p in dict.fromkeys(pieces) if p not in known]
+            for piece in fresh:  # white space at an end must not meet another piece
+                if not _is_plain(piece) and piece not in self.loose:
+                    self._learn([piece], self.loose)
+            fresh = [p for p in fresh if p not in self.loose]
         batch, size = [], 0
         for piece in fresh:
-            if not _is_plain(piece):
-                self._learn([piece])  # its white space must not meet another piece
-                continue
             batch.append(piece)
             size += len(piece)
             if size > _BATCH_CHARS:
-                self._learn(batch)
+                self._learn(batch, self.numbers)
                 batch, size = [], 0
         if batch:
-            self._learn(batch)
-        known = self.numbers
-        return np.array([known[p] if p in known else loose[p] for p in pieces])
+            self._learn(batch, self.numbers)
+        return [self.numbers[p] if p in self.numbers else self.loose[p] for p in pieces]
 
 
 def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -187,33 +192,37 @@ def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
-def summarise_block(documents: list[np.ndarray], links: list[bytes]) -> tuple[list[np.ndarray], dict]:
-    """Renumber the pieces of a block and count in how many documents each pair is linked."""
+def summarise_block(aligner: PieceAligner, documents: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, dict]:
+    """Renumber the pieces of a block, add up each document's sizes, and count the documents that link a pair."""
     used, spots = np.unique(np.concatenate(documents), return_inverse=True)
-    packed = [links[i] for i in used]
+    used, spots = used.tolist(), spots.astype("int32")
+    firsts = np.cumsum([0, *map(len, documents)])[:-1]
+    renumbered = np.split(spots, firsts[1:])
+    totals = np.add.reduceat(np.array([aligner.sizes[i] for i in used])[spots], firsts)
+    packed = [aligner.links[i] for i in used]
     table = np.frombuffer(b"".join(packed), dtype=np.int64).reshape(-1, 2)
     sizes = np.array([len(p) // 16 for p in packed], dtype=np.int64)
     starts = np.cumsum(sizes) - sizes
     pairs, link = np.unique(table[:, 0], return_inverse=True)
     held = np.zeros(len(pairs), dtype=np.int32)
-    renumbered = np.split(spots, np.cumsum([len(d) for d in documents])[:-1])
     for pieces in renumbered:
         own = np.unique(pieces)
         held[np.unique(link[_spans(starts[own], sizes[own])])] += 1
-    return renumbered, {
+    return renumbered, totals, {
         "pairs": pairs, "held": held, "link": link.astype("int32").tobytes(),
         "times": table[:, 1].tobytes(), "sizes": sizes.astype("int32").tobytes(),
     }
 
 
 def align_tokens(
-    docs: DataFrame, byte_level_path: str, piece_model_path: str, id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, ranks_path: str, piece_model_path: str, id_col: str = "doc_id", text_col: str = "text",
     digest: bool = False,
 ) -> DataFrame:
     """Return the aligned token groups of every document, one row per input row.
 
-    A is the byte-level tokenizer, given the text with a space in front; B is
-    the piece model, which adds that space itself.  Both files must be readable
+    A is the byte-level tokenizer of a ``.tiktoken`` rank file, given the text
+    with a space in front; B is the SentencePiece model, which adds that space
+    itself.  Strings of special tokens are plain text to both.  Both files must be readable
     on every executor.  ``groups`` lists the groups as ``a1,a2|b1;a3|b2,b3``;
     with ``digest`` it is the lower-case hex SHA-256 of that string, which
     keeps large results small.  ``n_a``, ``n_b``, ``n_groups`` and ``n_links``
@@ -237,19 +246,18 @@ def align_tokens(
     names = [f.name for f in fields]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = PieceAligner(byte_level_path, piece_model_path)
+        aligner = PieceAligner(ranks_path, piece_model_path)
         part, number, place = TaskContext.get().partitionId() << 32, 0, 0
         rows: list[dict] = []
+        aligned: list[dict] = []
         documents: list[np.ndarray] = []
         waiting, id_type = 0, None
 
         def close() -> pa.RecordBatch:
             if documents:
-                renumbered, summary = summarise_block(documents, aligner.links)
-                filled = iter(renumbered)
-                for row in rows:
-                    if row["n_a"]:
-                        row["pieces"] = next(filled).astype("int32").tobytes()
+                renumbered, totals, summary = summarise_block(aligner, documents)
+                for row, pieces, total in zip(aligned, renumbered, totals.tolist()):
+                    row |= dict(zip(("n_a", "n_b", "n_groups", "n_links"), total), pieces=pieces.tobytes())
                 rows.append({"block": part + number, **summary})
             kinds = [
                 pa.int64(), pa.int64(), id_type, *[pa.int64()] * 4, pa.string(), pa.binary(), pa.list_(pa.int64()),
@@ -270,17 +278,16 @@ def align_tokens(
                     pieces = aligner.pieces_of(text)
                     groups = [aligner.groups[i] for i in pieces]
                     if None not in groups:
-                        totals = np.array([aligner.sizes[i] for i in pieces]).sum(axis=0).tolist()
-                        row |= dict(zip(("n_a", "n_b", "n_groups", "n_links"), totals))
                         listed = ";".join(groups)
                         row["groups"] = sha256(listed.encode()).hexdigest() if digest else listed
-                        documents.append(pieces)
+                        aligned.append(row)
+                        documents.append(np.array(pieces))
                         waiting += len(pieces)
                 rows.append(row)
                 full = len(aligner.groups) > _MEMORY
                 if full or waiting >= _BLOCK_PIECES or len(rows) >= 100_000:
                     yield close()
-                    rows, documents, waiting, number = [], [], 0, number + 1
+                    rows, aligned, documents, waiting, number = [], [], [], 0, number + 1
                     if full:
                         aligner.forget()
         if rows:
