@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
-    byte_bpe, decontamination, embedding_links, quality, secret_scan, sharding, simhash, token_alignment, toxicity,
-    url_filter,
+    byte_bpe, collocations, decontamination, embedding_links, graph_search, quality, secret_scan, sharding, simhash,
+    token_alignment, toxicity, url_filter,
 )
 from quarry.sources.tables import read_table
 
@@ -132,6 +132,16 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(read_table(spark, data_dir, "documents")).drop("text_mark")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings, by inner product, of every one whose id is divisible by 20."""
+    return graph_search.nearest_by_product(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two to four words in each language."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
+
+
 def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the byte-level and the piece tokens of every document line up, with a digest of their groups."""
     pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -26,6 +26,14 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stage_parts(df: DataFrame, name: str, part: str) -> DataFrame:
+    """Like ``stage``, in one folder per value of ``part``, so that a filter on it reads only its rows."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/staged/{name}-{uuid.uuid4().hex}"
+    df.write.partitionBy(part).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def without_rows(docs: DataFrame, dropped: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``docs`` without the rows named in ``dropped`` (columns ``id`` and ``mark``).
 
