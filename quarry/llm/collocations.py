@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from quarry.llm.staging import stage, stage_parts
 
 _NEVER = 255
-_FLUSH_WORDS = 2_000_000  # words counted together in a task
+_FLUSH_WORDS = 4_000_000  # words counted together in a task
 _CHUNK = 1 << 22  # bytes of a text that are parted at a time
 _GAP = 1  # number of the end of a piece; words follow, 0 is nothing
 
@@ -169,7 +169,7 @@ def count_phrases(
                     if size >= _FLUSH_WORDS:
                         yield from flush()
                         waiting, size = defaultdict(list), 0
-                        if len(words) > _FLUSH_WORDS // 4:
+                        if len(words) > _FLUSH_WORDS // 8:
                             words = Words()
             yield from flush()
 
@@ -177,13 +177,14 @@ def count_phrases(
 
     @F.pandas_udf("int")
     def slot_of(langs: pd.Series, phrases: pd.Series) -> pd.Series:
-        slots = []
-        for lang, phrase in zip(langs, phrases):
-            mixed = np.array([xxhash.xxh64_intdigest(lang.encode())], np.uint64)
-            for word in phrase.encode().split(b" "):
-                mixed = _mix(mixed, np.array([xxhash.xxh64_intdigest(word)], np.uint64))
-            slots.append(int(_slot(mixed, table_bits)[0]))
-        return pd.Series(slots, dtype="int32")
+        listed = [phrase.encode().split(b" ") for phrase in phrases]
+        sizes = np.array([len(words) for words in listed])
+        mixed = np.array([xxhash.xxh64_intdigest(lang.encode()) for lang in langs], np.uint64)
+        for i in range(sizes.max(initial=0)):
+            longer = sizes > i
+            words = [xxhash.xxh64_intdigest(words[i]) for words in listed if len(words) > i]
+            mixed[longer] = _mix(mixed[longer], np.array(words, np.uint64))
+        return pd.Series(_slot(mixed, table_bits), dtype="int32")
 
     frequent, scan, news, open_counts, totals = [], 0, -1, None, None
     while scan <= news + cycle:
@@ -264,8 +265,13 @@ def mine_collocations(
     around = inner.groupBy("lang", "phrase").agg(F.max("f").alias("around"))
     share = F.expr(f"100BD * cast(around as decimal(19, 0)) >= {int(absorbed_percent)}BD * cast(a as decimal(19, 0))")
     kept = scored.join(around, ["lang", "phrase"], "left").where(~F.coalesce(share, F.lit(False)))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = [F.desc("cut.score"), F.desc("a"), F.col("phrase")]
+    # The best of each strand first, so that no task ranks a whole language.
+    strands = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*order)
+    best = kept.withColumn("rank", F.row_number().over(strands)).where(F.col("rank") <= top)
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(
+        F.col("rank") <= top
+    )
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n",
         F.col("cut.score").alias("score"),
