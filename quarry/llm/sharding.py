@@ -75,17 +75,17 @@ def plan_loads(
 
 def assign_shards(
     rows: DataFrame, key: str, shards: int, virtual_nodes: int = 64, strands: int = 16,
-    slack: float = 0.0,
+    slack: float = 0.0, cells: int = 8192,
 ) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard).
 
-    With ``slack`` 0 the shards' row counts differ by at most one; a larger
+    The ring has the same ``cells`` whatever the number of shards, so a key
+    keeps its place when shards are added.  With ``slack`` 0 the shards' row counts differ by at most one; a larger
     value lets each hold up to ``1 + slack`` times its even part, so fewer
     rows leave their home shard.  The rows are written to the checkpoint
     folder once, so pass only the columns to keep.  Null keys form one key;
     repeated rows are assigned one by one.  An empty input gives no rows.
     """
-    cells = 8 * shards * virtual_nodes
     spot = F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row")
     placed = stage(
         rows.select(
