@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.track_docs import with_doc_fields
 from quarry.operators.firsts import latest_by
+from quarry.operators.fuzzy import closest_texts
 from quarry.operators.knn import nearest_neighbours
 from quarry.plans import tracks
 from quarry.session import workspace
@@ -235,3 +236,22 @@ def approx_top_requested_songs(spark: SparkSession, data_dir: str, n: int = 20)
 
     labels = requests(spark, data_dir).where(F.col("artists_song").isNotNull()).select("artists_song")
     return heavy_hitters(labels, "artists_song", n).withColumnRenamed("item", "artists_song")
+
+
+def seed_label_suggestions(spark: SparkSession, data_dir: str, max_edits: int = 3) -> DataFrame:
+    """For each requested label that no valid track carries: the label most
+    likely meant, at most ``max_edits`` typing errors away.
+
+    Case and surrounding spaces do not count as errors.
+    """
+    key = F.lower(F.trim("artists_song")).alias("key")
+    labels = saved_labels(spark, data_dir)
+    asked = requests(spark, data_dir).where(F.col("artists_song").isNotNull())
+    unknown = publish_and_read(
+        asked.groupBy("artists_song").agg(F.count(F.lit(1)).alias("requests"))
+        .join(labels, "artists_song", "left_anti").select("artists_song", "requests", key),
+        workspace(spark, "recommend", "unknown_labels"),
+    )
+    known = labels.select(key, "artists_song").groupBy("key").agg(F.min("artists_song").alias("suggestion"))
+    close = closest_texts(unknown.select("key").distinct(), known, "key", "suggestion", max_edits)
+    return unknown.join(close, "key", "left").select("artists_song", "requests", "suggestion", "edits")

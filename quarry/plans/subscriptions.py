@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators.pivots import share_of_total
 from quarry.session import workspace
 from quarry.sources.delimited import read_export, write_export
-from quarry.sources.sinks import publish, read_current
+from quarry.sources.sinks import publish, publish_and_read, read_current
 from quarry.sources.tables import read_table
 
 
@@ -67,3 +67,49 @@ def subscriptions_plan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("monthly_fee").alias("fee_total"),
     )
     return share_of_total(summary, "fee_total")
+
+
+def table_changes(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
+    """Rows in which ``source`` and ``copy`` differ, matched by a unique ``key``.
+
+    Returns the key, ``change`` ('added', 'removed' or 'changed'), the names of
+    the differing columns in table order (null unless changed) and the source
+    row as ``new``.  Null equals null and differs from every value.
+    """
+    columns = [c for c in source.columns if c != key]
+    row = F.struct(*[F.col(c) for c in source.columns])
+    new = source.select(F.col(key).alias("new_key"), row.alias("new"))
+    old = copy.select(F.col(key).alias("old_key"), row.alias("old"))
+    both = new.join(old, F.col("new_key").eqNullSafe(F.col("old_key")), "full")
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in columns
+    ]))
+    change = (
+        F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+        .when(F.size(differing) > 0, "changed")
+    )
+    return both.select(
+        F.when(F.col("new").isNull(), F.col("old_key")).otherwise(F.col("new_key")).alias(key),
+        change.alias("change"), F.when(change == "changed", differing).alias("changed_columns"), "new",
+    ).where(F.col("change").isNotNull())
+
+
+def incremental_copy(source: DataFrame, dest: str, key: str) -> DataFrame:
+    """Bring the copy at ``dest`` up to date and return what changed.
+
+    The changes are written first, so the source is read once; the new copy
+    is the old one with them applied, and is served once it is complete.
+    Without changes the served copy stays.
+    """
+    spark = source.sparkSession
+    copy = read_current(spark, dest)
+    changes = publish_and_read(table_changes(source, copy, key), f"{dest}_changes")
+    if not changes.isEmpty():
+        same = copy[key].eqNullSafe(changes[key])
+        publish(
+            copy.join(changes, same, "left_anti").unionByName(
+                changes.where(F.col("new").isNotNull()).select("new.*")
+            ),
+            dest,
+        )
+    return changes.select(key, "change", "changed_columns")

@@ -21,7 +21,7 @@ from quarry.operators.pca import (
 )
 from quarry.session import workspace
 from quarry.sources.sinks import (
-    current_version, file_system, new_version_name, publish, publish_and_read, read_current,
+    committed_versions, current_version, file_system, new_version_name, publish, publish_and_read, read_current,
 )
 from quarry.sources.tables import read_table
 
@@ -280,7 +280,12 @@ def build_index(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Fit and write a complete index under ``root``: verdicts, quarantine,
     feature model, centres and the clustered index table.  Returns the index
     as written."""
-    valid = validated(spark, data_dir, root)
+    return build_index_of(validated(spark, data_dir, root), root)
+
+
+def build_index_of(valid: DataFrame, root: str) -> DataFrame:
+    """Fit and write feature model, centres and clustered index of valid tracks."""
+    spark = valid.sparkSession
     model = fit_model(valid)
     scores = project(valid, model).persist()
     centres = fit_kmeans(scores, "scores", k=CLUSTERS, seed=SEED)
@@ -330,6 +335,52 @@ def refresh_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index
 
 
+def add_to_index(new: DataFrame, build: str) -> DataFrame:
+    """Place valid tracks in the index under ``build`` with its saved models.
+
+    Nothing is fitted, so no other track's score or cluster changes.  Tracks
+    whose id the index already has are left as they are.  Additions are kept
+    beside the index, so adding costs what is added.  Returns the index rows
+    of ``new`` with the distance to their centre.
+    """
+    spark = new.sparkSession
+    model = FeatureModel.from_table(read_current(spark, f"{build}/feature_model"))
+    centres = load_centres(spark, f"{build}/centres")
+    near = centres.nearest(F.col("scores"))
+    placed = project(new, model).join(indexed_tracks(spark, build), "id", "left_anti").select(
+        "id", "artists_song", near["index"].cast("int").alias("cluster"), "scores"
+    )
+    publish(placed, f"{build}/additions")
+    spots = spark.createDataFrame(list(enumerate(centres.centres)), "cluster int, centre array<double>")
+    return indexed_tracks(spark, build).join(new.select("id"), "id", "left_semi").join(
+        F.broadcast(spots), "cluster"
+    ).select(
+        "id", "artists_song", "scores", "cluster", distance(F.col("scores"), F.col("centre"), COMPONENTS).alias("dist")
+    )
+
+
+def indexed_tracks(spark: SparkSession, build: str) -> DataFrame:
+    """Every track of the index under ``build``, later additions included."""
+    index = read_current(spark, f"{build}/index")
+    added = committed_versions(spark, f"{build}/additions")
+    return index.unionByName(spark.read.schema(index.schema).parquet(*added)) if added else index
+
+
+def index_new_tracks(spark: SparkSession, data_dir: str, new_year: int = 2024) -> DataFrame:
+    """Add the tracks released from ``new_year`` on to the index of the older ones.
+
+    The older tracks' models are fitted and saved only when there are none.
+    """
+    root = f"{index_root(spark, data_dir)}/before-{new_year}"
+    valid = valid_tracks(spark, data_dir)
+    build = served_build(spark, root)
+    if build is None:
+        build = f"{root}/builds/{new_version_name()}"
+        build_index_of(publish_and_read(valid.where(F.col("year") < new_year), f"{build}/tracks"), build)
+        publish(spark.createDataFrame([(build,)], "build string"), f"{root}/served")
+    return add_to_index(valid.where(F.col("year") >= new_year), build)
+
+
 def track_cluster_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, write and serve the clustered index."""
     return refresh_index(spark, data_dir)
