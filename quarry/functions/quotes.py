@@ -44,13 +44,16 @@ def _object(text: Column, fields: list[str]) -> Column:
 def single_object(text: Column, fields: str) -> Column:
     """The one JSON object ``text`` consists of, or null when it is anything else.
 
-    Read as a list of one entry, so text after the object, a second object or
-    single quotes do not pass for an object.
+    Read as a list in which a marked entry follows it, so text after the
+    object, a second object or single quotes do not pass for an object: the
+    list then ends before the mark or has another entry in front of it.
     """
     entries = F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>", {"allowSingleQuotes": "false"}
+        F.concat(F.lit("["), text, F.lit(',{"__end":"1"}]')), f"array<struct<{fields}, __end: string>>",
+        {"allowSingleQuotes": "false"},
     )
-    return F.when(F.size(entries) == 1, F.get(entries, 0))
+    whole = (F.size(entries) == 2) & (F.get(entries, 1)["__end"] == "1")
+    return F.when(whole, F.get(entries, 0))
 
 
 def parse_levels(df: DataFrame, body: str = "body") -> DataFrame:

@@ -153,14 +153,17 @@ def nearest_neighbours(
         placed = waiting.join(crowds, place).withColumn(
             "__piece", F.pmod(F.xxhash64(seed_col), F.col("__pieces")).cast("int")
         ).drop("__pieces")
+        # The cells around each occupied one are listed, so a candidate is joined
+        # once, by its own cell, and copied only to blocks that have seeds.
+        own = [f"__own{j}" for j in range(m)]
+        around = crowds.select(*place, "__pieces", F.explode(offsets).alias("__off")).select(
+            *place, "__pieces",
+            *[(F.col(name) + F.get("__off", j)).alias(own[j]) for j, name in enumerate(cells)],
+        )
         copies = cands.select(
             F.col(id_col), F.col(vector).alias("__cv"), *gcols,
-            *[c.alias(f"__own{j}") for j, c in enumerate(_cells(vector, m, w))],
-            F.explode(offsets).alias("__off"),
-        ).select(
-            id_col, "__cv", *gcols,
-            *[(F.col(f"__own{j}") + F.get("__off", j)).alias(name) for j, name in enumerate(cells)],
-        ).join(crowds, place).select(
+            *[c.alias(name) for c, name in zip(_cells(vector, m, w), own)],
+        ).join(around, [*gcols, *own]).select(
             id_col, "__cv", *place,
             F.explode(F.sequence(F.lit(0), F.col("__pieces") - 1)).alias("__piece"),
         )

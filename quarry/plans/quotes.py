@@ -70,12 +70,18 @@ def requested_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_history_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every landed response; write the typed history and put the
     undecodable bodies in a quarantine.  Returns the typed history."""
-    malformed = decoded_responses(spark, data_dir).where(F.col("status") == "malformed")
+    malformed = F.col("status") == "malformed"
+    decoded = publish_and_read(  # each body is decoded once; only undecodable ones are kept
+        decoded_responses(spark, data_dir)
+        .select(*HISTORY_COLUMNS, F.when(malformed, F.col("body")).alias("body"))
+        .dropDuplicates(["fetch_id"]),
+        workspace(spark, "quotes", "decoded"),
+    )
     publish(
-        malformed.select("fetch_id", "symbol", "fetched_at", "body").dropDuplicates(["fetch_id"]),
+        decoded.where(malformed).select("fetch_id", "symbol", "fetched_at", "body"),
         workspace(spark, "quotes", "malformed_bodies"),
     )
-    return publish_and_read(history(spark, data_dir), workspace(spark, "quotes", "history"))
+    return publish_and_read(decoded.select(*HISTORY_COLUMNS), workspace(spark, "quotes", "history"))
 
 
 def quote_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

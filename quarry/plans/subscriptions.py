@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.pivots import share_of_total
 from quarry.session import workspace
-from quarry.sources.delimited import read_export, write_export
+from quarry.sources.delimited import export_lines, write_export
 from quarry.sources.sinks import publish, publish_and_read, read_current
 from quarry.sources.tables import read_table
 
@@ -47,9 +47,13 @@ def subscriptions_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscriptions_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the copy as comma-separated text with a header; return its lines."""
+    """Export the copy as comma-separated text with a header; return its lines.
+
+    A quoted line break stays inside its row's line.
+    """
     rows = source(spark, data_dir)
-    return read_export(rows, write_export(rows, workspace(spark, "subscriptions", "export")))
+    write_export(rows, workspace(spark, "subscriptions", "export"))
+    return export_lines(rows)
 
 
 def subscriptions_plan_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,18 +60,6 @@ def export_lines(df: DataFrame, sep: str = ",") -> DataFrame:
     return header.union(delimited_lines(df, sep))
 
 
-def read_export(df: DataFrame, path: str, sep: str = ",") -> DataFrame:
-    """The export of ``df`` read back as ``line`` rows, the header first.
-
-    Readers take large files first, so the header's own part file is left
-    out and its line put in front.
-    """
-    spark: SparkSession = df.sparkSession
-    header = spark.createDataFrame([(header_line(df, sep),)], "line string")
-    rows = spark.read.text(path).where(~F.col("_metadata.file_name").startswith("part-00000"))
-    return header.union(rows.select(F.col("value").alias("line")))
-
-
 def write_export(df: DataFrame, dest: str, sep: str = ",") -> str:
     """Write the export as a new version of ``dest``; returns its path."""
     return publish(export_lines(df, sep), dest, fmt="text")

@@ -28,7 +28,7 @@ from quarry.session import workspace
 from quarry.sources.exports import (
     TYPED_COLUMNS, classify_lines, parsed_payments, rejected_lines,
 )
-from quarry.sources.sinks import publish_and_read
+from quarry.sources.sinks import current_version, publish, publish_and_read, read_current
 from quarry.streaming.batches import BatchLog, BucketedState, run_available, table_stream
 
 
@@ -280,12 +280,17 @@ def recommend_request_stream(
 ) -> DataFrame:
     """Answer requests as they land against one fixed clustered index.
 
+    The first call saves ``index`` with the stream's state and later calls
+    keep to it, so a refreshed index never mixes with earlier answers.
+
     Each batch's answers are written once under its batch id, so a replayed
     batch adds nothing and a restart resumes after the last finished batch.
     """
     answers = BatchLog(spark, f"{root}/answers")
-    fixed = index.select("id", "artists_song", "cluster", "scores")
-    labels = publish_and_read(recommend.label_index(fixed), f"{root}/labels")
+    if current_version(spark, f"{root}/labels") is None:  # written last
+        saved = publish_and_read(index.select("id", "artists_song", "cluster", "scores"), f"{root}/index")
+        publish(recommend.label_index(saved), f"{root}/labels")
+    fixed, labels = read_current(spark, f"{root}/index"), read_current(spark, f"{root}/labels")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id in answers.committed():
