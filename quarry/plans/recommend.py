@@ -10,7 +10,7 @@ catalogue.  Answers are joined back to the requests at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.track_docs import with_doc_fields
@@ -255,3 +255,26 @@ def seed_label_suggestions(spark: SparkSession, data_dir: str, max_edits: int =
     known = labels.select(key, "artists_song").groupBy("key").agg(F.min("artists_song").alias("suggestion"))
     close = closest_texts(unknown.select("key").distinct(), known, "key", "suggestion", max_edits)
     return unknown.join(close, "key", "left").select("artists_song", "requests", "suggestion", "edits")
+
+
+def similar_artists(spark: SparkSession, data_dir: str, k: int = RESULTS) -> DataFrame:
+    """For every artist, the ``k`` others whose tracks sound most alike.
+
+    An artist is what stands before the first `` - `` of a label and lies at
+    the mean of its tracks' scores.
+    """
+    scored, _ = tracks.saved_model_scores(spark, data_dir)
+    width = tracks.COMPONENTS
+    places = scored.groupBy(F.substring_index("artists_song", " - ", 1).alias("artist")).agg(
+        F.array(*[F.avg(F.get("scores", j)) for j in range(width)]).alias("scores")
+    )
+    places = publish_and_read(places, workspace(spark, "recommender", "artists"))
+    # One more than asked for, as each artist is its own nearest.
+    near = nearest_neighbours(
+        places.withColumnRenamed("artist", "seed"), places, k + 1, width, seed_col="seed", id_col="artist"
+    ).where("artist <> seed")
+    order = Window.partitionBy("seed").orderBy("rank")
+    return near.select(
+        F.col("seed").alias("artist"), F.row_number().over(order).alias("rank"),
+        F.col("artist").alias("similar_artist"), "dist",
+    ).where(F.col("rank") <= k)

@@ -11,8 +11,6 @@ for arriving late.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -29,18 +27,12 @@ from quarry.sources.exports import (
     TYPED_COLUMNS, classify_lines, parsed_payments, rejected_lines,
 )
 from quarry.sources.sinks import current_version, publish, publish_and_read, read_current
-from quarry.streaming.batches import BatchLog, BucketedState, run_available, table_stream
+from quarry.streaming.batches import BatchLog, BucketedState, run_available, source_name, table_stream
 
 
 # --- tax ----------------------------------------------------------------------------------
 
 
-def source_name(data_dir: str) -> str:
-    """Folder name for the state of the streams over ``data_dir``: a second
-    call finds what the first one left and handles only new files."""
-    return "source-" + hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
-
-
 def refresh_tax_report(
     spark: SparkSession, source_dir: str, root: str,
     start=tax.PERIOD_START, end=tax.PERIOD_END, max_files_per_trigger: int | None = None,

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from quarry.operators.periods import between_dates
 from quarry.plans import tax
 from quarry.session import workspace
-from quarry.streaming.batches import BatchLog, run_available, table_stream
-from quarry.streaming.jobs import source_name
+from quarry.streaming.batches import BatchLog, run_available, source_name, table_stream
 
 _FOLDER = re.compile(r"b=(\d+)/a=\w+/run_month=([-\w]+)$")
 RUNS = (

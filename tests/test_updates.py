@@ -5,12 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.functions.quotes import single_object
 from quarry.operators.fuzzy import closest_texts
-from quarry.plans import recommend, subscriptions, tax, tracks
+from quarry.plans import fetches, recommend, subscriptions, tax, tracks
+from quarry.sources.fetch import FETCH_SCHEMA
 from quarry.sources.sinks import committed_versions, publish, read_current
+from quarry.streaming.batches import BatchLog
+from quarry.streaming.jobs import recommend_request_stream
 from quarry.streaming.scheduled import scheduled_refresh
 
 
@@ -160,3 +165,85 @@ def test_new_tracks_join_the_index_without_a_refit(spark, sf_dir):
     for r in list(first.values())[:50]:
         far = [sum((a - b) ** 2 for a, b in zip(r.scores, c)) ** 0.5 for c in centres]
         assert far[r.cluster] == pytest.approx(min(far), abs=1e-9) and r.dist == pytest.approx(min(far), abs=1e-9)
+
+
+def answer(url, timeout, headers):
+    """Made-up service: every third track times out, the others have a name."""
+    key = url.rsplit("/", 1)[1]
+    if sum(key.encode()) % 3 == 0:
+        raise TimeoutError("no answer")
+    return '{"name": "%s", "album": {"images": []}}' % key
+
+
+def test_a_stopped_backfill_goes_on_where_it_ended(spark, sf_dir, tmp_path, monkeypatch):
+    root, write, calls = str(tmp_path / "backfill"), BatchLog.write, []
+
+    def stop_at_second(self, df, batch_id, partition_by=None):
+        calls.append(batch_id)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return write(self, df, batch_id, partition_by)
+
+    settings = {"root": root, "keys_per_batch": 80, "transport": answer}
+    monkeypatch.setattr(BatchLog, "write", stop_at_second)
+    with pytest.raises(RuntimeError, match="stopped"):
+        fetches.backfill_track_metadata(spark, sf_dir, **settings)
+    monkeypatch.undo()
+    got = {r.id: r for r in fetches.backfill_track_metadata(spark, sf_dir, **settings).collect()}
+    usable = {r.id for r in recommend.track_metadata(spark, sf_dir).where("status = 'ok'").collect()}
+    wanted = {r.id for r in tracks.catalogue(spark, sf_dir).select("id").distinct().collect()} - usable
+    assert set(got) == wanted
+    for key, r in got.items():
+        lost = sum(key.encode()) % 3 == 0
+        assert (r.status, r.name, r.image_count) == (("fetch_error", None, 0) if lost else ("ok", key, 0))
+    landed = BatchLog(spark, f"{root}/answers").read_all(spark.createDataFrame([], FETCH_SCHEMA).schema)
+    assert landed.where("body is not null").groupBy("key").count().where("count > 1").isEmpty()
+
+
+def test_similar_artists_match_brute_force(spark, sf_dir):
+    scored, _ = tracks.saved_model_scores(spark, sf_dir)
+    members = {}
+    for r in scored.collect():
+        members.setdefault(r.artists_song.split(" - ")[0], []).append(r.scores)
+    names = sorted(members, key=str.encode)
+    places = np.array([np.mean(members[n], axis=0) for n in names])
+    got = {}
+    for r in recommend.similar_artists(spark, sf_dir).collect():
+        got.setdefault(r.artist, {})[r.rank] = (r.similar_artist, r.dist)
+    assert set(got) == set(names)
+    for i, name in enumerate(names):
+        far = np.linalg.norm(places - places[i], axis=1)
+        far[i] = np.inf
+        assert sorted(got[name]) == list(range(1, min(10, len(names) - 1) + 1)) and name not in {a for a, _ in got[name].values()}
+        assert np.allclose([got[name][k][1] for k in sorted(got[name])], np.sort(far)[:10], atol=1e-9)
+
+
+@pytest.mark.parametrize("end, whole", [("", True), (" \n", True), ("]", False), ("] x", False), (",{}", False), (" {}", False)])
+def test_only_whole_objects_decode(spark, end, whole):
+    row = spark.createDataFrame([('{"a": "1"}' + end,)], "body string")
+    assert (row.select(single_object(F.col("body"), "a: string")["a"]).first()[0] == "1") is whole
+
+
+def test_exported_line_breaks_stay_in_their_row(spark, tmp_path):
+    rows = [(1, "a\nb", None, True), (2, 'say "x"\r\n', None, True), (3, "plain", None, None)]
+    spark.createDataFrame(rows, SUBSCRIPTION).write.parquet(f"{tmp_path}/subscriptions.parquet")
+    lines = [r.line for r in subscriptions.subscriptions_csv_export(spark, str(tmp_path)).collect()]
+    assert lines[0] == "id,plan,fee,active" and len(lines) == 4 and '1,"a\nb",\\N,true' in lines
+
+
+def test_request_stream_keeps_its_first_index(spark, tmp_path):
+    def index(shift):
+        rows = [(f"t{i}", f"song {i}", 0, [float(i * shift)] * 6) for i in range(4)]
+        return spark.createDataFrame(rows, "id string, artists_song string, cluster int, scores array<double>")
+
+    def land(number):
+        spark.createDataFrame(
+            [(number, "song 1", dt.datetime(2024, 1, number))], "request_id long, artists_song string, requested_at timestamp"
+        ).write.parquet(f"{tmp_path}/in/seed_requests-{number}.parquet")
+
+    land(1)
+    recommend_request_stream(spark, f"{tmp_path}/in", index(1), f"{tmp_path}/state").collect()
+    land(2)
+    got = recommend_request_stream(spark, f"{tmp_path}/in", index(5), f"{tmp_path}/state").collect()
+    answers = [sorted((r.rank, r.id, r.dist) for r in got if r.request_id == n) for n in (1, 2)]
+    assert answers[0] == answers[1] and len(answers[0]) == 4
