@@ -9,8 +9,11 @@ cluster id, so an index can be re-derived from the saved centres alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -59,3 +62,91 @@ def fit_kmeans(
     cost = float(model.summary.trainingCost)
     points.unpersist()
     return Centres(centres, cost)
+
+
+def spread_start(sample: np.ndarray, k: int, rng: np.random.Generator, tries: int = 8) -> np.ndarray:
+    """``k`` starting centres from a sample, each likely far from those before it.
+
+    Of ``tries`` draws per centre, the one that lowers the sample's cost most is kept.
+    """
+    centres = [sample[rng.integers(len(sample))]]
+    nearest = ((sample - centres[0]) ** 2).sum(axis=1)
+    while len(centres) < k and nearest.any():
+        drawn = sample[rng.choice(len(sample), tries, p=nearest / nearest.sum())]
+        reach = np.minimum(nearest, ((sample[None] - drawn[:, None]) ** 2).sum(axis=2))
+        best = int(reach.sum(axis=1).argmin())
+        centres.append(drawn[best])
+        nearest = reach[best]
+    return np.array(centres)
+
+
+def fit_all_counts(
+    df: DataFrame, vector: str, ks: Sequence[int], seed: int = 1224, max_iter: int = 100, tol: float = 1e-6,
+    sample_rows: int = 20_000,
+) -> dict[int, Centres]:
+    """Fit k-means for several cluster counts at once, with one scan per iteration.
+
+    Each task adds up its points per centre for all counts, so only sums travel.
+    A count is done when no centre moves further than ``tol``.  The start
+    comes from a sample of at most about ``sample_rows`` points; everything
+    else uses all of them.  An empty input gives no centres.
+    """
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield pd.DataFrame({"points": [np.stack(batch["v"].to_numpy()).astype("float64").tobytes()]})
+
+    points = df.select(F.col(vector).alias("v")).persist()
+    total = points.count()
+    if not total:
+        points.unpersist()
+        return {k: Centres([], 0.0) for k in ks}
+    drawn = points.sample(min(1.0, sample_rows / total), seed=seed).limit(2 * sample_rows).collect() or points.take(1)
+    sample = np.array([r.v for r in drawn])
+    width = sample.shape[1]
+    packed = points.mapInPandas(pack, "points binary").persist()
+    rng = np.random.default_rng(seed)
+    centres = {k: spread_start(sample, k, rng) for k in ks}
+    costs, moving = dict.fromkeys(ks, 0.0), set(ks)
+
+    def scan(fitted: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, float]]:
+        def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            sums = {k: np.zeros((len(c), width + 1)) for k, c in fitted.items()}
+            cost = dict.fromkeys(fitted, 0.0)
+            for batch in batches:
+                for block in batch["points"]:
+                    rows = np.frombuffer(block).reshape(-1, width)
+                    for k, c in fitted.items():
+                        near = ((c**2).sum(axis=1) - 2 * rows @ c.T).argmin(axis=1)
+                        cost[k] += float(((rows - c[near]) ** 2).sum())
+                        for j in range(width):
+                            sums[k][:, j] += np.bincount(near, rows[:, j], len(c))
+                        sums[k][:, width] += np.bincount(near, minlength=len(c))
+            yield pd.DataFrame({
+                "k": list(fitted), "sums": [sums[k].ravel() for k in fitted], "cost": [cost[k] for k in fitted],
+            })
+
+        cells = packed.mapInPandas(add_up, "k int, sums array<double>, cost double").select(
+            "k", "cost", F.posexplode("sums").alias("at", "value")
+        )
+        found = cells.groupBy("k", "at").agg(F.sum("value").alias("value"), F.sum("cost").alias("cost")).toPandas()
+        return {
+            int(k): (part.sort_values("at")["value"].to_numpy().reshape(-1, width + 1), float(part["cost"].iloc[0]))
+            for k, part in found.groupby("k")
+        }
+
+    for _ in range(max_iter):
+        for k, (sums, _) in scan({k: centres[k] for k in moving}).items():
+            filled = sums[:, width] > 0
+            moved = centres[k].copy()
+            moved[filled] = sums[filled, :width] / sums[filled, width:]
+            if np.sqrt(((moved - centres[k]) ** 2).sum(axis=1)).max() <= tol:
+                moving.discard(k)
+            centres[k] = moved
+        if not moving:
+            break
+    costs |= {k: cost for k, (_, cost) in scan(centres).items()}
+    packed.unpersist()
+    points.unpersist()
+    return {k: Centres(centres[k].tolist(), costs[k]) for k in ks}

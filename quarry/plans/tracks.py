@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import distance
-from quarry.operators.kmeans import Centres, fit_kmeans
+from quarry.operators.kmeans import Centres, fit_all_counts, fit_kmeans
 from quarry.operators.pca import (
     FeatureModel, fit_feature_model, fit_scaler, subspace_iteration, variance_table,
 )
@@ -488,14 +488,10 @@ def fixed_centres(scores: DataFrame, k: int = CLUSTERS) -> Centres:
 def kmeans_k_sweep(
     spark: SparkSession, data_dir: str, ks=(10, 20, 30, 40, 50, 60, 80, 100)
 ) -> DataFrame:
-    """Cost (within-cluster sum of squares) per cluster count."""
+    """Cost (within-cluster sum of squares) per cluster count, all fitted together."""
     scores, _ = saved_model_scores(spark, data_dir)
-    scores = scores.persist()
-    rows = []
-    for k in ks:
-        centres = fit_kmeans(scores, "scores", k=k, seed=SEED)
-        rows.append((int(k), centres.k, centres.cost))
-    scores.unpersist()
+    fitted = fit_all_counts(scores, "scores", ks, seed=SEED)
+    rows = [(int(k), fitted[k].k, fitted[k].cost) for k in ks]
     return spark.createDataFrame(rows, "k int, centres int, cost double")
 
 

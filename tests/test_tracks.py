@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.kmeans import fit_all_counts, fit_kmeans
 from quarry.operators.kmeans import Centres
 from quarry.operators.pca import fit_feature_model, variance_table
 from quarry.plans import tracks
@@ -225,3 +226,17 @@ def test_cost_sweep_and_scatter_points(spark, sf_dir):
     index = tracks.learned_index(spark, sf_dir).toPandas().set_index("id").loc[points.index]
     assert np.array_equal(points[["x", "y"]].to_numpy(), np.stack(index.scores)[:, :2])
     assert (points.cluster == index.cluster).all() and len(points) == len(index)
+
+
+def test_all_cluster_counts_fit_together(spark):
+    rng = np.random.default_rng(8)
+    points = np.concatenate([rng.normal(5 * i, 0.3, (60, 3)) for i in range(6)])
+    df = spark.createDataFrame([(p,) for p in points.tolist()], "v array<double>")
+    fitted = fit_all_counts(df, "v", [1, 3, 6, 500])
+    for centres in fitted.values():
+        far = ((points[:, None] - np.array(centres.centres)) ** 2).sum(axis=2)
+        assert centres.cost == pytest.approx(far.min(axis=1).sum(), abs=1e-6)
+    assert np.allclose(fitted[1].centres[0], points.mean(axis=0))
+    assert fitted[6].cost <= fit_kmeans(df, "v", k=6).cost * 1.001
+    assert fitted[500].cost == pytest.approx(0, abs=1e-9)
+    assert fit_all_counts(df.limit(0), "v", [2])[2].k == 0
