@@ -17,7 +17,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.periods import between_dates
+from quarry.operators.periods import between_dates, period_condition
 from quarry.plans import tax
 from quarry.session import workspace
 from quarry.streaming.batches import BatchLog, run_available, source_name, table_stream
@@ -62,10 +62,13 @@ def scheduled_refresh(
         if last and run <= last.run:
             continue
         rows = spark.read.schema(stream.schema).parquet(path)
-        fresh = between_dates(rows, "payment_date", start, end).withColumn("run", F.lit(run))
-        changes = not fresh.isEmpty()
+        size = rows.agg(
+            F.count(F.lit(1)).alias("read"),
+            F.count_if(period_condition(rows, "payment_date", start, end)).alias("in_period"),
+        ).first()
         added = replaced = 0
-        if changes:
+        if size.in_period:
+            fresh = between_dates(rows, "payment_date", start, end).withColumn("run", F.lit(run))
             before = kept.before(run)
             known = spark.read.schema(fresh.schema).parquet(before).unionByName(fresh) if before else fresh
             now = spark.read.schema(fresh.schema).parquet(kept.write(tax.keep_first_payments(known), run))
@@ -79,8 +82,8 @@ def scheduled_refresh(
             payments, total = sums.payments, sums.total
             reports.write(tax.report_from_kept(now), run)
         month = None if month.startswith("__") else month  # rows without a landing time
-        lines.append((run, month, rows.count(), added, replaced, payments, total))
-        if changes:  # months that change nothing are logged with the next one that does
+        lines.append((run, month, size.read, added, replaced, payments, total))
+        if size.in_period:  # months that change nothing are logged with the next one that does
             close(run)
     if lines:
         close(lines[-1][0])
