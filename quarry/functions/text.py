@@ -2,56 +2,31 @@
 
 from __future__ import annotations
 
-import math
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-
-def shortest_double_text(x: float | None) -> str | None:
-    """The shortest decimal that reads back to ``x``, laid out like Java's
-    ``Double.toString``: plain with at least one fraction digit when
-    1e-3 <= |x| < 1e7, otherwise ``d.dddE<exp>``.  Zero of either sign is
-    ``0.0``.
-    """
-    if x is None:
-        return None
-    if math.isnan(x):
-        return "NaN"
-    if math.isinf(x):
-        return "Infinity" if x > 0 else "-Infinity"
-    if x == 0:
-        return "0.0"
-    sign, digits, exponent = Decimal(repr(x)).as_tuple()
-    text = "".join(map(str, digits)).rstrip("0") or "0"
-    # Position of the decimal exponent of the first significant digit.
-    e = len(digits) + exponent - 1
-    prefix = "-" if sign else ""
-    if 1e-3 <= abs(x) < 1e7:
-        if e >= 0:
-            whole = text[: e + 1].ljust(e + 1, "0")
-            frac = text[e + 1 :] or "0"
-        else:
-            whole, frac = "0", "0" * (-e - 1) + text
-        return f"{prefix}{whole}.{frac}"
-    return f"{prefix}{text[0]}.{text[1:] or '0'}E{e}"
-
 
-@F.pandas_udf(StringType())
-def _double_text_udf(values: pd.Series) -> pd.Series:
-    return pd.Series([shortest_double_text(float(v)) for v in values], dtype=object)
+# The JSON writer that Spark ships knows the fewest digits that read back to a
+# double on every Java version; Spark's own cast prints more digits on some.
+_JSON_NUMBERS = "com.fasterxml.jackson.core.io.NumberOutput"
+# Below this, one digit can be enough where the JSON writer prints two.
+_FEW_DIGITS_BELOW = 1e-321
 
 
 def double_text(c: Column) -> Column:
-    """Column form of :func:`shortest_double_text` (Arrow-batched).
+    """The shortest decimal that reads back to the double ``c``.
 
-    Spark's own cast uses the JVM's formatter, which on some Java versions
-    prints more digits than needed, so this small helper runs in Python.
+    Plain with at least one fraction digit when ``1e-3 <= |x| < 1e7``,
+    otherwise ``d.dddE<exp>``.  Zero of either sign is ``0.0``, null stays
+    null; ``NaN``, ``Infinity`` and ``-Infinity`` are written as such.
     """
-    return F.when(c.isNotNull(), _double_text_udf(c))
+    text = F.java_method(F.lit(_JSON_NUMBERS), F.lit("toString"), c, F.lit(True))
+    one_digit = F.replace(F.format_string("%.0e", c), F.lit("e"), F.lit(".0E"))
+    return (
+        F.when(c.isNull(), F.lit(None).cast("string"))
+        .when(c == 0, "0.0")
+        .when((F.abs(c) < _FEW_DIGITS_BELOW) & (one_digit.try_cast("double") == c), one_digit)
+        .otherwise(text)
+    )
 
 
 def url_path_segment(c: Column) -> Column:

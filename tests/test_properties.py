@@ -176,15 +176,18 @@ def test_url_path_segment_matches_python(spark, texts):
     assert got == [urllib.parse.quote(t, safe="-._~") for t in texts]
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.floats(allow_nan=False, allow_infinity=False))
-def test_shortest_double_text_round_trips(x):
-    from quarry.functions.text import shortest_double_text
-
-    text = shortest_double_text(x)
-    assert float(text) == x or (x == 0 and text == "0.0")
-    if x != 0:
-        assert _digits(text.split("E")[0]) == _digits(repr(abs(x)).split("e")[0])
+@SETTINGS
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=100, max_size=500))
+def test_double_text_has_the_fewest_digits(spark, numbers):
+    from quarry.functions.text import double_text
+
+    numbers += [n * 5e-324 for n in range(1, 400)]
+    df = spark.createDataFrame([(x,) for x in numbers], "x double")
+    for x, text in df.select("x", double_text(F.col("x"))).collect():
+        assert float(text) == x
+        assert ("E" in text) == (x != 0 and not 1e-3 <= abs(x) < 1e7)
+        if x != 0:
+            assert _digits(text.split("E")[0]) == _digits(repr(abs(x)).split("e")[0])
 
 
 def _digits(mantissa: str) -> str:

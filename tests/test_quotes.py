@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.quotes import decode_responses
-from quarry.functions.text import shortest_double_text
+from quarry.functions.text import double_text
 from quarry.operators.asof import asof_latest
 from quarry.plans import quotes
 from quarry.plans.expected_sql import expected_sql
@@ -77,13 +77,22 @@ def test_asof_takes_latest_at_or_before(spark):
     assert out == {1: 11, 2: 12, 3: None, 4: None}
 
 
-@pytest.mark.parametrize("x,text", [
-    (150.25, "150.25"), (1000.0, "1000.0"), (2.5e12, "2.5E12"), (1e-4, "1.0E-4"),
-    (-0.0, "0.0"), (0.001, "0.001"), (1e7, "1.0E7"), (9999999.0, "9999999.0"),
-    (2.82879384806159e17, "2.82879384806159E17"), (-1.5, "-1.5"),
-])
-def test_shortest_double_text(x, text):
-    assert shortest_double_text(x) == text
+def test_double_text(spark):
+    expected = [
+        (150.25, "150.25"), (1000.0, "1000.0"), (2.5e12, "2.5E12"), (1e-4, "1.0E-4"),
+        (0.0, "0.0"), (-0.0, "0.0"), (0.001, "0.001"), (1e7, "1.0E7"), (9999999.0, "9999999.0"),
+        (2.82879384806159e17, "2.82879384806159E17"), (-1.5, "-1.5"), (1e23, "1.0E23"),
+        (5e-324, "5.0E-324"), (-1e-323, "-1.0E-323"), (None, None),
+        (float("nan"), "NaN"), (float("inf"), "Infinity"), (float("-inf"), "-Infinity"),
+    ]
+    df = spark.createDataFrame([(x,) for x, _ in expected], "x double")
+    got = [r[0] for r in df.select(double_text(F.col("x"))).collect()]
+    assert got == [text for _, text in expected]
+
+
+def test_record_text_runs_without_python_workers(spark, sf_dir):
+    plan = quotes.quote_record_text(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Arrow" not in plan
 
 
 def test_record_text_and_fingerprint(spark, sf_dir):
