@@ -1,72 +1,121 @@
-"""Exact k-nearest-neighbour search by multi-level grid blocking.
+"""Exact k-nearest-neighbour search in a partition that follows density.
 
 Comparing every seed with every candidate of its group costs the square of
-the group size and puts a whole group in one task.  Instead, points are
-placed in the cells of a grid over their first four coordinates.  A seed
-stays in its own cell, and candidates are copied into the cells around
-theirs that hold seeds, so a seed meets the candidates of its block of 3^4
-cells in one task and only its k nearest leave that task.  A cell with many
-seeds is split into pieces by seed.  A seed's answer is final when
-
-* its k-th distance is strictly below the distance from the seed to the
-  border of its block (every point outside the block is at least that far
-  away, because a distance is never below its distance along one axis), or
-* the block already covers the whole bounding box of its group.
-
-Seeds that are not final move to the next level, whose cells are twice as
-wide, and only they are joined again.  The finest cell width is set from
-the number of points and their spread along each axis, so a cell holds about
-``points_per_cell`` points on average (a block about 81 times that); dense
-regions finish early with small cells and sparse ones escalate.
-
-Of candidates with equal vectors only the k smallest ids can be in an answer,
-so the others are left out before the search: a vector repeated very often
-costs no more than k of them.
-
-Each level's answers are checkpointed, which keeps the lineage
-short and lets a lost executor be replaced without recomputing earlier
-levels.
-
-With ``approximate=True`` a seed stops as soon as its block holds k
-candidates, without the border check: faster, and usually exact.
+the group size and puts a whole group in one task.  Instead, the space is
+halved again and again at the median of its widest axis (a k-d tree).  The
+medians come from a bounded sample, so dense regions get small leaves and
+sparse ones large leaves, each with about equally many points.  Every
+candidate lies in exactly one leaf and is never copied to others.
+
+A seed is answered in two steps:
+
+1. It meets the candidates of its own leaf.  The k-th of them is an upper
+   bound of the distance to its k-th neighbour.  A seed whose group has fewer
+   than k candidates there looks in ever larger parts of the tree.
+2. It meets the candidates of all leaves within that distance.  Leaves are
+   judged by the tight box around the group's points in them.
+
+Only the k nearest per seed and leaf leave a task.  A leaf that very many
+seeds visit is split into pieces by seed.  Of candidates with equal vectors
+only the k smallest ids can be in an answer, so the others are left out
+before the search: a vector repeated very often costs no more than k of them.
+
+With ``approximate=True`` the second step visits only leaves within a part of
+the distance: fewer comparisons, and most neighbours are still found.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import squared_distance
 from quarry.session import checkpoint_dir
 
-_EPS = 1e-9
-# Average points per finest cell.  Exact search: fewer levels against more
-# pairs per seed.  Approximate search stops once a block holds k candidates,
-# so smaller cells make it cheaper.
-EXACT_POINTS_PER_CELL = 16.0
-APPROXIMATE_POINTS_PER_CELL = 4.0
-# Seeds of one cell that are compared in one piece.
-SEEDS_PER_PIECE = 1024
-
-
-def cell_width(spreads: list[float], cells: float) -> float:
-    """Side of the equal-sided cells of which about ``cells`` fill a box.
-
-    Axes shorter than one cell do not divide the box and are left out.
-    """
-    sides = sorted((s for s in spreads if s > 0), reverse=True)
-    for used in range(len(sides), 0, -1):
-        width = (math.prod(sides[:used]) / max(cells, 1.0)) ** (1.0 / used)
-        if width <= sides[used - 1]:
-            return width
-    return max(sides, default=0.0)
-
-
-def _cells(vector: str, dims: int, width: float) -> list:
-    return [F.floor(F.get(F.col(vector), j) / F.lit(width)).cast("long") for j in range(dims)]
+# Points aimed at in a leaf, as long as the tree is below its largest depth.
+POINTS_PER_LEAF = 256
+# At most 4,096 leaves, each set by about 16 points of the sample.
+LARGEST_DEPTH = 12
+SAMPLE_POINTS = 16 * 2**LARGEST_DEPTH
+# Seeds of one leaf that are compared in one piece.
+SEEDS_PER_PIECE = 4096
+# Levels of the tree that a seed climbs when it has met too few candidates.
+CLIMB = 3
+# Part of the distance that an approximate search looks in.
+APPROXIMATE_REACH = 0.6
+_ROUNDING = 1e-9
+
+
+class SplitTree:
+    """Halves of space, numbered from 1; the halves of ``i`` are ``2i`` and ``2i + 1``."""
+
+    def __init__(self, sample: np.ndarray, depth: int):
+        self.depth = depth
+        axes, borders = [0], [0.0]
+        parts = [sample]
+        for _ in range(depth):
+            halves = []
+            for part in parts:
+                axis = int(np.argmax(part.std(axis=0))) if len(part) else 0
+                border = float(np.median(part[:, axis])) if len(part) else 0.0
+                axes.append(axis)
+                borders.append(border)
+                above = part[:, axis] > border
+                halves += [part[~above], part[above]]
+            parts = halves
+        # As one text each: thousands of single literals are slow to plan.
+        self._axes = F.split(F.lit(",".join(map(str, axes))), ",").cast("array<int>")
+        self._borders = F.split(F.lit(",".join(map(repr, borders))), ",").cast("array<double>")
+
+    def _descend(self, start: Column, step) -> Column:
+        if self.depth == 0:
+            return start
+        return F.aggregate(F.sequence(F.lit(1), F.lit(self.depth)), start, lambda at, _: step(at))
+
+    def leaf(self, vector: Column) -> Column:
+        """The leaf that holds ``vector``."""
+        def half(node):
+            above = F.get(vector, F.get(self._axes, node)) > F.get(self._borders, node)
+            return node * 2 + above.cast("int")
+
+        return self._descend(F.lit(1), half)
+
+    def leaves_within(self, vector: Column, reach: Column) -> Column:
+        """Every leaf that may hold points at most ``reach`` from ``vector``."""
+        def halves(node):
+            x, border = F.get(vector, F.get(self._axes, node)), F.get(self._borders, node)
+            low, high = node * 2, node * 2 + 1
+            return (
+                F.when(x - reach > border, F.array(high))
+                .when(x + reach < border, F.array(low))
+                .otherwise(F.array(low, high))
+            )
+
+        return self._descend(F.array(F.lit(1)), lambda nodes: F.flatten(F.transform(nodes, halves)))
+
+
+def _closest(
+    seeds: DataFrame, points: DataFrame, place: list[str], k: int, width: int, seed_col: str, id_col: str
+) -> DataFrame:
+    """The ``k`` nearest points per seed and place, with ``dist`` and ``rank``."""
+    crowds = seeds.groupBy(*place).agg(
+        F.ceil(F.count(F.lit(1)) / SEEDS_PER_PIECE).cast("int").alias("__pieces")
+    )
+    dealt = seeds.join(crowds, place).withColumn(
+        "__piece", F.pmod(F.xxhash64(seed_col), F.col("__pieces")).cast("int")
+    ).drop("__pieces")
+    met = points.join(crowds, place).select(
+        id_col, "__cv", *place, F.explode(F.sequence(F.lit(0), F.col("__pieces") - 1)).alias("__piece")
+    )
+    # Both sides are dealt by place and piece, which also serves the window below.
+    pairs = dealt.join(met.hint("merge"), [*place, "__piece"]).withColumn(
+        "dist", F.sqrt(squared_distance(F.col("__sv"), F.col("__cv"), width))
+    )
+    order = Window.partitionBy(*place, "__piece", seed_col).orderBy("dist", id_col)
+    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 def nearest_neighbours(
@@ -78,8 +127,6 @@ def nearest_neighbours(
     vector: str = "scores",
     seed_col: str = "seed_id",
     id_col: str = "id",
-    grid_dims: int = 4,
-    points_per_cell: float | None = None,
     approximate: bool = False,
 ) -> DataFrame:
     """Top ``k`` candidates per seed by (Euclidean distance, id).
@@ -89,147 +136,69 @@ def nearest_neighbours(
     candidates of the seed's group are considered.  Seeds must be distinct.
     Returns ``seed_col, rank, id_col, dist`` (plus ``group``).
     """
-    spark = seeds.sparkSession
-    checkpoint_dir(spark)
-    if points_per_cell is None:
-        points_per_cell = APPROXIMATE_POINTS_PER_CELL if approximate else EXACT_POINTS_PER_CELL
-    m = max(1, min(grid_dims, width))
-    gcols = [group] if group else []
-
-    alike = Window.partitionBy(*gcols, vector).orderBy(id_col)
-    cands = (
-        candidates.select(id_col, vector, *gcols)
-        .withColumn("__nth", F.row_number().over(alike))
+    checkpoint_dir(seeds.sparkSession)
+    groups = [group] if group else []
+
+    alike = Window.partitionBy(*groups, vector).orderBy(id_col)
+    kept = (
+        candidates.select(id_col, F.col(vector).alias("__cv"), *groups, F.row_number().over(alike).alias("__nth"))
         .where(F.col("__nth") <= k)
         .drop("__nth")
-        .persist()
-    )
-    # Grid parameters from one small aggregate: count and bounding box.
-    stats = cands.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.min(F.get(F.col(vector), j)).alias(f"lo{j}") for j in range(m)],
-        *[F.max(F.get(F.col(vector), j)).alias(f"hi{j}") for j in range(m)],
-        *[F.percentile_approx(F.get(F.col(vector), j), [0.05, 0.95], 1000).alias(f"q{j}")
-          for j in range(m)],
-    ).first()
-    n = int(stats["n"])
-    result_cols = [seed_col, *gcols, "rank", id_col, "dist"]
-    if n == 0:
-        cands.unpersist()
-        return spark.createDataFrame([], _empty_schema(seeds, candidates, result_cols, id_col, seed_col))
-    extent = max([stats[f"hi{j}"] - stats[f"lo{j}"] for j in range(m)] + [1e-12])
-    # Cells are sized from the central 90% of the points, so a few outliers
-    # do not make the cells of the dense core too large; outlying seeds
-    # simply finish at a coarser level.
-    spreads = [stats[f"q{j}"][1] - stats[f"q{j}"][0] for j in range(m)]
-    base = cell_width(spreads, 0.9 * n / points_per_cell) or extent
-    levels = max(1, int(math.ceil(math.log2(max(extent / base, 1.0)))) + 2)
-
-    # Bounding box of each group, to notice when a block covers it all.
-    boxes = cands.groupBy(*gcols).agg(
-        *[F.min(F.get(F.col(vector), j)).alias(f"__glo{j}") for j in range(m)],
-        *[F.max(F.get(F.col(vector), j)).alias(f"__ghi{j}") for j in range(m)],
-    )
-    pending = seeds.select(
-        F.col(seed_col), F.col(vector).alias("__sv"), *gcols
+        .checkpoint()
     )
-    pending = _attach_boxes(pending, boxes, gcols).checkpoint()
-
-    cells = [f"__c{j}" for j in range(m)]
-    place = [*gcols, *cells]
-    offsets = F.array(*[
-        F.array(*[F.lit(step) for step in steps]) for steps in itertools.product((-1, 0, 1), repeat=m)
-    ])
-    answers = []
-    for level in range(levels):
-        w = base * (2 ** level)
-        last = level == levels - 1
-        waiting = pending.select(
-            "*", *[c.alias(name) for c, name in zip(_cells("__sv", m, w), cells)]
-        )
-        crowds = waiting.groupBy(*place).agg(
-            F.ceil(F.count(F.lit(1)) / SEEDS_PER_PIECE).cast("int").alias("__pieces")
-        )
-        placed = waiting.join(crowds, place).withColumn(
-            "__piece", F.pmod(F.xxhash64(seed_col), F.col("__pieces")).cast("int")
-        ).drop("__pieces")
-        # The cells around each occupied one are listed, so a candidate is joined
-        # once, by its own cell, and copied only to blocks that have seeds.
-        own = [f"__own{j}" for j in range(m)]
-        around = crowds.select(*place, "__pieces", F.explode(offsets).alias("__off")).select(
-            *place, "__pieces",
-            *[(F.col(name) + F.get("__off", j)).alias(own[j]) for j, name in enumerate(cells)],
+    n = kept.count()
+    depth = min(LARGEST_DEPTH, max(0, math.ceil(math.log2(max(n, 1) / POINTS_PER_LEAF))))
+    sample = kept.select("__cv").sample(min(1.0, SAMPLE_POINTS / max(n, 1)), seed=1).collect() if depth else []
+    tree = SplitTree(np.array([r[0][:width] for r in sample], dtype=float).reshape(-1, width), depth)
+
+    points = kept.withColumn("__leaf", tree.leaf(F.col("__cv")))
+    pending = seeds.select(seed_col, F.col(vector).alias("__sv"), *groups).withColumn(
+        "__leaf", tree.leaf(F.col("__sv"))
+    ).checkpoint()
+
+    # Step 1: how far to look.
+    reaches = []
+    for height in [*range(0, depth, CLIMB), depth]:
+        node = F.shiftright("__leaf", height)
+        met = _closest(
+            pending.withColumn("__node", node), points.withColumn("__node", node), [*groups, "__node"],
+            k, width, seed_col, id_col,
         )
-        copies = cands.select(
-            F.col(id_col), F.col(vector).alias("__cv"), *gcols,
-            *[c.alias(name) for c, name in zip(_cells(vector, m, w), own)],
-        ).join(around, [*gcols, *own]).select(
-            id_col, "__cv", *place,
-            F.explode(F.sequence(F.lit(0), F.col("__pieces") - 1)).alias("__piece"),
-        )
-        # Both sides are dealt by cell and piece, which also serves the windows below.
-        pairs = placed.join(copies.hint("merge"), [*place, "__piece"])
-        pairs = pairs.withColumn("dist", F.sqrt(squared_distance(F.col("__sv"), F.col("__cv"), width)))
-        per_seed = Window.partitionBy(*place, "__piece", seed_col)
-        order = per_seed.orderBy(F.col("dist"), F.col(id_col))
-        top = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-
-        # Per seed: how many were found, the k-th distance and the margin to
-        # the border of the block (the same window partitioning, no shuffle).
-        margin = None
-        covered = F.lit(True)
-        for j in range(m):
-            x = F.get(F.col("__sv"), j)
-            lo = (F.col(f"__c{j}") - 1) * F.lit(w)
-            hi = (F.col(f"__c{j}") + 2) * F.lit(w)
-            side = F.least(x - lo, hi - x)
-            margin = side if margin is None else F.least(margin, side)
-            covered = covered & (lo <= F.col(f"__glo{j}")) & (hi > F.col(f"__ghi{j}"))
-        found = F.count(F.lit(1)).over(per_seed)
-        kth = F.max("dist").over(per_seed)
-        if last:
-            done = F.lit(True)
-        elif approximate:
-            done = (found >= k) | covered
-        else:
-            done = covered | ((found >= k) & (kth < margin * (1 - _EPS) - _EPS))
-        # One materialisation per level: later steps read the checkpoint.
-        flagged = top.withColumn("__done", done).select(*result_cols, "__done").checkpoint()
-        answers.append(flagged.where("__done").select(*result_cols))
-        finished = flagged.where("__done").select(seed_col).distinct()
-        pending = pending.join(finished, seed_col, "left_anti")
-        # Seeds with no candidate at all in their block stay pending.
-        if last or pending.isEmpty():
+        part = APPROXIMATE_REACH if approximate and height == 0 else 1 + _ROUNDING
+        known = met.where(F.col("rank") == k).select(
+            seed_col, "__sv", *groups, (F.col("dist") * part + _ROUNDING).alias("__reach")
+        ).checkpoint()
+        reaches.append(known)
+        pending = pending.join(known.select(seed_col), seed_col, "left_anti")
+        if pending.isEmpty():
             break
-    cands.unpersist()
-    out = answers[0]
-    for a in answers[1:]:
-        out = out.unionByName(a)
-    return out
-
-
-def _attach_boxes(pending: DataFrame, boxes: DataFrame, gcols: list[str]) -> DataFrame:
-    """Join each seed with its group's bounding box.  Without groups there is
-    a single box, attached as literals."""
-    if gcols:
-        return pending.join(boxes, gcols)
-    row = boxes.first()
-    return pending.select("*", *[F.lit(row[c]).alias(c) for c in boxes.columns])
-
-
-def _empty_schema(seeds, candidates, cols, id_col, seed_col):
-    from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
-
-    fields = []
-    for c in cols:
-        if c == "rank":
-            fields.append(StructField(c, IntegerType()))
-        elif c == "dist":
-            fields.append(StructField(c, DoubleType()))
-        elif c == id_col:
-            fields.append(candidates.schema[id_col])
-        elif c == seed_col:
-            fields.append(seeds.schema[seed_col])
-        else:
-            fields.append(candidates.schema[c])
-    return StructType(fields)
+    # Groups with fewer than k candidates are searched whole.
+    looking = pending.select(seed_col, "__sv", *groups, F.lit(math.inf).alias("__reach"))
+    for known in reaches:
+        looking = looking.unionByName(known)
+
+    # Step 2: the leaves within reach.
+    place = [*groups, "__leaf"]
+    boxes = points.groupBy(*place).agg(
+        *[F.min(F.get("__cv", j)).alias(f"__lo{j}") for j in range(width)],
+        *[F.max(F.get("__cv", j)).alias(f"__hi{j}") for j in range(width)],
+    )
+    away = F.lit(0.0)
+    for j in range(width):
+        x = F.get("__sv", j)
+        beside = F.greatest(F.col(f"__lo{j}") - x, x - F.col(f"__hi{j}"), F.lit(0.0))
+        away = away + beside * beside
+    visits = (
+        looking.withColumn("__leaf", F.explode(tree.leaves_within(F.col("__sv"), F.col("__reach"))))
+        .join(boxes, place)
+        .where((F.sqrt(away) <= F.col("__reach")) | (F.col("__leaf") == tree.leaf(F.col("__sv"))))
+        .select(seed_col, "__sv", *place)
+        .checkpoint()
+    )
+    nearest = _closest(visits, points, place, k, width, seed_col, id_col)
+    order = Window.partitionBy(seed_col).orderBy("dist", id_col)
+    return (
+        nearest.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select(seed_col, *groups, "rank", id_col, "dist")
+    )

@@ -33,7 +33,9 @@ def brute_force(ids, points, groups, k):
 
 
 @pytest.mark.parametrize("approximate", [False, True])
-def test_grid_search_is_exact(spark, approximate):
+@pytest.mark.parametrize("per_leaf", [8, 256])
+def test_neighbour_search_matches_brute_force(spark, monkeypatch, approximate, per_leaf):
+    monkeypatch.setattr(knn, "POINTS_PER_LEAF", per_leaf)
     rng = np.random.default_rng(5)
     n = 600
     # Two dense blobs, a sparse halo, exact duplicates and a lone point.
@@ -57,8 +59,9 @@ def test_grid_search_is_exact(spark, approximate):
         assert lists == want
 
 
-def test_repeated_vectors_and_crowded_cells(spark, monkeypatch):
-    monkeypatch.setattr(knn, "SEEDS_PER_PIECE", 16)  # several pieces per cell
+def test_repeated_vectors_and_crowded_leaves(spark, monkeypatch):
+    monkeypatch.setattr(knn, "SEEDS_PER_PIECE", 16)  # several pieces per leaf
+    monkeypatch.setattr(knn, "POINTS_PER_LEAF", 20)
     rng = np.random.default_rng(9)
     pts = np.concatenate([np.tile([0.5, 0.5], (200, 1)), rng.normal(0.5, 0.01, (150, 2)), rng.uniform(0, 9, (50, 2))])
     ids = np.array([f"t{i:04d}" for i in rng.permutation(len(pts))])
@@ -69,10 +72,19 @@ def test_repeated_vectors_and_crowded_cells(spark, monkeypatch):
     assert lists == brute_force(ids, pts, np.zeros(len(pts)), 5)
 
 
-def test_cell_width_fills_the_box():
-    assert knn.cell_width([8.0, 2.0], 16) == pytest.approx(1.0)
-    assert knn.cell_width([8.0, 0.01], 16) == pytest.approx(0.5)  # the short axis is not divided
-    assert knn.cell_width([0.0, 0.0], 16) == 0.0
+def test_leaves_follow_density(spark):
+    rng = np.random.default_rng(3)
+    pts = np.concatenate([rng.normal(0, 0.01, (3000, 3)), rng.uniform(-50, 50, (1000, 3))])
+    tree = knn.SplitTree(pts, 5)
+    df = spark.createDataFrame([([float(x) for x in p],) for p in pts], "v array<double>")
+    sizes = [r["count"] for r in df.groupBy(tree.leaf(F.col("v"))).count().collect()]
+    assert len(sizes) == 32 and max(sizes) == 125
+    # A point's own leaf is always within reach of it, and all leaves are within a long reach.
+    near = df.select(
+        F.array_contains(tree.leaves_within(F.col("v"), F.lit(0.0)), tree.leaf(F.col("v"))).alias("own"),
+        F.size(tree.leaves_within(F.col("v"), F.lit(1000.0))).alias("all"),
+    )
+    assert near.distinct().collect() == [(True, 32)]
 
 
 def test_popular_label_join_has_plain_exchanges(spark, sf_dir):
