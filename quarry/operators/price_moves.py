@@ -1,22 +1,24 @@
 """Alerts whenever a price has moved far since the last alert, in parallel.
 
 Each alert depends on the one before it, which would tie a key's whole history
-to one task.  But within an hour only the starting reference comes from
-outside: the first alert it leads to is always a new high or low of the hour,
-and what follows depends on that price alone.  So each hour reports where every
-such high or low would leave the reference, one short pass per key chains the
-hours, and each hour then lists its alerts from its known start.
+to one task.  So a long history is cut into pieces of time.  Within a piece only
+the starting reference comes from outside: the first alert it leads to is always
+a new high or low of the piece, and what follows depends on that price alone.
+Each piece reports where every such high or low would leave the reference, one
+short pass per key chains the pieces, and each piece then lists its alerts from
+its known start.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_dir
 
+PIECE_ROWS = 100_000  # and those of one hour more at most
 _FIRST_LOOK = 64
 
 
@@ -48,7 +50,19 @@ def turning_points(prices: np.ndarray, threshold: float) -> tuple[np.ndarray, li
     return prices[new], [left[int(i)] for i in np.flatnonzero(new)]
 
 
-def price_moves(fetches: DataFrame, references: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+def in_pieces(fetches: DataFrame, rows: int) -> DataFrame:
+    """``fetches`` with a ``piece`` number that grows with time, whole hours of about ``rows`` rows."""
+    hourly = fetches.withColumn("hour", F.date_trunc("hour", "fetched_at"))
+    so_far = Window.partitionBy("symbol").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hours = hourly.groupBy("symbol", "hour").agg(F.count(F.lit(1)).alias("n")).select(
+        "symbol", "hour", F.floor((F.sum("n").over(so_far) - F.col("n")) / rows).alias("piece")
+    )
+    return hourly.join(hours, ["symbol", "hour"]).drop("hour")
+
+
+def price_moves(
+    fetches: DataFrame, references: DataFrame, threshold: float, piece_rows: int = PIECE_ROWS
+) -> tuple[DataFrame, DataFrame]:
     """Alerts of new fetches, and each symbol's reference after them.
 
     ``fetches`` has ``symbol, fetched_at, fetch_id, price``, positive prices
@@ -58,21 +72,21 @@ def price_moves(fetches: DataFrame, references: DataFrame, threshold: float) ->
     """
     checkpoint_dir(fetches.sparkSession)
     order = ["fetched_at", "fetch_id"]
-    hourly = fetches.withColumn("hour", F.date_trunc("hour", "fetched_at").cast("long"))
+    placed = in_pieces(fetches, piece_rows)
 
     def summarise(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         points, left = turning_points(rows.sort_values(order)["price"].to_numpy(), threshold)
-        return pd.DataFrame({"symbol": [key[0]], "hour": [key[1]], "points": [points], "left": [left]})
+        return pd.DataFrame({"symbol": [key[0]], "piece": [key[1]], "points": [points], "left": [left]})
 
-    def chain(key: tuple, hours: pd.DataFrame) -> pd.DataFrame:
-        hours = hours.sort_values("hour")
-        reference, starts, ends = hours["reference"].iloc[0], [], []
-        for points, left in zip(hours["points"], hours["left"]):
+    def chain(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
+        pieces = pieces.sort_values("piece")
+        reference, starts, ends = pieces["reference"].iloc[0], [], []
+        for points, left in zip(pieces["points"], pieces["left"]):
             starts.append(reference)
             first = 0 if pd.isna(reference) else next_move(np.asarray(points), 0, reference, threshold)
             reference = left[first] if first < len(points) else reference
             ends.append(reference)
-        return pd.DataFrame({"symbol": key[0], "hour": hours["hour"], "start": starts, "reference": ends})
+        return pd.DataFrame({"symbol": key[0], "piece": pieces["piece"], "start": starts, "reference": ends})
 
     def list_alerts(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(order)
@@ -88,16 +102,16 @@ def price_moves(fetches: DataFrame, references: DataFrame, threshold: float) ->
         alerts = rows.iloc[found][["fetch_id", "symbol", "fetched_at", "price"]]
         return alerts.assign(reference_price=against, change=alerts["price"] / np.array(against, dtype=float) - 1)
 
-    summaries = hourly.groupBy("symbol", "hour").applyInPandas(
-        summarise, "symbol string, hour long, points array<double>, left array<double>"
+    summaries = placed.groupBy("symbol", "piece").applyInPandas(
+        summarise, "symbol string, piece long, points array<double>, left array<double>"
     )
     chained = summaries.join(references.select("symbol", "reference"), "symbol", "left").groupBy("symbol").applyInPandas(
-        chain, "symbol string, hour long, start double, reference double"
+        chain, "symbol string, piece long, start double, reference double"
     ).checkpoint()
-    alerts = hourly.join(chained.select("symbol", "hour", "start"), ["symbol", "hour"]).groupBy(
-        "symbol", "hour"
+    alerts = placed.join(chained.select("symbol", "piece", "start"), ["symbol", "piece"]).groupBy(
+        "symbol", "piece"
     ).applyInPandas(
         list_alerts,
         "fetch_id long, symbol string, fetched_at timestamp_ntz, reference_price double, price double, change double",
     )
-    return alerts, chained.groupBy("symbol").agg(F.max_by("reference", "hour").alias("reference"))
+    return alerts, chained.groupBy("symbol").agg(F.max_by("reference", "piece").alias("reference"))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.medians import exact_medians
+from quarry.operators.price_moves import price_moves
 from quarry.plans import copy_history, market_risk, payment_checks, quotes
 from quarry.plans.expected_sql import expected_sql
 from quarry.plans.playlists import playlists
@@ -105,6 +106,19 @@ def test_price_alerts_do_not_depend_on_batches(spark, tmp_path):
         assert got == {i: alert for i, alert in want.items() if i < b}
 
 
+def test_price_moves_do_not_depend_on_pieces(spark):
+    rng = random.Random(2)
+    start = dt.datetime(2024, 3, 1)
+    rows = [("AB", start + dt.timedelta(minutes=7 * i), i, 10 * rng.uniform(0.8, 1.2)) for i in range(600)]
+    fetches = spark.createDataFrame(rows, "symbol string, fetched_at timestamp_ntz, fetch_id long, price double")
+    known = spark.createDataFrame([("AB", 10.0), ("CD", 1.0)], "symbol string, reference double")
+    results = []
+    for size in (1, 50, 10_000):
+        alerts, after = price_moves(fetches, known, 0.1, size)
+        results.append((sorted(alerts.collect()), after.collect()))
+    assert results[0] == results[1] == results[2] and len(results[0][0]) > 100
+
+
 def test_history_gives_back_every_copy(spark, tmp_path):
     dest, schema = str(tmp_path / "history"), "id long, plan string, fee double"
     copies = {
