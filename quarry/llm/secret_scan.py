@@ -103,10 +103,13 @@ def scan_secrets(
     single = scanned.where("size(found) > 0").select(
         "id", "mark", "repository", "owner", "row", F.inline("found")
     ).withColumn("secret", F.sha2("value", 256))
-    usage = (
+    # Stored, so that no aggregate stands between the exchange and the join and
+    # Spark can split the copies of one very common example.
+    usage = stage(
         single.select("secret", "repository", "owner").distinct()
         .groupBy("secret")
-        .agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
+        .agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")),
+        "secret-usage",
     )
     judged = single.join(usage, "secret").withColumn("shared", F.col("owners") >= shared_owners)
     listed = (
