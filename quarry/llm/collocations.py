@@ -100,10 +100,11 @@ def active_phrases(
     for length in range(1, longest + 1):
         if length == 1:
             at = np.flatnonzero(whole) if scan < cycle else np.zeros(0, np.int64)
-            starts = np.zeros(len(words), np.uint8)
+            since = starts = np.zeros(len(words), np.uint8)
         else:
-            ready = np.where(whole, reached[_slot(prints, bits)], _NEVER).astype(np.uint8)
-            starts = np.maximum(ready[:-1], ready[1:])  # the scan after which both parts are frequent
+            # A part that shares its slot may seem frequent before it was counted.
+            ready = np.where(whole, np.maximum(reached[_slot(prints, bits)], since), _NEVER).astype(np.uint8)
+            since = starts = np.maximum(ready[:-1], ready[1:])  # the scan after which both parts are frequent
             prints, whole = _mix(prints[:-1], word_hashes[length - 1 :]), starts != _NEVER
             at = np.flatnonzero(whole & (scan - starts.astype(np.int16) <= cycle))
             starts = starts + np.uint8(1)

@@ -54,6 +54,18 @@ def test_collocations_match_brute_force(spark, cycle):
     assert collocations.mine_collocations(docs.limit(0)).count() == 0
 
 
+def test_collocation_counts_are_whole_when_phrases_share_slots(spark):
+    # Words of common phrases are frequent after the first shard, those of rarer ones only after the second.
+    rows = [("en", " ".join(f"{kind}{i}{part}" for part in "abcd")) for kind, count, n in (("x", 60, 40), ("y", 20, 200))
+            for i in range(n) for _ in range(count)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    got = collocations.mine_collocations(docs, min_count=15, absorbed_percent=101, table_bits=10)
+    assert {r.phrase: r.a for r in got.collect()} == {
+        " ".join(text.split()[i : i + size]): 60 if text[0] == "x" else 20
+        for _, text in rows for size in (2, 3, 4) for i in range(5 - size)
+    }
+
+
 def test_graph_search_finds_the_largest_products(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(3000, 16)) * rng.lognormal(0, 0.4, (3000, 1))
