@@ -15,7 +15,9 @@ A seed is answered in two steps:
 2. It meets the candidates of all leaves within that distance.  Leaves are
    judged by the tight box around the group's points in them.
 
-Only the k nearest per seed and leaf leave a task.  A leaf that very many
+Seeds and points of a leaf are compared inside a task, and only what lies
+within the known distance leaves it, at most k points per seed.  So what is
+shuffled grows with the seeds and points, not with their pairs.  A leaf that very many
 seeds visit is split into pieces by seed.  Of candidates with equal vectors
 only the k smallest ids can be in an answer, so the others are left out
 before the search: a vector repeated very often costs no more than k of them.
@@ -27,21 +29,26 @@ the distance: fewer comparisons, and most neighbours are still found.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from quarry.functions.vectors import squared_distance
 from quarry.session import checkpoint_dir
 
 # Points aimed at in a leaf, as long as the tree is below its largest depth.
-POINTS_PER_LEAF = 256
+POINTS_PER_LEAF = 2048
 # At most 4,096 leaves, each set by about 16 points of the sample.
 LARGEST_DEPTH = 12
 SAMPLE_POINTS = 16 * 2**LARGEST_DEPTH
 # Seeds of one leaf that are compared in one piece.
-SEEDS_PER_PIECE = 4096
+SEEDS_PER_PIECE = 32768
+# Distances that a task holds at once.
+PAIRS_AT_ONCE = 1 << 20
 # Levels of the tree that a seed climbs when it has met too few candidates.
 CLIMB = 3
 # Part of the distance that an approximate search looks in.
@@ -97,25 +104,89 @@ class SplitTree:
         return self._descend(F.array(F.lit(1)), lambda nodes: F.flatten(F.transform(nodes, halves)))
 
 
-def _closest(
-    seeds: DataFrame, points: DataFrame, place: list[str], k: int, width: int, seed_col: str, id_col: str
-) -> DataFrame:
-    """The ``k`` nearest points per seed and place, with ``dist`` and ``rank``."""
+def _vectors(lists: pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().astype(float).reshape(-1, width)
+
+
+def _squares(seeds: np.ndarray, points: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Squared distances of some seeds at a time to all points, and how far each seed's may be off.
+
+    They come from a matrix product, which is fast but rounds differently from the exact sum.
+    """
+    middle = points.mean(axis=0) if len(points) else 0.0
+    points, seeds = points - middle, seeds - middle
+    norms, sizes = (points**2).sum(axis=1), (seeds**2).sum(axis=1)
+    right = np.vstack([points.T, norms])
+    step = max(1, PAIRS_AT_ONCE // max(1, len(points)))
+    for at in range(0, len(seeds), step):
+        some = slice(at, at + step)
+        left = np.hstack([-2 * seeds[some], np.ones((len(seeds[some]), 1))])
+        yield some, left @ right + sizes[some, None], _ROUNDING**1.25 * (sizes[some] + norms.max(initial=0.0))
+
+
+def _meet(seeds: DataFrame, points: DataFrame, place: list[str], seed_col: str, answer, schema: StructType) -> DataFrame:
+    """Run ``answer`` on the seeds and the points of each place; a crowd of seeds is parted."""
     crowds = seeds.groupBy(*place).agg(
         F.ceil(F.count(F.lit(1)) / SEEDS_PER_PIECE).cast("int").alias("__pieces")
     )
     dealt = seeds.join(crowds, place).withColumn(
         "__piece", F.pmod(F.xxhash64(seed_col), F.col("__pieces")).cast("int")
     ).drop("__pieces")
-    met = points.join(crowds, place).select(
-        id_col, "__cv", *place, F.explode(F.sequence(F.lit(0), F.col("__pieces") - 1)).alias("__piece")
-    )
-    # Both sides are dealt by place and piece, which also serves the window below.
-    pairs = dealt.join(met.hint("merge"), [*place, "__piece"]).withColumn(
-        "dist", F.sqrt(squared_distance(F.col("__sv"), F.col("__cv"), width))
-    )
-    order = Window.partitionBy(*place, "__piece", seed_col).orderBy("dist", id_col)
-    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    met = points.join(crowds, place).withColumn(
+        "__piece", F.explode(F.sequence(F.lit(0), F.col("__pieces") - 1))
+    ).drop("__pieces")
+
+    def part(rows: pa.Table) -> pa.Table:
+        is_seed = pc.is_valid(rows["__sv"])
+        return answer(rows.filter(is_seed), rows.filter(pc.invert(is_seed)))
+
+    both = dealt.unionByName(met, allowMissingColumns=True)
+    return both.groupBy(*place, "__piece").applyInArrow(part, schema)
+
+
+def _kth_distances(seeds: DataFrame, points: DataFrame, place: list[str], k: int, width: int, seed_col: str) -> DataFrame:
+    """``seeds`` with ``__kth``, no less than the distance to the k-th point of their place; null with fewer points."""
+    schema = StructType([*seeds.drop("__node").schema, StructField("__kth", DoubleType())])
+
+    def measure(seeds: pa.Table, points: pa.Table) -> pa.Table:
+        found = np.full(len(seeds), np.nan)
+        if len(points) >= k:
+            for some, squares, off in _squares(_vectors(seeds["__sv"], width), _vectors(points["__cv"], width)):
+                kth = np.partition(squares, k - 1, axis=1)[:, k - 1]
+                found[some] = np.sqrt(np.maximum(kth, 0.0) + off)
+        return seeds.select(schema.names[:-1]).append_column("__kth", pa.array(found, from_pandas=True))
+
+    return _meet(seeds, points.select(*place, "__cv"), place, seed_col, measure, schema)
+
+
+def _closest(
+    seeds: DataFrame, points: DataFrame, place: list[str], k: int, width: int, seed_col: str, id_col: str,
+    kept: list[str],
+) -> DataFrame:
+    """The nearest points per seed and place, at most ``k`` and none beyond ``__kth``: ``kept``, id and ``dist``."""
+    schema = StructType([*[seeds.schema[c] for c in kept], points.schema[id_col], StructField("dist", DoubleType())])
+
+    def choose(seeds: pa.Table, points: pa.Table) -> pa.Table:
+        points = points.sort_by(id_col)  # so that of equally near points the smaller id comes first
+        from_, to = _vectors(seeds["__sv"], width), _vectors(points["__cv"], width)
+        limit = seeds["__kth"].to_numpy()
+        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for some, squares, off in _squares(from_, to):
+            seed, point = np.nonzero(squares <= (limit[some] ** 2 + off)[:, None])
+            seed += some.start
+            total = np.zeros(len(seed))
+            for j in range(width):
+                total += (from_[seed, j] - to[point, j]) ** 2
+            dist = np.sqrt(total)
+            order = np.lexsort((point, dist, seed))
+            seed, point, dist = seed[order], point[order], dist[order]
+            near = np.arange(len(seed)) - np.searchsorted(seed, seed) < k
+            parts.append((seed[near], point[near], dist[near]))
+        seed, point, dist = map(np.concatenate, zip(*parts))
+        columns = [*[seeds[c].take(pa.array(seed)) for c in kept], points[id_col].take(pa.array(point)), pa.array(dist)]
+        return pa.table(columns, names=schema.names)
+
+    return _meet(seeds, points.select(*place, id_col, "__cv"), place, seed_col, choose, schema)
 
 
 def nearest_neighbours(
@@ -141,7 +212,7 @@ def nearest_neighbours(
 
     alike = Window.partitionBy(*groups, vector).orderBy(id_col)
     kept = (
-        candidates.select(id_col, F.col(vector).alias("__cv"), *groups, F.row_number().over(alike).alias("__nth"))
+        candidates.select(id_col, F.slice(vector, 1, width).alias("__cv"), *groups, F.row_number().over(alike).alias("__nth"))
         .where(F.col("__nth") <= k)
         .drop("__nth")
         .checkpoint()
@@ -151,8 +222,8 @@ def nearest_neighbours(
     sample = kept.select("__cv").sample(min(1.0, SAMPLE_POINTS / max(n, 1)), seed=1).collect() if depth else []
     tree = SplitTree(np.array([r[0][:width] for r in sample], dtype=float).reshape(-1, width), depth)
 
-    points = kept.withColumn("__leaf", tree.leaf(F.col("__cv")))
-    pending = seeds.select(seed_col, F.col(vector).alias("__sv"), *groups).withColumn(
+    points = kept.withColumn("__leaf", tree.leaf(F.col("__cv"))).checkpoint()
+    pending = seeds.select(seed_col, F.slice(vector, 1, width).alias("__sv"), *groups).withColumn(
         "__leaf", tree.leaf(F.col("__sv"))
     ).checkpoint()
 
@@ -160,20 +231,17 @@ def nearest_neighbours(
     reaches = []
     for height in [*range(0, depth, CLIMB), depth]:
         node = F.shiftright("__leaf", height)
-        met = _closest(
+        met = _kth_distances(
             pending.withColumn("__node", node), points.withColumn("__node", node), [*groups, "__node"],
-            k, width, seed_col, id_col,
-        )
-        part = APPROXIMATE_REACH if approximate and height == 0 else 1 + _ROUNDING
-        known = met.where(F.col("rank") == k).select(
-            seed_col, "__sv", *groups, (F.col("dist") * part + _ROUNDING).alias("__reach")
+            k, width, seed_col,
         ).checkpoint()
-        reaches.append(known)
-        pending = pending.join(known.select(seed_col), seed_col, "left_anti")
+        part = APPROXIMATE_REACH if approximate and height == 0 else 1.0
+        reaches.append(met.where("__kth is not null").withColumn("__reach", F.col("__kth") * part + _ROUNDING))
+        pending = met.where("__kth is null").drop("__kth")
         if pending.isEmpty():
             break
     # Groups with fewer than k candidates are searched whole.
-    looking = pending.select(seed_col, "__sv", *groups, F.lit(math.inf).alias("__reach"))
+    looking = pending.withColumns({"__kth": F.lit(math.inf), "__reach": F.lit(math.inf)})
     for known in reaches:
         looking = looking.unionByName(known)
 
@@ -189,13 +257,13 @@ def nearest_neighbours(
         beside = F.greatest(F.col(f"__lo{j}") - x, x - F.col(f"__hi{j}"), F.lit(0.0))
         away = away + beside * beside
     visits = (
-        looking.withColumn("__leaf", F.explode(tree.leaves_within(F.col("__sv"), F.col("__reach"))))
-        .join(boxes, place)
-        .where((F.sqrt(away) <= F.col("__reach")) | (F.col("__leaf") == tree.leaf(F.col("__sv"))))
-        .select(seed_col, "__sv", *place)
-        .checkpoint()
+        looking.withColumnRenamed("__leaf", "__home")
+        .withColumn("__leaf", F.explode(tree.leaves_within(F.col("__sv"), F.col("__reach"))))
+        .join(F.broadcast(boxes) if not groups else boxes, place)
+        .where((F.sqrt(away) <= F.col("__reach")) | (F.col("__leaf") == F.col("__home")))
+        .select(seed_col, "__sv", "__kth", *place)
     )
-    nearest = _closest(visits, points, place, k, width, seed_col, id_col)
+    nearest = _closest(visits, points, place, k, width, seed_col, id_col, [seed_col, *groups])
     order = Window.partitionBy(seed_col).orderBy("dist", id_col)
     return (
         nearest.withColumn("rank", F.row_number().over(order))

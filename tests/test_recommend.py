@@ -207,3 +207,23 @@ def test_heavy_hitters_within_error(spark, sf_dir):
     twentieth = exact.sort_values(ascending=False).iloc[19]
     must = set(exact[exact > twentieth + 0.001 * n].index)
     assert must <= set(got.item)
+
+
+def test_neighbour_search_keeps_pairs_inside_tasks(spark):
+    rng = np.random.default_rng(3)
+    rows = [(f"t{i}", rng.normal(size=3).tolist()) for i in range(1500)]
+    df = spark.createDataFrame(rows, "id string, scores array<double>")
+
+    def most_rows(node):
+        rows, parts = node.metrics().get("numOutputRows"), node.children()
+        below = [most_rows(parts.apply(i)) for i in range(parts.size())]
+        return max([rows.get().value() if rows.isDefined() else 0, *below])
+
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = nearest_neighbours(df.withColumnRenamed("id", "seed_id"), df, 5, 3)
+        assert len(found.collect()) == 5 * len(rows)
+        assert most_rows(found._jdf.queryExecution().executedPlan()) < 50 * len(rows)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
