@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import byte_bpe, decontamination, quality, secret_scan, simhash
 from quarry.llm.queries import ranks_path
-from quarry.llm.staging import stage
+from quarry.llm.staging import small_batches, stage
 from quarry.sources.tables import read_table
 
 
@@ -37,8 +37,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each text, and whether they decode to the same bytes."""
-    encoded = byte_bpe.encode_texts(docs.select("doc_id", "text"), "text", ranks_path())
+    """Token ids of each text, and whether they decode to the same bytes.
+
+    The ids are written before they are decoded, so a task never keeps an
+    encoder's and a decoder's Python worker in memory at once.
+    """
+    encoded = stage(byte_bpe.encode_texts(docs.select("doc_id", "text"), "text", ranks_path()), "pipeline-ids")
     return byte_bpe.decode_ids(encoded, "token_ids", ranks_path()).select(
         "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
         (F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("round_trip"),
@@ -57,6 +61,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to ``documents``."""
     docs = read_table(spark, data_dir, "documents")
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, data_dir), f"pipeline-{name}")
+    with small_batches(spark):
+        for name, apply in STAGES:
+            docs = stage(apply(spark, docs, data_dir), f"pipeline-{name}")
     return docs

@@ -8,8 +8,10 @@ loss of executors, and gives the next join a measured size to plan with.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_dir
@@ -18,6 +20,22 @@ from quarry.session import checkpoint_dir
 _BROADCAST_ROWS = 1_000_000  # two numbers a row: some tens of megabytes
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: int = 4 << 20) -> Iterator[None]:
+    """Hand rows to Python about ``size`` bytes at a time while this is open.
+
+    Spark's own limit counts rows, and ten thousand long texts take much
+    memory on both sides.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the checkpoint folder and read it back."""
     spark = df.sparkSession

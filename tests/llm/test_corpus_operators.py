@@ -235,3 +235,13 @@ def test_one_row_stays_when_ids_repeat_or_are_missing(spark):
     rows = [(7, LONG), (7, LONG), (9, LONG), (None, LONG), (None, other), (None, other)]
     kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, other), (7, LONG)]
+
+
+def test_encoding_runs_one_python_step_at_a_time(spark, sf_dir):
+    import corpus_pipeline
+
+    encoded = corpus_pipeline.encode_documents(spark, documents(spark, ODD_TEXTS), sf_dir)
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+    rows = encoded.collect()
+    assert len(rows) == len(ODD_TEXTS) and all(r.round_trip and r.n_tokens == len(r.token_ids) for r in rows)
