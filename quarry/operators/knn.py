@@ -53,6 +53,8 @@ PAIRS_AT_ONCE = 1 << 20
 CLIMB = 3
 # Part of the distance that an approximate search looks in.
 APPROXIMATE_REACH = 0.6
+# Places whose seed counts are sent to every task, so that the points aren't shuffled to meet them.
+PLACES_SENT = 500_000
 _ROUNDING = 1e-9
 
 
@@ -124,11 +126,15 @@ def _squares(seeds: np.ndarray, points: np.ndarray) -> Iterator[tuple[slice, np.
         yield some, left @ right + sizes[some, None], _ROUNDING**1.25 * (sizes[some] + norms.max(initial=0.0))
 
 
-def _meet(seeds: DataFrame, points: DataFrame, place: list[str], seed_col: str, answer, schema: StructType) -> DataFrame:
+def _meet(
+    seeds: DataFrame, points: DataFrame, place: list[str], seed_col: str, answer, schema: StructType, few_places: bool
+) -> DataFrame:
     """Run ``answer`` on the seeds and the points of each place; a crowd of seeds is parted."""
     crowds = seeds.groupBy(*place).agg(
         F.ceil(F.count(F.lit(1)) / SEEDS_PER_PIECE).cast("int").alias("__pieces")
     )
+    if few_places:
+        crowds = F.broadcast(crowds)
     dealt = seeds.join(crowds, place).withColumn(
         "__piece", F.pmod(F.xxhash64(seed_col), F.col("__pieces")).cast("int")
     ).drop("__pieces")
@@ -144,7 +150,9 @@ def _meet(seeds: DataFrame, points: DataFrame, place: list[str], seed_col: str,
     return both.groupBy(*place, "__piece").applyInArrow(part, schema)
 
 
-def _kth_distances(seeds: DataFrame, points: DataFrame, place: list[str], k: int, width: int, seed_col: str) -> DataFrame:
+def _kth_distances(
+    seeds: DataFrame, points: DataFrame, place: list[str], k: int, width: int, seed_col: str, few_places: bool
+) -> DataFrame:
     """``seeds`` with ``__kth``, no less than the distance to the k-th point of their place; null with fewer points."""
     schema = StructType([*seeds.drop("__node").schema, StructField("__kth", DoubleType())])
 
@@ -156,12 +164,12 @@ def _kth_distances(seeds: DataFrame, points: DataFrame, place: list[str], k: int
                 found[some] = np.sqrt(np.maximum(kth, 0.0) + off)
         return seeds.select(schema.names[:-1]).append_column("__kth", pa.array(found, from_pandas=True))
 
-    return _meet(seeds, points.select(*place, "__cv"), place, seed_col, measure, schema)
+    return _meet(seeds, points.select(*place, "__cv"), place, seed_col, measure, schema, few_places)
 
 
 def _closest(
     seeds: DataFrame, points: DataFrame, place: list[str], k: int, width: int, seed_col: str, id_col: str,
-    kept: list[str],
+    kept: list[str], few_places: bool,
 ) -> DataFrame:
     """The nearest points per seed and place, at most ``k`` and none beyond ``__kth``: ``kept``, id and ``dist``."""
     schema = StructType([*[seeds.schema[c] for c in kept], points.schema[id_col], StructField("dist", DoubleType())])
@@ -186,7 +194,7 @@ def _closest(
         columns = [*[seeds[c].take(pa.array(seed)) for c in kept], points[id_col].take(pa.array(point)), pa.array(dist)]
         return pa.table(columns, names=schema.names)
 
-    return _meet(seeds, points.select(*place, id_col, "__cv"), place, seed_col, choose, schema)
+    return _meet(seeds, points.select(*place, id_col, "__cv"), place, seed_col, choose, schema, few_places)
 
 
 def nearest_neighbours(
@@ -227,13 +235,16 @@ def nearest_neighbours(
         "__leaf", tree.leaf(F.col("__sv"))
     ).checkpoint()
 
+    place = [*groups, "__leaf"]
+    few_places = points.select(*place).union(pending.select(*place)).distinct().count() <= PLACES_SENT
+
     # Step 1: how far to look.
     reaches = []
     for height in [*range(0, depth, CLIMB), depth]:
         node = F.shiftright("__leaf", height)
         met = _kth_distances(
             pending.withColumn("__node", node), points.withColumn("__node", node), [*groups, "__node"],
-            k, width, seed_col,
+            k, width, seed_col, few_places,
         ).checkpoint()
         part = APPROXIMATE_REACH if approximate and height == 0 else 1.0
         reaches.append(met.where("__kth is not null").withColumn("__reach", F.col("__kth") * part + _ROUNDING))
@@ -246,7 +257,6 @@ def nearest_neighbours(
         looking = looking.unionByName(known)
 
     # Step 2: the leaves within reach.
-    place = [*groups, "__leaf"]
     boxes = points.groupBy(*place).agg(
         *[F.min(F.get("__cv", j)).alias(f"__lo{j}") for j in range(width)],
         *[F.max(F.get("__cv", j)).alias(f"__hi{j}") for j in range(width)],
@@ -259,11 +269,11 @@ def nearest_neighbours(
     visits = (
         looking.withColumnRenamed("__leaf", "__home")
         .withColumn("__leaf", F.explode(tree.leaves_within(F.col("__sv"), F.col("__reach"))))
-        .join(F.broadcast(boxes) if not groups else boxes, place)
+        .join(F.broadcast(boxes) if few_places else boxes, place)
         .where((F.sqrt(away) <= F.col("__reach")) | (F.col("__leaf") == F.col("__home")))
         .select(seed_col, "__sv", "__kth", *place)
     )
-    nearest = _closest(visits, points, place, k, width, seed_col, id_col, [seed_col, *groups])
+    nearest = _closest(visits, points, place, k, width, seed_col, id_col, [seed_col, *groups], few_places)
     order = Window.partitionBy(seed_col).orderBy("dist", id_col)
     return (
         nearest.withColumn("rank", F.row_number().over(order))

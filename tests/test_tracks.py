@@ -239,3 +239,20 @@ def test_all_cluster_counts_fit_together(spark):
     assert fitted[6].cost <= fit_kmeans(df, "v", k=6).cost * 1.001
     assert fitted[500].cost == pytest.approx(0, abs=1e-9)
     assert fit_all_counts(df.limit(0), "v", [2])[2].k == 0
+
+
+def test_only_rows_of_repeated_ids_are_compared(spark, sf_dir, monkeypatch):
+    compared, compare = [], tracks._compared
+    monkeypatch.setattr(tracks, "_compared", lambda rows: compared.append(rows) or compare(rows))
+    rows = tracks.catalogue(spark, sf_dir)
+    # Made up: rows without an id, one of them twice.
+    unnamed = rows.limit(2).withColumn("id", F.lit(None).cast("string"))
+    rows = rows.unionByName(unnamed).unionByName(unnamed.limit(1)).persist()
+    some = tracks.with_reason(rows)
+    monkeypatch.setattr(tracks, "MANY_IDS", -1)
+    every = tracks.with_reason(rows)
+    assert some.columns == every.columns
+    assert some.exceptAll(every).isEmpty() and every.exceptAll(some).isEmpty()
+    alone = rows.dropna(subset="id").groupBy("id").count().where("count = 1").count()
+    assert [c.count() for c in compared] == [rows.count() - alone, rows.count()]
+    rows.unpersist()
