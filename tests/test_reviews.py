@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators.medians import exact_medians
 from quarry.operators.price_moves import price_moves
 from quarry.plans import copy_history, market_risk, payment_checks, quotes
+from quarry.plans import playlists as playlist_jobs
 from quarry.plans.expected_sql import expected_sql
 from quarry.plans.playlists import playlists
 from quarry.streaming.alerts import watch_prices
@@ -168,3 +169,22 @@ def test_playlists_match_brute_force(spark, tmp_path):
             played.add(at[1])
             want.add((seed, rank, at[0], round(step, 9)))
     assert {(r.seed_id, r.rank, r.id, round(r.step, 9)) for r in got} == want and len(got) == len(want)
+
+
+def test_playlists_list_each_place_once(spark, tmp_path, monkeypatch):
+    # 300 releases with the same features, each a song of its own, and a few tracks beside them.
+    songs = [(f"t{i:03d}", f"t{i:03d}", [0.0, 0.0]) for i in range(300)]
+    songs += [(f"u{i}", f"u{i}", [float(i), 1.0]) for i in range(1, 6)]
+    asked = []
+    search = playlist_jobs.nearest_neighbours
+    monkeypatch.setattr(
+        playlist_jobs, "nearest_neighbours", lambda seeds, *rest, **named: asked.append(seeds.count()) or search(seeds, *rest, **named)
+    )
+    got = playlists(
+        spark.createDataFrame([("t150",), ("u1",)], "seed_id string"),
+        spark.createDataFrame(songs, "id string, song string, scores array<double>"), str(tmp_path / "lists"), width=2,
+    ).collect()
+    lists = {s: [r.id for r in sorted(got, key=lambda r: r.rank) if r.seed_id == s] for s in ("t150", "u1")}
+    assert lists["t150"] == ["t150", *[f"t{i:03d}" for i in range(9)]]
+    assert lists["u1"] == ["u1", "u2", "u3", "u4", "u5", *[f"t{i:03d}" for i in range(5)]]
+    assert asked == [6]  # six places, searched once
