@@ -86,12 +86,43 @@ def _codes(words: np.ndarray, at: np.ndarray, length: int, size: int) -> np.ndar
     return codes
 
 
+def distinct_phrases(
+    words: np.ndarray, at: np.ndarray, length: int, starts: np.ndarray, size: int
+) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Words, counts and first scans of the distinct phrases starting at ``at``.
+
+    ``words`` are below ``size``, and equal phrases have equal ``starts``.  If a
+    phrase and its start fit into one number, the numbers are sorted alone and
+    read back: that is many times faster than sorting positions along with them.
+    """
+    used = np.zeros(size, bool)
+    for i in range(length):
+        used[words[at + i]] = True
+    listed, scans = np.flatnonzero(used), int(starts.max()) + 1
+    if len(listed) ** length * scans > 2**62:
+        _, first, counts = np.unique(_codes(words, at, length, size), return_index=True, return_counts=True)
+        return [words[at[first] + i] for i in range(length)], counts, starts[first]
+    place = np.cumsum(used) - 1
+    codes = np.zeros(len(at), np.int64)
+    for i in range(length):
+        codes = codes * len(listed) + place[words[at + i]]
+    codes = np.sort(codes * scans + starts)
+    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+    counts = np.diff(first, append=len(codes))
+    codes, since = np.divmod(codes[first], scans)
+    found = []
+    for _ in range(length):
+        codes, last = np.divmod(codes, len(listed))
+        found.append(listed[last])
+    return found[::-1], counts, since
+
+
 def active_phrases(
     words: np.ndarray, hashes: np.ndarray, lang_hash: int, reached: np.ndarray, scan: int, cycle: int, longest: int,
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
     """Count the phrases that are active in this scan.
 
-    Yields ``(length, first position, count, first scan)`` of the distinct ones.
+    Yields the words of the distinct ones of each length, their counts and first scans.
     """
     bits = len(reached).bit_length() - 1
     word_hashes = hashes[words]
@@ -109,10 +140,7 @@ def active_phrases(
             at = np.flatnonzero(whole & (scan - starts.astype(np.int16) <= cycle))
             starts = starts + np.uint8(1)
         if len(at):
-            _, first, count = np.unique(
-                _codes(words, at, length, len(hashes)), return_index=True, return_counts=True
-            )
-            yield length, at[first], count, starts[at[first]]
+            yield distinct_phrases(words, at, length, starts[at], len(hashes))
         if len(words) <= length:
             return
 
@@ -149,13 +177,13 @@ def count_phrases(
                 hashes = np.array(words.hashes, np.uint64)
                 for lang, parts in waiting.items():
                     text = np.concatenate(parts)
-                    for length, first, counts, starts in active_phrases(
+                    for phrase, counts, starts in active_phrases(
                         text, hashes, xxhash.xxh64_intdigest(lang.encode()), table.value, scan, cycle, longest
                     ):
-                        for at in range(0, len(first), 100_000):
+                        for at in range(0, len(counts), 100_000):
                             some = slice(at, at + 100_000)
-                            spelled = [names.take(pa.array(text[first[some] + i])) for i in range(length)]
-                            phrases = pc.binary_join_element_wise(*spelled, b" ") if length > 1 else spelled[0]
+                            spelled = [names.take(pa.array(word[some])) for word in phrase]
+                            phrases = pc.binary_join_element_wise(*spelled, b" ") if len(spelled) > 1 else spelled[0]
                             yield pa.RecordBatch.from_arrays(
                                 [pa.array([lang] * len(phrases)), phrases.cast(pa.string()),
                                  pa.array(starts[some].astype("int32")), pa.array(counts[some].astype("int64"))],

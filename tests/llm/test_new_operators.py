@@ -158,3 +158,16 @@ def test_secret_counts_match_brute_force(spark, tmp_path):
         kinds = [f[0] for f in secret_scan.find_candidates(text)]
         assert got[i] == tuple(kinds.count(kind) for kind in range(3))
     assert got[0] == (1, 0, 2) and got[1] == (1, 1, 0)
+
+
+@pytest.mark.parametrize("size", [50, 2**31 - 1])
+def test_distinct_phrases_match_a_counter(size):
+    # With the larger numbers four words don't fit into one.
+    rng = np.random.default_rng(4)
+    words = np.concatenate([rng.integers(1, 6, 3000), np.arange(40, 48)]).astype(np.int32)
+    at = np.flatnonzero(rng.random(len(words) - 3) < 0.7)
+    starts = (words[at] % 3).astype(np.uint8)
+    found, counts, since = collocations.distinct_phrases(words, at, 4, starts, 50)
+    want = Counter(tuple(words[i : i + 4].tolist()) for i in at)
+    assert dict(zip(zip(*[word.tolist() for word in found]), counts.tolist())) == want
+    assert (since == found[0] % 3).all()
