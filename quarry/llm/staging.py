@@ -18,22 +18,28 @@ from quarry.session import checkpoint_dir
 
 
 _BROADCAST_ROWS = 1_000_000  # two numbers a row: some tens of megabytes
+_ROWS_READ = 256  # texts, and their token ids, that a task holds after reading
 
 
 @contextmanager
 def small_batches(spark: SparkSession, size: int = 4 << 20) -> Iterator[None]:
     """Hand rows to Python about ``size`` bytes at a time while this is open.
 
-    Spark's own limit counts rows, and ten thousand long texts take much
-    memory on both sides.
+    Spark's own limits count rows, and thousands of long texts take much
+    memory on both sides.  So Parquet files are read fewer rows at a time too.
     """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, str(size))
+    settings = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(size),
+        "spark.sql.parquet.columnarReaderBatchSize": str(_ROWS_READ),
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:

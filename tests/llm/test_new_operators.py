@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import collocations, graph_search, queries, secret_scan, sharding, token_alignment
 
 WORDS = "the river stone cloud of lamp green in table walks".split()
@@ -171,3 +172,14 @@ def test_distinct_phrases_match_a_counter(size):
     want = Counter(tuple(words[i : i + 4].tolist()) for i in at)
     assert dict(zip(zip(*[word.tolist() for word in found]), counts.tolist())) == want
     assert (since == found[0] % 3).all()
+
+
+def test_encoding_step_limits_its_own_batches(spark):
+    texts = [(1, "A lamp by the river."), (2, ""), (3, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    encoded = corpus_pipeline.encode_documents(spark, docs, "")
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+    # Nothing is left to run in Python once the limits no longer hold.
+    assert "Arrow" not in encoded._jdf.queryExecution().executedPlan().toString()
+    assert all(r.round_trip and r.n_tokens == len(r.token_ids) for r in encoded.collect())
