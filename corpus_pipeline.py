@@ -40,16 +40,17 @@ def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """Token ids of each text, and whether they decode to the same bytes.
 
     The ids are written before they are decoded, so a task never keeps an
-    encoder's and a decoder's Python worker in memory at once.  Both steps run
-    here and not when the result is read, since the batch limits end here.
+    encoder's and a decoder's Python worker in memory at once.  The texts are
+    compared by their SHA-256, so that the decoder isn't handed them as well.
     """
+    digest = F.sha2(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), 256)
+    texts = docs.select("doc_id", "text", digest.alias("digest"))
     with small_batches(spark):
-        encoded = stage(byte_bpe.encode_texts(docs.select("doc_id", "text"), "text", ranks_path()), "pipeline-ids")
-        checked = byte_bpe.decode_ids(encoded, "token_ids", ranks_path()).select(
-            "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
-            (F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("round_trip"),
-        )
-        return stage(checked, "pipeline-checked-ids")
+        encoded = stage(byte_bpe.encode_texts(texts, "text", ranks_path()).drop("text"), "pipeline-ids")
+    return byte_bpe.decode_ids(encoded, "token_ids", ranks_path()).select(
+        "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
+        (F.sha2("decoded", 256) == F.col("digest")).alias("round_trip"),
+    )
 
 
 STAGES = [

@@ -174,12 +174,16 @@ def test_distinct_phrases_match_a_counter(size):
     assert (since == found[0] % 3).all()
 
 
-def test_encoding_step_limits_its_own_batches(spark):
+def test_encoding_step_limits_its_own_batches(spark, monkeypatch):
     texts = [(1, "A lamp by the river."), (2, ""), (3, None)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
-    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    setting, limits, write = "spark.sql.execution.arrow.maxBytesPerBatch", [], corpus_pipeline.stage
+    monkeypatch.setattr(
+        corpus_pipeline, "stage", lambda rows, name: limits.append(spark.conf.get(setting)) or write(rows, name)
+    )
+    before = spark.conf.get(setting)
     encoded = corpus_pipeline.encode_documents(spark, docs, "")
-    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
-    # Nothing is left to run in Python once the limits no longer hold.
-    assert "Arrow" not in encoded._jdf.queryExecution().executedPlan().toString()
+    assert limits == [str(4 << 20)] and spark.conf.get(setting) == before
+    # The decoder is handed token ids and no texts.
+    assert "text#" not in encoded._jdf.queryExecution().executedPlan().toString()
     assert all(r.round_trip and r.n_tokens == len(r.token_ids) for r in encoded.collect())
