@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.kmeans import Centres, fit_all_counts, fit_kmeans
+from quarry.operators.kmeans import Centres, centre_sums, fit_all_counts, fit_kmeans, total_costs
 from quarry.operators.pca import fit_feature_model, variance_table
 from quarry.plans import tracks
 from quarry.plans.expected_sql import expected_sql
@@ -241,6 +243,21 @@ def test_all_cluster_counts_fit_together(spark):
     assert fit_all_counts(df.limit(0), "v", [2])[2].k == 0
 
 
+def test_centre_sums_hold_few_distances_at_once():
+    rng = np.random.default_rng(4)
+    points, fitted = rng.normal(size=(100_000, 3)), {k: rng.normal(size=(k, 3)) for k in (1, 40)}
+    tracemalloc.start()
+    sums, costs = centre_sums(points, fitted), total_costs(points, fitted)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 5e6  # all distances to the 40 centres take 32 MB
+    for k, centres in fitted.items():
+        far = ((points[:, None] - centres) ** 2).sum(axis=2)
+        near = far.argmin(axis=1)
+        assert np.allclose(sums[k], [[*points[near == i].sum(axis=0), (near == i).sum()] for i in range(k)])
+        assert costs[k] == pytest.approx(far.min(axis=1).sum())
+
+
 def test_only_rows_of_repeated_ids_are_compared(spark, sf_dir, monkeypatch):
     compared, compare = [], tracks._compared
     monkeypatch.setattr(tracks, "_compared", lambda rows: compared.append(rows) or compare(rows))
